@@ -130,3 +130,47 @@ def filter_segment(df: DataFrame, **equals) -> DataFrame:
     for c, v in equals.items():
         cond = cond & (F.col(c) == F.lit(v))
     return df.where(cond)
+
+
+# ---------------------------------------------------------------------------
+# Portable SQL statements of the same results, checked in DuckDB by the tests.
+
+_DS = "(SELECT DISTINCT * FROM subscribers)"
+_NUM = r"regexp_full_match(trim(total_charges), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')"
+_TOTAL = f"CASE WHEN {_NUM} THEN CAST(trim(total_charges) AS DOUBLE) END"
+
+COERCE_TOTAL_CHARGES_SQL = f"""SELECT customer_id, total_charges AS total_charges_text, {_TOTAL} AS total_charges
+    FROM {_DS}"""
+
+IMPUTE_TOTAL_CHARGES_SQL = f"""WITH d AS (SELECT customer_id, {_TOTAL} AS x FROM {_DS}),
+    m AS (SELECT quantile_cont(x, 0.5) AS med FROM d)
+    SELECT customer_id, coalesce(x, med) AS total_charges, x IS NULL AND med IS NOT NULL AS imputed FROM d, m"""
+
+_TG = """CASE WHEN tenure > 0 AND tenure <= 12 THEN '0-1yr' WHEN tenure > 12 AND tenure <= 24 THEN '1-2yr'
+    WHEN tenure > 24 AND tenure <= 48 THEN '2-4yr' WHEN tenure > 48 AND tenure <= 72 THEN '4+yr' END"""
+TENURE_GROUP_SQL = f"SELECT customer_id, tenure, {_TG} AS tenure_group FROM {_DS}"
+
+CHARGE_PER_TENURE_SQL = f"""SELECT customer_id, CASE WHEN tenure + 1 <> 0 THEN
+    round_even(CAST(monthly_charges AS DOUBLE) / CAST(tenure + 1 AS DOUBLE) * 100, 0) / 100 END AS charge_per_tenure
+    FROM {_DS}"""
+
+NUM_SERVICES_SQL = f"""SELECT customer_id, CAST(""" + " + ".join(
+    f"(CASE WHEN {c} = 'Yes' THEN 1 ELSE 0 END)" for c in ADDONS) + f""" AS INTEGER) AS num_services FROM {_DS}"""
+
+HIGH_VALUE_FLAG_SQL = f"""WITH t AS (SELECT quantile_cont(CAST(monthly_charges AS DOUBLE), 0.75) AS threshold FROM {_DS})
+    SELECT customer_id, monthly_charges, threshold,
+        CASE WHEN CAST(monthly_charges AS DOUBLE) > threshold THEN 1 ELSE 0 END AS high_value FROM {_DS}, t"""
+
+LABEL_ENCODE_BINARY_SQL = "SELECT d.customer_id, " + ", ".join(
+    f"CAST(list_position((SELECT list_sort(list(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL)) FROM {_DS}), d.{c}) - 1"
+    f" AS INTEGER) AS {c}"
+    for c in BINARY_COLUMNS) + f" FROM {_DS} d"
+
+ONE_HOT_CATEGORIES_SQL = " UNION ALL ".join(
+    f"""SELECT d.customer_id, '{c}' AS column_name, l.level, CAST(coalesce(d.v = l.level, false) AS INTEGER) AS indicator
+    FROM (SELECT customer_id, {expr} AS v FROM {_DS}) d,
+         (SELECT DISTINCT {expr} AS level FROM {_DS} WHERE {expr} IS NOT NULL ORDER BY 1 OFFSET 1) l"""
+    for c, expr in [(c, c) for c in MULTI_COLUMNS] + [("tenure_group", _TG)])
+
+FILTER_SEGMENT_SQL = f"""SELECT customer_id, contract, internet_service, tenure, monthly_charges, churn FROM {_DS}
+    WHERE contract = 'Month-to-month' AND internet_service = 'Fiber optic'"""

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import reports, scores as sc
+from pyspark.sql import functions as F
+
+from churnlens.operators import customers as cu, insights as ins, reports, scores as sc
 from churnlens.sources.tables import read_table
 
 
@@ -129,3 +131,118 @@ def model_history(spark, base):
 
 def latest_model_runs(spark, base):
     return reports.latest_model_runs(_perf(spark, base))
+
+
+# --- customer columns ----------------------------------------------------------
+
+def _customers(spark, base):
+    from churnlens.operators.customers import distinct_customers
+    return distinct_customers(_subs(spark, base))
+
+
+def coerce_total_charges(spark, base):
+    d = _customers(spark, base).select("customer_id", F.col("total_charges").alias("total_charges_text"))
+    return cu.coerce_total_charges(d, "total_charges_text", "total_charges")
+
+
+def impute_total_charges(spark, base):
+    d = cu.coerce_total_charges(_customers(spark, base).select("customer_id", "total_charges"))
+    return cu.impute_median(d, "total_charges", "imputed").select("customer_id", "total_charges", "imputed")
+
+
+def tenure_group(spark, base):
+    return _customers(spark, base).select("customer_id", "tenure", cu.tenure_group_col().alias("tenure_group"))
+
+
+def charge_per_tenure(spark, base):
+    return _customers(spark, base).select("customer_id", cu.charge_per_tenure_col().alias("charge_per_tenure"))
+
+
+def num_services(spark, base):
+    return _customers(spark, base).select("customer_id", cu.num_services_col().alias("num_services"))
+
+
+def high_value_flag(spark, base, q=0.75):
+    d = _customers(spark, base).select("customer_id", "monthly_charges")
+    return cu.high_value_flag(d, "monthly_charges", q)
+
+
+def label_encode_binary(spark, base):
+    d = _customers(spark, base).select("customer_id", *cu.BINARY_COLUMNS)
+    return cu.label_encode(d, cu.BINARY_COLUMNS)
+
+
+def one_hot_categories(spark, base):
+    d = _customers(spark, base).withColumn("tenure_group", cu.tenure_group_col())
+    return cu.one_hot_long(d, [*cu.MULTI_COLUMNS, "tenure_group"])
+
+
+def filter_segment(spark, base, conditions=None):
+    cond = {"contract": "Month-to-month", "internet_service": "Fiber optic"} if conditions is None else conditions
+    return cu.filter_segment(_customers(spark, base), **cond).select(
+        "customer_id", "contract", "internet_service", "tenure", "monthly_charges", "churn")
+
+
+# --- chart tables and summary figures ---------------------------------------------
+
+def value_counts(spark, base, column="churn"):
+    return ins.value_counts(_subs(spark, base), column)
+
+
+def churn_rate_by(spark, base, column="contract"):
+    return ins.churn_rate_by(_subs(spark, base), column)
+
+
+def histogram_by_class(spark, base, bins=30):
+    return ins.histogram_by_class(_subs(spark, base), bins)
+
+
+def class_means(spark, base):
+    return ins.class_means(_subs(spark, base))
+
+
+def scatter_density(spark, base):
+    return ins.scatter_density(_subs(spark, base))
+
+
+def tier_distribution(spark, base):
+    return ins.tier_distribution(_subs(spark, base), _scores(spark, base))
+
+
+def score_histogram(spark, base, bins=50):
+    return ins.score_histogram(_subs(spark, base), _scores(spark, base), bins)
+
+
+def tier_profile(spark, base):
+    return ins.tier_profile(_subs(spark, base), _scores(spark, base))
+
+
+def dashboard_kpis(spark, base):
+    return ins.dashboard_kpis(_subs(spark, base), _scores(spark, base))
+
+
+def revenue_at_risk(spark, base):
+    return ins.revenue_at_risk(_subs(spark, base), _scores(spark, base))
+
+
+def high_value_at_risk(spark, base):
+    return ins.high_value_at_risk(_subs(spark, base), _scores(spark, base))
+
+
+def statistical_summary(spark, base, out_path=None):
+    """The summary figures; also written as a headed Metric,Value CSV under the work folder."""
+    from churnlens.session import work_path
+    from churnlens.sources.files import export_csv
+    summary = ins.statistical_summary(_subs(spark, base), _scores(spark, base))
+    path = out_path or work_path(spark, "statistical_summary", fresh=True)
+    export_csv(summary.withColumnRenamed("metric", "Metric").withColumnRenamed("value", "Value"), path,
+               single_file=True)
+    return summary
+
+
+def approx_charge_quantiles(spark, base, probabilities=None):
+    return ins.approx_charge_quantiles(_subs(spark, base), probabilities)
+
+
+def describe_numeric(spark, base):
+    return ins.describe_numeric(_subs(spark, base))
