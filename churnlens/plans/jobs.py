@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from churnlens.operators import customers as cu, insights as ins, reports, scores as sc
+from churnlens.operators import customers as cu, insights as ins, quality as qa, reports, scores as sc
 from churnlens.sources.tables import read_table
 
 
@@ -246,3 +246,45 @@ def approx_charge_quantiles(spark, base, probabilities=None):
 
 def describe_numeric(spark, base):
     return ins.describe_numeric(_subs(spark, base))
+
+
+# --- profiling and audits ----------------------------------------------------------
+
+ALL_TABLES = ["subscribers", "subscriber_updates", "customer_risk_scores", "retention_actions",
+              "model_performance", "score_requests"]
+
+
+def _all(spark, base, names=ALL_TABLES):
+    return {n: read_table(spark, base, n) for n in names}
+
+
+def profile_columns(spark, base, table="subscribers"):
+    return qa.profile_columns(read_table(spark, base, table))
+
+
+def missing_counts(spark, base):
+    return qa.missing_counts(_all(spark, base))
+
+
+def duplicate_count(spark, base):
+    return qa.duplicate_count(_all(spark, base))
+
+
+def duplicate_keys(spark, base):
+    return qa.duplicate_keys(_all(spark, base))
+
+
+def constraint_violations(spark, base):
+    return qa.constraint_violations(_all(spark, base, list(qa.NOT_NULL)))
+
+
+def orphan_rows(spark, base):
+    return qa.orphan_rows(_subs(spark, base), _scores(spark, base), _actions(spark, base))
+
+
+def late_change_audit(spark, base):
+    return qa.late_change_audit(read_table(spark, base, "subscriber_updates"))
+
+
+def request_payload_audit(spark, base):
+    return qa.request_payload_audit(read_table(spark, base, "score_requests"))
