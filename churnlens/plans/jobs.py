@@ -288,3 +288,46 @@ def late_change_audit(spark, base):
 
 def request_payload_audit(spark, base):
     return qa.request_payload_audit(read_table(spark, base, "score_requests"))
+
+
+# --- change feed and ingest -----------------------------------------------------
+
+def merge_subscriber_updates(spark, base, state_root=None):
+    """Merge the change feed into a stored customer state table and return the customers."""
+    from churnlens.operators.changes import apply_changes
+    from churnlens.session import work_path
+    root = state_root or work_path(spark, "customer_state", fresh=True)
+    return apply_changes(spark, root, _subs(spark, base), read_table(spark, base, "subscriber_updates"))
+
+
+def subscriber_snapshot_as_of(spark, base, as_of=None):
+    """Customer state as it stood at ``as_of`` (default: the middle of the delivered range)."""
+    import datetime as dt
+    from churnlens.operators.changes import merge_updates
+    when = as_of or dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    return merge_updates(_subs(spark, base), read_table(spark, base, "subscriber_updates"), when)
+
+
+def ingest_subscribers(spark, base, out_root=None, load_time=None):
+    """Load the extract into the typed customer table with a quarantine; return the loaded rows.
+
+    Writes ``customers``, ``quarantine`` and a one-row ``report`` (rows read,
+    written and quarantined) under ``out_root``.
+    """
+    import datetime as dt
+    from churnlens.operators.changes import ingest
+    from churnlens.session import work_path
+    from churnlens.sources.files import conform
+    root = out_root or work_path(spark, "ingest", fresh=True)
+    when = load_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    raw = _subs(spark, base)
+    valid, quarantine = ingest(raw, when)
+    typed = conform(valid, "subscribers", when).withColumn("total_charges", F.col("total_charges").cast("decimal(10,2)"))
+    typed.write.mode("overwrite").parquet(f"{root}/customers")
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    loaded = spark.read.parquet(f"{root}/customers")
+    report = raw.agg(F.count("*").alias("rows_read")).crossJoin(
+        loaded.agg(F.count("*").alias("rows_written"))).crossJoin(
+        spark.read.parquet(f"{root}/quarantine").agg(F.count("*").alias("rows_quarantined")))
+    report.write.mode("overwrite").parquet(f"{root}/report")
+    return loaded
