@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from churnlens.operators import customers as cu, insights as ins, quality as qa, reports, scores as sc
+from churnlens.operators import customers as cu, evaluation as ev, insights as ins, quality as qa, reports, scores as sc
 from churnlens.sources.tables import read_table
 
 
@@ -331,3 +331,87 @@ def ingest_subscribers(spark, base, out_root=None, load_time=None):
         spark.read.parquet(f"{root}/quarantine").agg(F.count("*").alias("rows_quarantined")))
     report.write.mode("overwrite").parquet(f"{root}/report")
     return loaded
+
+
+# --- features, sampling and splits ---------------------------------------------
+
+def _features(spark, base):
+    from churnlens.operators.features import build_feature_table
+    return build_feature_table(_subs(spark, base))[0]
+
+
+def standardize_features(spark, base):
+    from churnlens.operators.features import fit_standardizer, standardize_long
+    feats = _features(spark, base)
+    return standardize_long(feats, fit_standardizer(feats))
+
+
+def correlation_matrix(spark, base):
+    from churnlens.operators.features import correlation_matrix as corr
+    return corr(_features(spark, base))
+
+
+def resample_minority(spark, base, n=None, seed=42):
+    from churnlens.operators.ranking import resample
+    feats = _features(spark, base).select("customer_id", "label")
+    counts = {r[0]: r[1] for r in feats.groupBy("label").count().collect()}
+    c0, c1 = counts.get(0, 0), counts.get(1, 0)
+    minor = 0 if c0 < c1 else 1
+    size = n if n is not None else max(c0, c1)
+    return resample(feats.where(F.col("label") == minor), size, seed, rows=counts.get(minor, 0)).select(
+        "draw_id", "customer_id", "label")
+
+
+def balance_classes(spark, base, seed=42):
+    from churnlens.operators.ranking import balance_classes as bal
+    return bal(_features(spark, base).select("customer_id", "label"), seed=seed).select(
+        "customer_id", "label", "draw_id")
+
+
+def shuffle_rows(spark, base, seed=42):
+    from churnlens.operators.customers import distinct_customers
+    from churnlens.operators.ranking import shuffle_rows as shuf
+    return shuf(distinct_customers(_subs(spark, base).select("customer_id")), "customer_id", seed)
+
+
+def stratified_split(spark, base, test=0.2, seed=42):
+    from churnlens.operators.ranking import stratified_split as split
+    return split(_features(spark, base).select("customer_id", "label"), "label", ["customer_id"], test, seed)
+
+
+def stratified_folds(spark, base, k=5, seed=42):
+    from churnlens.operators.ranking import stratified_folds as folds
+    return folds(_features(spark, base).select("customer_id", "label"), "label", ["customer_id"], k, seed)
+
+
+# --- evaluation of stored scores ---------------------------------------------------
+
+def stored_predictions(spark, base, model_version=None):
+    """Latest stored probability per customer against the observed churn label."""
+    from churnlens.functions.columns import is_exactly
+    latest = sc.latest_score_per_customer(_scores(spark, base), model_version)
+    cust = _customers(spark, base).select("customer_id", "churn")
+    return latest.join(cust, "customer_id").select(
+        "customer_id", is_exactly("churn", "Yes").cast("int").alias("label"),
+        F.col("churn_probability").alias("probability"),
+        (F.col("churn_probability") > 0.5).cast("int").alias("prediction"))
+
+
+def binary_metrics(spark, base, model_version=None):
+    return ev.binary_metrics(stored_predictions(spark, base, model_version))
+
+
+def roc_auc(spark, base, model_version=None):
+    return ev.roc_auc(stored_predictions(spark, base, model_version))
+
+
+def confusion_matrix(spark, base, model_version=None):
+    return ev.confusion_matrix(stored_predictions(spark, base, model_version))
+
+
+def roc_curve(spark, base, model_version=None):
+    return ev.roc_curve(stored_predictions(spark, base, model_version))
+
+
+def classification_report(spark, base, model_version=None):
+    return ev.classification_report(stored_predictions(spark, base, model_version))
