@@ -21,11 +21,12 @@ from churnlens.operators.customers import distinct_customers
 from churnlens.operators.ranking import global_rank, ntile_of_rank
 from churnlens.operators.scores import latest_score_per_customer
 
-_CHURNED = count_where(is_exactly("churn", "Yes"))
+def _churned():
+    return count_where(is_exactly("churn", "Yes"))
 
 
 def _rate_columns(df: DataFrame, dims: list[str], with_charge: bool = False) -> DataFrame:
-    aggs = [F.count("*").alias("total"), _CHURNED.alias("churned")]
+    aggs = [F.count("*").alias("total"), _churned().alias("churned")]
     if with_charge:
         aggs += [F.sum("monthly_charges").alias("_m"), F.count("monthly_charges").alias("_mn")]
     out = distinct_customers(df).groupBy(*dims).agg(*aggs)
@@ -38,7 +39,7 @@ def _rate_columns(df: DataFrame, dims: list[str], with_charge: bool = False) ->
 def overall_churn(subscribers: DataFrame) -> DataFrame:
     """One row: customers, churned (exactly Yes), retained (exactly No), rate."""
     return (distinct_customers(subscribers)
-            .agg(F.count("*").alias("total_customers"), _CHURNED.alias("churned"),
+            .agg(F.count("*").alias("total_customers"), _churned().alias("churned"),
                  count_where(is_exactly("churn", "No")).alias("retained"))
             .withColumn("churn_rate_pct", pct_half_up("churned", "total_customers")))
 
@@ -102,7 +103,7 @@ def tenure_cohorts(subscribers: DataFrame) -> DataFrame:
     """Churn and mean charge by inclusive tenure cohort, ordered by the cohort's smallest tenure."""
     d = distinct_customers(subscribers).withColumn("tenure_group", tenure_cohort_col())
     out = (d.groupBy("tenure_group")
-           .agg(F.count("*").alias("total"), _CHURNED.alias("churned"),
+           .agg(F.count("*").alias("total"), _churned().alias("churned"),
                 F.sum("monthly_charges").alias("_m"), F.count("monthly_charges").alias("_mn"),
                 F.min("tenure").alias("_min"))
            .select("tenure_group", "total", "churned",
