@@ -1,8 +1,8 @@
 """Scoring-request payloads: JSON objects of model features by name.
 
 Parsing is JVM-side with the VARIANT type: ``try_parse_json`` gives null for
-text that is not JSON, ``schema_of_variant`` tells objects, numbers and text
-apart, and ``variant_get`` reads each named feature. No Python runs per row.
+text that is not JSON, and one cast turns an object into a key -> text map in
+which every feature is a lookup. No Python runs per row.
 """
 
 from __future__ import annotations
@@ -32,60 +32,65 @@ FEATURE_NAMES = [
 PAYLOAD_CLASSES = ["unparseable", "not_object", "bad_value", "no_features", "complete", "partial"]
 UNUSABLE = ["unparseable", "not_object", "bad_value"]
 
-_NUMERIC_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
-
-
-def _path(name: str) -> str:
-    return '$["' + name.replace('"', '\\"') + '"]'
-
+def parsed(payload: str = "payload") -> Column:
+    return F.expr(f"try_parse_json({payload})")
 
-def _sql_lit(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+def as_text_map(v: str = "_v") -> Column:
+    """A parsed object as key -> value text, null for anything but an object.
 
-def parsed(payload: str = "payload") -> Column:
-    return F.expr(f"try_parse_json({payload})")
+    Numbers render as their digits, JSON null as null, and booleans, arrays and
+    nested objects as text that does not read as a number.
+    """
+    return F.expr(f"try_variant_get({v}, '$', 'map<string,string>')")
 
 
-def feature_value(v: str, name: str) -> tuple[Column, Column]:
-    """(present, value) of one named feature of the parsed variant column ``v``.
+def feature_value(m: str, name: str) -> tuple[Column, Column]:
+    """(present, value) of one named feature in the text map column ``m``.
 
     value is the number as a double, also when sent as numeric text; it is null
     when absent, JSON null, or not a number.
     """
-    p = _sql_lit(_path(name))
-    raw = F.expr(f"variant_get({v}, {p})")
-    typ = F.expr(f"schema_of_variant(variant_get({v}, {p}))")
-    text = F.trim(F.expr(f"try_variant_get({v}, {p}, 'string')"))
-    numeric = typ.isin(*_NUMERIC_TYPES) | typ.startswith("DECIMAL")
-    value = (F.when(numeric, F.expr(f"try_variant_get({v}, {p}, 'double')"))
-             .when((typ == "STRING") & text.rlike(NUMERIC_TEXT), text.cast("double")))
-    return raw.isNotNull(), value
+    text = F.trim(F.element_at(F.col(m), F.lit(name)))
+    present = F.map_contains_key(F.col(m), F.lit(name))
+    return present, F.when(text.rlike(NUMERIC_TEXT), text.cast("double"))
 
 
 def with_features(df, payload: str = "payload", names: list[str] = FEATURE_NAMES):
-    """Add ``_v`` (parsed), per-feature values, ``features_supplied``, ``payload_class``
-    and ``with_unknown_keys``; feature values land in columns named like the features."""
-    out = df.withColumn("_v", parsed(payload))
-    present, bad = [], []
-    cols = {}
-    for n in names:
-        is_present, value = feature_value("_v", n)
-        present.append(is_present.cast("int"))
-        bad.append(is_present & value.isNull())
-        cols[n] = value
-    out = out.withColumns(cols)
-    supplied = sum(present[1:], present[0])
-    any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | b
-    is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
-    keys = F.expr(f"json_object_keys({payload})")
+    """Add ``_v`` (parsed) and ``_m`` (text map), per-feature values in columns named
+    like the features, ``features_supplied``, ``payload_class`` and ``with_unknown_keys``.
+
+    The payload is parsed once per row. The features are read as one array by a
+    higher-order ``transform`` over the name list, so each lookup and numeric
+    check is written once and the generated code stays small.
+    """
     known = F.array(*[F.lit(n) for n in names])
+    out = (df.withColumn("_v", parsed(payload)).withColumn("_m", as_text_map("_v"))
+           .withColumn("_x", F.transform(known, lambda n: F.trim(F.element_at(F.col("_m"), n))))
+           .withColumn("_p", F.transform(known, lambda n: F.map_contains_key(F.col("_m"), n))))
+    out = out.withColumn("_x", F.transform("_x", lambda t: F.when(t.rlike(NUMERIC_TEXT), t.cast("double"))))
+    is_object = F.col("_m").isNotNull()
+    supplied = F.size(F.filter("_p", lambda p: p))
+    any_bad = F.exists(F.arrays_zip(F.col("_p").alias("p"), F.col("_x").alias("x")),
+                       lambda z: z["p"] & z["x"].isNull())
+    out = (out.withColumn("features_supplied", F.when(is_object, supplied).cast("int"))
+           .withColumn("_bad", F.coalesce(any_bad, F.lit(False))))
     cls = (F.when(F.col("_v").isNull(), "unparseable").when(~is_object, "not_object")
-           .when(any_bad, "bad_value").when(supplied == 0, "no_features")
-           .when(supplied == len(names), "complete").otherwise("partial"))
-    return (out.withColumn("features_supplied", F.when(is_object, supplied).cast("int"))
-            .withColumn("payload_class", cls)
-            .withColumn("with_unknown_keys",
-                        F.coalesce(is_object & (F.size(F.array_except(keys, known)) > 0), F.lit(False))))
+           .when(F.col("_bad"), "bad_value").when(F.col("features_supplied") == 0, "no_features")
+           .when(F.col("features_supplied") == len(names), "complete").otherwise("partial"))
+    unknown = F.coalesce(is_object & (F.size(F.array_except(F.map_keys("_m"), known)) > 0), F.lit(False))
+    return (out.withColumn("payload_class", cls).withColumn("with_unknown_keys", unknown)
+            .withColumns({n: F.col("_x")[i] for i, n in enumerate(names)})
+            .drop("_p", "_bad"))
+
+
+def distinct_requests(requests, partitions: int | None = None):
+    """Each request_id once, hash-partitioned on request_id across the full shuffle width.
+
+    Parsing and scoring are CPU-heavy and the log's rows are small, so adaptive
+    coalescing would otherwise squeeze them into a few tasks. An explicit
+    repartition keeps every core busy; the deduplicating aggregate reuses this
+    partitioning, so it adds no exchange of its own.
+    """
+    n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.repartition(n, "request_id").dropDuplicates(["request_id"])

@@ -121,7 +121,8 @@ def score_request_batch(spark, base, model_path=None):
     """Score the stored requests, each request_id once."""
     from churnlens.operators.scoring import score_requests
     model, _ = scoring_model(spark, base, model_path)
-    req = read_table(spark, base, "score_requests").dropDuplicates(["request_id"])
+    from churnlens.functions.payload import distinct_requests
+    req = distinct_requests(read_table(spark, base, "score_requests"))
     return score_requests(model, req)
 
 

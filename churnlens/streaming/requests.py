@@ -46,8 +46,10 @@ def request_stream(spark: SparkSession, base_dir: str, files_per_trigger: int |
 def _batch_writer(out_root: str, split_errors: bool = False):
     def write(batch: DataFrame, batch_id: int) -> None:
         if split_errors:
-            batch.where(F.col("error").isNull()).write.mode("overwrite").parquet(f"{out_root}/scored/batch={batch_id}")
-            batch.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{out_root}/errors/batch={batch_id}")
+            kept = batch.persist()
+            kept.where(F.col("error").isNull()).write.mode("overwrite").parquet(f"{out_root}/scored/batch={batch_id}")
+            kept.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{out_root}/errors/batch={batch_id}")
+            kept.unpersist()
         else:
             batch.write.mode("overwrite").parquet(f"{out_root}/updates/batch={batch_id}")
     return write
