@@ -41,7 +41,7 @@ def change_events(updates: DataFrame, as_of: _dt.datetime | None = None) -> Data
 
 def base_events(subscribers: DataFrame) -> DataFrame:
     """The extract as upserts positioned before every change."""
-    d = distinct_customers(subscribers)
+    d = distinct_customers(subscribers, UPDATABLE)
     return d.select("customer_id", _position(F.lit(_BEFORE_ALL), F.lit(_BEFORE_ALL).cast("long")).alias("pos"),
                     F.lit("upsert").alias("op"), F.lit(None).cast("long").alias("change_id"), *UPDATABLE)
 

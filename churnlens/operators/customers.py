@@ -22,14 +22,19 @@ MULTI_COLUMNS = ["multiple_lines", "internet_service", *ADDONS, "contract", "pay
 TENURE_BANDS = [(0, 12, "0-1yr"), (12, 24, "1-2yr"), (24, 48, "2-4yr"), (48, 72, "4+yr")]
 
 
-def distinct_customers(subscribers: DataFrame) -> DataFrame:
-    """One row per customer: repeated deliveries are identical, so keep one.
-
-    Rows equal in customer_id are full copies, so deduplicating on the key is
-    the same as on every column and shuffles one column's hash instead of 22;
-    the partial aggregate collapses repeats before the exchange.
+def distinct_customers(subscribers: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per customer: repeated deliveries are identical rows, so keep one.
+
+    Pass the columns a job needs: the projection is taken first and made
+    distinct, which is the same as deduplicating whole rows because copies
+    agree in every column. Grouping on the projected columns runs as a hash
+    aggregate (no sort) whose map-side step collapses repeats, however many,
+    before the exchange; the scan reads only those columns.
     """
-    return subscribers.dropDuplicates(["customer_id"])
+    if columns is None:
+        return subscribers.distinct()
+    cols = ["customer_id", *[c for c in columns if c != "customer_id"]]
+    return subscribers.select(*cols).distinct()
 
 
 def coerce_total_charges(df: DataFrame, text_col: str = "total_charges",

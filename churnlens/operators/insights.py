@@ -22,7 +22,7 @@ _UNIT = 1_000_000  # histogram arithmetic unit: a millionth
 
 def value_counts(subscribers: DataFrame, column: str = "churn") -> DataFrame:
     """Count and share of each non-null value, most frequent first."""
-    d = distinct_customers(subscribers).where(F.col(column).isNotNull())
+    d = distinct_customers(subscribers, [column]).where(F.col(column).isNotNull())
     counts = d.groupBy(F.col(column).cast("string").alias("value")).agg(F.count("*").alias("count"))
     total = d.agg(F.count("*").alias("_n"))
     return (counts.crossJoin(F.broadcast(total))
@@ -32,7 +32,7 @@ def value_counts(subscribers: DataFrame, column: str = "churn") -> DataFrame:
 
 def churn_rate_by(subscribers: DataFrame, column: str | None = "contract") -> DataFrame:
     """Unrounded percent of customers with churn exactly Yes, overall or per value."""
-    d = distinct_customers(subscribers)
+    d = distinct_customers(subscribers, ["churn"] + ([column] if column else []))
     churned = count_where(is_exactly("churn", "Yes"))
     if column is None:
         g = d.agg(F.count("*").alias("customers"), churned.alias("_c")).withColumn("value", F.lit(None).cast("string"))
@@ -75,7 +75,8 @@ def _total_as_decimal(text: str = "total_charges"):
 
 def histogram_by_class(subscribers: DataFrame, bins: int = 30) -> DataFrame:
     """Per column and churn class: equal-width bins over that class's own range."""
-    d = distinct_customers(subscribers).where(F.col("churn").isin("Yes", "No"))
+    d = distinct_customers(subscribers, ["churn", "tenure", "monthly_charges", "total_charges"]).where(
+        F.col("churn").isin("Yes", "No"))
     cols = [("tenure", F.col("tenure").cast("decimal(24,6)")),
             ("monthly_charges", F.col("monthly_charges").cast("decimal(24,6)")),
             ("total_charges", _total_as_decimal())]
@@ -86,7 +87,7 @@ def histogram_by_class(subscribers: DataFrame, bins: int = 30) -> DataFrame:
 
 def class_means(subscribers: DataFrame) -> DataFrame:
     """Mean tenure and monthly charge of churned (Yes) beside retained (No) customers."""
-    d = distinct_customers(subscribers)
+    d = distinct_customers(subscribers, ["churn", "tenure", "monthly_charges"])
     yes, no = is_exactly("churn", "Yes"), is_exactly("churn", "No")
 
     def mean(cond, c):
@@ -98,7 +99,8 @@ def class_means(subscribers: DataFrame) -> DataFrame:
 
 def scatter_density(subscribers: DataFrame, tenure_width: int = 6, charge_width: float = 10.0) -> DataFrame:
     """Counts on a tenure x monthly-charge grid per churn value (a bounded scatter)."""
-    d = distinct_customers(subscribers).where(F.col("tenure").isNotNull() & F.col("monthly_charges").isNotNull())
+    d = distinct_customers(subscribers, ["churn", "tenure", "monthly_charges"]).where(
+        F.col("tenure").isNotNull() & F.col("monthly_charges").isNotNull())
     cw = F.lit(charge_width).cast("decimal(8,2)")
     t_lo = (F.floor(F.col("tenure") / tenure_width) * tenure_width).cast("int")
     c_lo = (F.floor(F.col("monthly_charges") / cw) * cw).cast("decimal(8,2)")
@@ -110,7 +112,7 @@ def _tier_frame(spark: SparkSession) -> DataFrame:
 
 
 def _scored(subscribers: DataFrame, scores: DataFrame, cols: list[str]) -> DataFrame:
-    cust = distinct_customers(subscribers).select("customer_id", *cols)
+    cust = distinct_customers(subscribers, cols)
     return latest_score_per_customer(scores).join(cust, "customer_id")
 
 
@@ -148,7 +150,8 @@ def tier_profile(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
 
 def _with_latest_tier(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
     latest = latest_score_per_customer(scores).select("customer_id", "risk_tier")
-    return distinct_customers(subscribers).join(latest, "customer_id", "left")
+    cust = distinct_customers(subscribers, ["churn", "tenure", "monthly_charges"])
+    return cust.join(latest, "customer_id", "left")
 
 
 def dashboard_kpis(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
@@ -220,7 +223,7 @@ def approx_charge_quantiles(subscribers: DataFrame, probabilities=None, accuracy
     one percent of n; every value returned is an input value.
     """
     probs = probabilities or DEFAULT_PROBABILITIES
-    d = distinct_customers(subscribers)
+    d = distinct_customers(subscribers, ["monthly_charges"])
     arr = F.percentile_approx("monthly_charges", [float(p) for p in probs], accuracy)
     return (d.agg(arr.alias("v"))
             .select(F.posexplode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),

@@ -29,7 +29,8 @@ def _rate_columns(df: DataFrame, dims: list[str], with_charge: bool = False) ->
     aggs = [F.count("*").alias("total"), _churned().alias("churned")]
     if with_charge:
         aggs += [F.sum("monthly_charges").alias("_m"), F.count("monthly_charges").alias("_mn")]
-    out = distinct_customers(df).groupBy(*dims).agg(*aggs)
+    cols = [*dims, "churn", *(["monthly_charges"] if with_charge else [])]
+    out = distinct_customers(df, cols).groupBy(*dims).agg(*aggs)
     out = out.withColumn("churn_rate_pct", pct_half_up("churned", "total"))
     if with_charge:
         out = out.withColumn("avg_monthly_charge", mean_money_half_up("_m", "_mn")).drop("_m", "_mn")
@@ -38,7 +39,7 @@ def _rate_columns(df: DataFrame, dims: list[str], with_charge: bool = False) ->
 
 def overall_churn(subscribers: DataFrame) -> DataFrame:
     """One row: customers, churned (exactly Yes), retained (exactly No), rate."""
-    return (distinct_customers(subscribers)
+    return (distinct_customers(subscribers, ["churn"])
             .agg(F.count("*").alias("total_customers"), _churned().alias("churned"),
                  count_where(is_exactly("churn", "No")).alias("retained"))
             .withColumn("churn_rate_pct", pct_half_up("churned", "total_customers")))
@@ -75,7 +76,7 @@ def plain_amount(text: str):
 def averages_by_churn(subscribers: DataFrame) -> DataFrame:
     """Mean tenure, monthly and total charge per churn value, half up."""
     total = plain_amount("total_charges")
-    return (distinct_customers(subscribers).groupBy("churn")
+    return (distinct_customers(subscribers, ["churn", "tenure", "monthly_charges", "total_charges"]).groupBy("churn")
             .agg(F.sum("tenure").alias("_t"), F.count("tenure").alias("_tn"),
                  F.sum("monthly_charges").alias("_m"), F.count("monthly_charges").alias("_mn"),
                  F.sum(cents(total)).alias("_c"), F.count(total).alias("_cn"),
@@ -101,7 +102,8 @@ def tenure_cohort_col(tenure: str = "tenure"):
 
 def tenure_cohorts(subscribers: DataFrame) -> DataFrame:
     """Churn and mean charge by inclusive tenure cohort, ordered by the cohort's smallest tenure."""
-    d = distinct_customers(subscribers).withColumn("tenure_group", tenure_cohort_col())
+    d = distinct_customers(subscribers, ["tenure", "churn", "monthly_charges"]).withColumn(
+        "tenure_group", tenure_cohort_col())
     out = (d.groupBy("tenure_group")
            .agg(F.count("*").alias("total"), _churned().alias("churned"),
                 F.sum("monthly_charges").alias("_m"), F.count("monthly_charges").alias("_mn"),
@@ -114,8 +116,8 @@ def tenure_cohorts(subscribers: DataFrame) -> DataFrame:
 
 def top_risk_customers(subscribers: DataFrame, scores: DataFrame, k: int = 50) -> DataFrame:
     """The k High/Critical score rows with the highest scores (a top-k report)."""
-    cust = distinct_customers(subscribers).select("customer_id", "contract", "internet_service",
-                                                  "tenure", "monthly_charges")
+    cust = distinct_customers(subscribers, ["customer_id", "contract", "internet_service",
+                                                  "tenure", "monthly_charges"])
     rows = scores.where(F.col("risk_tier").isin(*AT_RISK_TIERS)).join(cust, "customer_id")
     return (rows.orderBy(F.col("risk_score").desc(), F.col("monthly_charges").desc_nulls_last(),
                          F.col("customer_id").asc(), F.col("score_id").asc())
@@ -126,7 +128,7 @@ def top_risk_customers(subscribers: DataFrame, scores: DataFrame, k: int = 50) -
 
 def revenue_by_tier(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
     """Revenue, count, mean charge and mean score per stored tier, every score row counted."""
-    cust = distinct_customers(subscribers).select("customer_id", "monthly_charges")
+    cust = distinct_customers(subscribers, ["customer_id", "monthly_charges"])
     rows = scores.select("customer_id", "risk_tier", "risk_score").join(cust, "customer_id")
     return (rows.groupBy("risk_tier")
             .agg(F.count("*").alias("customers"), F.sum("monthly_charges").alias("_m"),
@@ -141,7 +143,7 @@ def revenue_by_tier(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
 
 def monthly_charge_quartiles(subscribers: DataFrame, k: int = 4) -> DataFrame:
     """NTILE(k) over all customers by monthly charge (nulls first), then customer_id."""
-    d = distinct_customers(subscribers).select("customer_id", "monthly_charges")
+    d = distinct_customers(subscribers, ["customer_id", "monthly_charges"])
     ranked = global_rank(d, [F.col("monthly_charges").asc_nulls_first(), F.col("customer_id").asc()], "_r")
     n = ranked.agg(F.count("*")).first()[0]
     return ranked.select("customer_id", "monthly_charges",
@@ -151,8 +153,8 @@ def monthly_charge_quartiles(subscribers: DataFrame, k: int = 4) -> DataFrame:
 def critical_top_quartile(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
     """Critical score rows of customers in the top monthly-charge quartile, highest charge first."""
     q = monthly_charge_quartiles(subscribers).where(F.col("quartile") == 4).select("customer_id")
-    cust = distinct_customers(subscribers).select("customer_id", "contract", "tenure", "monthly_charges",
-                                                  "internet_service")
+    cust = distinct_customers(subscribers, ["customer_id", "contract", "tenure", "monthly_charges",
+                                                  "internet_service"])
     crit = scores.where(F.col("risk_tier") == "Critical Risk").select("customer_id", "score_id", "risk_score",
                                                                       "risk_tier")
     return (crit.join(q, "customer_id").join(cust, "customer_id")
@@ -203,7 +205,7 @@ def latest_model_runs(performance: DataFrame) -> DataFrame:
 
 def revenue_at_risk_by_segment(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
     """Monthly revenue at risk per contract and internet service, from latest scores."""
-    cust = distinct_customers(subscribers).select("customer_id", "contract", "internet_service", "monthly_charges")
+    cust = distinct_customers(subscribers, ["customer_id", "contract", "internet_service", "monthly_charges"])
     rows = latest_score_per_customer(scores).select("customer_id", "risk_tier").join(cust, "customer_id")
     at_risk = F.col("risk_tier").isin(*AT_RISK_TIERS)
     return (rows.groupBy("contract", "internet_service")

@@ -33,7 +33,7 @@ def latest_score_per_customer(scores: DataFrame, model_version: str | None = Non
 
 def latest_scores(subscribers: DataFrame, scores: DataFrame, model_version: str | None = None) -> DataFrame:
     """Latest score of every customer present in the extract."""
-    ids = distinct_customers(subscribers.select("customer_id"))
+    ids = distinct_customers(subscribers, [])
     return latest_score_per_customer(scores, model_version).join(ids, "customer_id", "inner")
 
 
@@ -44,8 +44,8 @@ def customers_with_latest(subscribers: DataFrame, scores: DataFrame, how: str =
 
 def customer_scores(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
     """Customers joined to every one of their score rows (one row per score)."""
-    cust = distinct_customers(subscribers).select("customer_id", "contract", "internet_service",
-                                                  "tenure", "monthly_charges")
+    cust = distinct_customers(subscribers, ["customer_id", "contract", "internet_service",
+                                                  "tenure", "monthly_charges"])
     return scores.join(cust, "customer_id", "inner").select(
         "score_id", "customer_id", "contract", "internet_service", "tenure", "monthly_charges",
         "churn_probability", "risk_score", "risk_tier", "model_version", "scored_at")
@@ -53,7 +53,7 @@ def customer_scores(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
 
 def at_risk_customers(subscribers: DataFrame, scores: DataFrame, tiers=AT_RISK_TIERS) -> DataFrame:
     """Customers whose latest stored tier is High or Critical."""
-    cust = distinct_customers(subscribers).select("customer_id", "monthly_charges")
+    cust = distinct_customers(subscribers, ["customer_id", "monthly_charges"])
     latest = latest_score_per_customer(scores).where(F.col("risk_tier").isin(*tiers))
     return latest.join(cust, "customer_id").select(
         "customer_id", "monthly_charges", "churn_probability", "risk_score", "risk_tier", "score_id")
@@ -135,7 +135,7 @@ def action_outcomes_by_tier(actions: DataFrame, scores: DataFrame) -> DataFrame:
 
 def uncontacted_at_risk(subscribers: DataFrame, scores: DataFrame, actions: DataFrame) -> DataFrame:
     """High/Critical customers with no action on or after the day of their latest score."""
-    cust = distinct_customers(subscribers).select("customer_id", "monthly_charges")
+    cust = distinct_customers(subscribers, ["customer_id", "monthly_charges"])
     latest = (latest_score_per_customer(scores).where(F.col("risk_tier").isin(*AT_RISK_TIERS))
               .join(cust, "customer_id"))
     last = actions.groupBy("customer_id").agg(F.max("action_date").alias("last_action_date"))

@@ -135,51 +135,52 @@ def latest_model_runs(spark, base):
 
 # --- customer columns ----------------------------------------------------------
 
-def _customers(spark, base):
+def _customers(spark, base, columns=None):
     from churnlens.operators.customers import distinct_customers
-    return distinct_customers(_subs(spark, base))
+    return distinct_customers(_subs(spark, base), columns)
 
 
 def coerce_total_charges(spark, base):
-    d = _customers(spark, base).select("customer_id", F.col("total_charges").alias("total_charges_text"))
+    d = _customers(spark, base, ["total_charges"]).select("customer_id", F.col("total_charges").alias("total_charges_text"))
     return cu.coerce_total_charges(d, "total_charges_text", "total_charges")
 
 
 def impute_total_charges(spark, base):
-    d = cu.coerce_total_charges(_customers(spark, base).select("customer_id", "total_charges"))
+    d = cu.coerce_total_charges(_customers(spark, base, ["total_charges"]))
     return cu.impute_median(d, "total_charges", "imputed").select("customer_id", "total_charges", "imputed")
 
 
 def tenure_group(spark, base):
-    return _customers(spark, base).select("customer_id", "tenure", cu.tenure_group_col().alias("tenure_group"))
+    return _customers(spark, base, ["tenure"]).select("customer_id", "tenure", cu.tenure_group_col().alias("tenure_group"))
 
 
 def charge_per_tenure(spark, base):
-    return _customers(spark, base).select("customer_id", cu.charge_per_tenure_col().alias("charge_per_tenure"))
+    return _customers(spark, base, ["monthly_charges", "tenure"]).select("customer_id", cu.charge_per_tenure_col().alias("charge_per_tenure"))
 
 
 def num_services(spark, base):
-    return _customers(spark, base).select("customer_id", cu.num_services_col().alias("num_services"))
+    return _customers(spark, base, cu.ADDONS).select("customer_id", cu.num_services_col().alias("num_services"))
 
 
 def high_value_flag(spark, base, q=0.75):
-    d = _customers(spark, base).select("customer_id", "monthly_charges")
+    d = _customers(spark, base, ["monthly_charges"])
     return cu.high_value_flag(d, "monthly_charges", q)
 
 
 def label_encode_binary(spark, base):
-    d = _customers(spark, base).select("customer_id", *cu.BINARY_COLUMNS)
+    d = _customers(spark, base, cu.BINARY_COLUMNS)
     return cu.label_encode(d, cu.BINARY_COLUMNS)
 
 
 def one_hot_categories(spark, base):
-    d = _customers(spark, base).withColumn("tenure_group", cu.tenure_group_col())
+    d = _customers(spark, base, [*cu.MULTI_COLUMNS, "tenure"]).withColumn("tenure_group", cu.tenure_group_col())
     return cu.one_hot_long(d, [*cu.MULTI_COLUMNS, "tenure_group"])
 
 
 def filter_segment(spark, base, conditions=None):
     cond = {"contract": "Month-to-month", "internet_service": "Fiber optic"} if conditions is None else conditions
-    return cu.filter_segment(_customers(spark, base), **cond).select(
+    return cu.filter_segment(_customers(spark, base, ["contract", "internet_service", "tenure", "monthly_charges",
+                                                 "churn", *cond]), **cond).select(
         "customer_id", "contract", "internet_service", "tenure", "monthly_charges", "churn")
 
 
@@ -371,7 +372,7 @@ def balance_classes(spark, base, seed=42):
 def shuffle_rows(spark, base, seed=42):
     from churnlens.operators.customers import distinct_customers
     from churnlens.operators.ranking import shuffle_rows as shuf
-    return shuf(distinct_customers(_subs(spark, base).select("customer_id")), "customer_id", seed)
+    return shuf(distinct_customers(_subs(spark, base), []), "customer_id", seed)
 
 
 def stratified_split(spark, base, test=0.2, seed=42):
@@ -390,7 +391,7 @@ def stored_predictions(spark, base, model_version=None):
     """Latest stored probability per customer against the observed churn label."""
     from churnlens.functions.columns import is_exactly
     latest = sc.latest_score_per_customer(_scores(spark, base), model_version)
-    cust = _customers(spark, base).select("customer_id", "churn")
+    cust = _customers(spark, base, ["churn"])
     return latest.join(cust, "customer_id").select(
         "customer_id", is_exactly("churn", "Yes").cast("int").alias("label"),
         F.col("churn_probability").alias("probability"),
