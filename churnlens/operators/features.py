@@ -162,3 +162,16 @@ def correlation_matrix(features: DataFrame, variables: list[str] = CORRELATION_V
             entries.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"),
                                     F.col(f"n{k}").alias("pairs"), F.when(~F.isnan(corr), corr).alias("correlation")))
     return features.agg(*aggs).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+def align_features(df: DataFrame, names: list[str] = FEATURE_NAMES, fill: float = 0.0,
+                   keep: list[str] | None = None) -> DataFrame:
+    """Conform a frame to the model's feature list in one projection.
+
+    Absent features become ``fill``, columns outside the list are dropped and
+    the order is the list's. Nulls in present columns are left as they are.
+    """
+    present = set(df.columns)
+    cols = [F.col(f"`{n}`").cast("double").alias(n) if n in present else F.lit(fill).cast("double").alias(n)
+            for n in names]
+    return df.select(*[F.col(c) for c in (keep or []) if c in present], *cols)

@@ -372,3 +372,12 @@ def _describe_sql(c: str, i: int) -> str:
 DESCRIBE_NUMERIC_SQL = ("SELECT column_name, count, mean, std, min, q25, median, q75, max FROM ("
                         + " UNION ALL ".join(_describe_sql(c, i) for i, c in
                                              enumerate(["senior_citizen", "tenure", "monthly_charges"])) + ")")
+
+
+def format_kpis(kpis: DataFrame, currency: str = "$") -> DataFrame:
+    """The dashboard's display strings: thousands separators, a percent and an amount."""
+    return kpis.select(
+        F.format_number("customers", 0).alias("customers"),
+        F.concat(F.format_number("churn_rate", 2), F.lit("%")).alias("churn_rate"),
+        F.concat(F.lit(currency), F.format_number(F.col("revenue_at_risk").cast("double"), 2)).alias("revenue_at_risk"),
+        F.concat(F.lit(currency), F.format_number("avg_monthly_charge", 2)).alias("avg_monthly_charge"))

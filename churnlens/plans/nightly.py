@@ -70,6 +70,7 @@ def nightly_retention_run(spark: SparkSession, base: str, out_root: str | None =
         "score_histogram": ins.score_histogram(subs, fresh),
         "tier_profile": ins.tier_profile(subs, fresh),
         "dashboard_kpis": ins.dashboard_kpis(subs, fresh),
+        "dashboard_display": ins.format_kpis(ins.dashboard_kpis(subs, fresh)),
         "revenue_at_risk": ins.revenue_at_risk(subs, fresh),
     }
     for name, df in charts.items():

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import count_where, utc_hour_start
 from churnlens.functions.payload import UNUSABLE, with_features
-from churnlens.operators.scoring import score_requests
+from churnlens.operators.scoring import response_body, score_requests
 from churnlens.sources.tables import SCHEMAS
 
 
@@ -59,7 +59,7 @@ def run_score_stream(spark: SparkSession, model: PipelineModel, base_dir: str, o
                      files_per_trigger: int | None = None):
     """Score requests as they arrive; scored rows and errors go to separate outputs."""
     s = request_stream(spark, base_dir, files_per_trigger)
-    scored = score_requests(model, s, keep=["received_at", "sent_at"])
+    scored = response_body(score_requests(model, s, keep=["received_at", "sent_at"]))
     q = (scored.writeStream.foreachBatch(_batch_writer(out_root, split_errors=True))
          .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -78,7 +78,7 @@ def read_scored(spark: SparkSession, out_root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.drop("batch")
+    return out.drop("batch", "response")
 
 
 def _latest_updates(spark: SparkSession, out_root: str, keys: list[str]) -> DataFrame:

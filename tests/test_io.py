@@ -60,3 +60,44 @@ def test_appended_ids_are_new_and_increasing(spark, tmp_path):
     ids = sorted(r.perf_id for r in spark.read.schema(SCHEMAS["model_performance"]).parquet(path).collect())
     assert ids == list(range(top + 1, top + 5))
     assert first.count() == second.count() == 2
+
+
+def test_create_tables_declares_the_typed_tables(spark, tmp_path):
+    from churnlens.sources.files import create_tables
+    made = create_tables(spark, "retention_test", str(tmp_path / "db"))
+    assert len(made) == 4
+    again = create_tables(spark, "retention_test", str(tmp_path / "db"))
+    assert again == made
+    cols = [c.name for c in spark.catalog.listColumns("retention_test.customer_risk_scores")]
+    assert cols == [f.name for f in SCHEMAS["customer_risk_scores"].fields]
+
+
+def test_conform_fills_declared_defaults(spark):
+    from churnlens.sources.files import conform
+    when = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(1, "c1", "Escalation", dt.date(2025, 1, 1))],
+                                 "action_id long, customer_id string, action_type string, action_date date")
+    out = conform(rows, "retention_actions", when).first()
+    assert out.outcome == "Pending" and out.notes is None
+    scores = conform(spark.createDataFrame([(1, "c1")], "score_id long, customer_id string"),
+                     "customer_risk_scores", when).first()
+    assert scores.model_version == "v1.0" and scores.scored_at == when.replace(tzinfo=None)
+
+
+def test_align_features_fills_drops_and_orders(spark):
+    from churnlens.functions.payload import FEATURE_NAMES
+    from churnlens.operators.features import align_features
+    df = spark.createDataFrame([(1.0, None, "x")], "`tenure` double, `MonthlyCharges` double, promo string")
+    out = align_features(df)
+    assert out.columns == FEATURE_NAMES
+    row = out.first()
+    assert row.tenure == 1.0 and row.MonthlyCharges is None and row.gender == 0.0
+
+
+def test_kpi_display_strings(spark):
+    from decimal import Decimal
+    from churnlens.operators.insights import format_kpis
+    k = spark.createDataFrame([(7043, 28.8513, Decimal("229890.66"), 64.76)],
+                              "customers long, churn_rate double, revenue_at_risk decimal(18,2), avg_monthly_charge double")
+    r = format_kpis(k).first()
+    assert (r.customers, r.churn_rate, r.revenue_at_risk) == ("7,043", "28.85%", "$229,890.66")
