@@ -313,3 +313,52 @@ REVENUE_AT_RISK_BY_SEGMENT_SQL = f"""SELECT c.contract, c.internet_service, coun
     {pct_sql("count(*) FILTER (WHERE l.risk_tier IN ('High Risk', 'Critical Risk'))", "count(*)")} AS at_risk_pct
     FROM {DS} c JOIN {latest_scores_sql()} l ON c.customer_id = l.customer_id
     GROUP BY c.contract, c.internet_service"""
+
+
+def churn_by_services(subscribers: DataFrame) -> DataFrame:
+    """Churn rate and mean monthly charge by the number of add-on services (0 to 6)."""
+    from churnlens.operators.customers import ADDONS, num_services_col
+    d = distinct_customers(subscribers, ["churn", "monthly_charges", *ADDONS]).withColumn(
+        "num_services", num_services_col())
+    return (d.groupBy("num_services")
+            .agg(F.count("*").alias("total"), _churned().alias("churned"),
+                 F.sum("monthly_charges").alias("_m"), F.count("monthly_charges").alias("_mn"))
+            .select("num_services", "total", "churned", pct_half_up("churned", "total").alias("churn_rate_pct"),
+                    mean_money_half_up("_m", "_mn").alias("avg_monthly_charge"))
+            .orderBy("num_services"))
+
+
+def score_runs_by_month(scores: DataFrame) -> DataFrame:
+    """Per model version and UTC month of scoring: rows, customers, mean score and at-risk share.
+
+    Distinct customers come from a first grouping on (version, month, customer),
+    so no exact-distinct buffer is held per group.
+    """
+    month = F.trunc(utc_date("scored_at"), "month")
+    per_customer = (scores.where(F.col("scored_at").isNotNull())
+                    .groupBy("model_version", month.alias("month"), "customer_id")
+                    .agg(F.count("*").alias("_n"), F.sum((F.col("risk_score") * 10).cast("long")).alias("_s"),
+                         count_where(F.col("risk_tier").isin(*AT_RISK_TIERS)).alias("_r")))
+    return (per_customer.groupBy("model_version", "month")
+            .agg(F.sum("_n").alias("scores"), F.count("*").alias("customers"), F.sum("_s").alias("_s"),
+                 F.sum("_r").alias("_r"))
+            .select("model_version", "month", "scores", "customers",
+                    round_ratio("_s", F.col("scores") * 10, 1).alias("avg_risk_score"),
+                    pct_half_up("_r", "scores").alias("at_risk_pct"))
+            .orderBy("model_version", "month"))
+
+
+CHURN_BY_SERVICES_SQL = f"""SELECT num_services, count(*) AS total, count(*) FILTER (WHERE churn = 'Yes') AS churned,
+    {pct_sql("count(*) FILTER (WHERE churn = 'Yes')", "count(*)")} AS churn_rate_pct,
+    {money_mean_sql("monthly_charges")} AS avg_monthly_charge
+    FROM (SELECT *, CAST((online_security = 'Yes') IS TRUE AS INT) + CAST((online_backup = 'Yes') IS TRUE AS INT)
+        + CAST((device_protection = 'Yes') IS TRUE AS INT) + CAST((tech_support = 'Yes') IS TRUE AS INT)
+        + CAST((streaming_tv = 'Yes') IS TRUE AS INT) + CAST((streaming_movies = 'Yes') IS TRUE AS INT) AS num_services
+        FROM {DS})
+    GROUP BY num_services"""
+
+SCORE_RUNS_BY_MONTH_SQL = f"""SELECT model_version, CAST(date_trunc('month', CAST(timezone('UTC', scored_at) AS DATE)) AS DATE)
+        AS month, count(*) AS scores, count(DISTINCT customer_id) AS customers,
+    {round_ratio_sql("CAST(sum(risk_score) * 10 AS HUGEINT)", "(10 * count(*))", 1)} AS avg_risk_score,
+    {pct_sql("count(*) FILTER (WHERE risk_tier IN ('High Risk', 'Critical Risk'))", "count(*)")} AS at_risk_pct
+    FROM customer_risk_scores WHERE scored_at IS NOT NULL GROUP BY ALL"""

@@ -416,3 +416,13 @@ def roc_curve(spark, base, model_version=None):
 
 def classification_report(spark, base, model_version=None):
     return ev.classification_report(stored_predictions(spark, base, model_version))
+
+
+# --- further reports ------------------------------------------------------------------
+
+def churn_by_services(spark, base):
+    return reports.churn_by_services(_subs(spark, base))
+
+
+def score_runs_by_month(spark, base):
+    return reports.score_runs_by_month(_scores(spark, base))
