@@ -127,11 +127,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / 86_400_000_000).cast("int"))
 
 
-def end_of_utc_day(d: str | Column) -> Column:
-    """The instant 24:00 UTC of a date."""
-    return F.timestamp_micros((F.unix_date(col_(d)).cast("long") + 1) * 86_400_000_000)
-
-
 def utc_hour_start(ts: str | Column) -> Column:
     """Start of the UTC hour holding a timestamp."""
     return F.timestamp_micros(F.floor(F.unix_micros(col_(ts)) / 3_600_000_000) * 3_600_000_000)

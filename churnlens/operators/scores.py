@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.columns import (AT_RISK_TIERS, TIERS, end_of_utc_day, recency_key,
+from churnlens.functions.columns import (AT_RISK_TIERS, recency_key,
                                          recommend_action, risk_tier, utc_date, pct_half_up,
                                          count_where, is_exactly, round_ratio)
 from churnlens.functions.sqltext import (DISTINCT_SUBSCRIBERS as _DS, latest_scores_sql as _latest,
