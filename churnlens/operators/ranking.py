@@ -15,6 +15,7 @@ how the input is partitioned or ordered.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,10 +94,11 @@ def _within_label_rank(df: DataFrame, label: str, keys: list[str], seed: int, co
 
 
 def split_quotas(counts: dict, test: float) -> dict:
-    """Test rows per label: ceil(test x n) shared by largest remainder."""
+    """Test rows per label: ceil(test x n) shared by largest remainder, in exact fractions."""
     n = sum(counts.values())
-    n_test = math.ceil(test * n - 1e-9)
-    exact = {lab: n_test * c / n for lab, c in counts.items()} if n else {}
+    share = Fraction(str(test))
+    n_test = math.ceil(share * n)
+    exact = {lab: Fraction(n_test * c, n) for lab, c in counts.items()} if n else {}
     quota = {lab: math.floor(v) for lab, v in exact.items()}
     rest = n_test - sum(quota.values())
     for lab in sorted(exact, key=lambda x: (-(exact[x] - quota[x]), x))[:rest]:
