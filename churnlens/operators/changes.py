@@ -85,42 +85,32 @@ def merge_updates(subscribers: DataFrame, updates: DataFrame, as_of: _dt.datetim
 # ---------------------------------------------------------------------------
 # A stored state table that absorbs change batches in place.
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version folders ``v<n>`` under ``root`` whose write committed (has _SUCCESS)."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Committed state folders ``v<n>-<run>`` under ``root``, oldest first."""
+    from churnlens.sources.fs import child_dirs, committed
+    names = [d for d in child_dirs(spark, root) if d.startswith("v") and d[1:7].isdigit()]
+    return sorted((d for d in names if committed(spark, f"{root}/{d}")), key=lambda d: (int(d[1:7]), d))
 
 
 def apply_changes(spark: SparkSession, state_root: str, subscribers: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge a change batch into the stored state at ``state_root``; return the customer table.
 
     The first run seeds the state from the extract. Every run writes a new
-    version folder; a run stopped part-way leaves no committed folder, and
-    re-running with the same batch yields the same state because the fold is
-    idempotent.
+    version folder and never touches earlier ones; a run stopped part-way
+    leaves no committed folder, and re-running with the same batch yields the
+    same state because the fold is idempotent.
     """
+    from churnlens.session import run_id
     versions = committed_versions(spark, state_root)
     if versions:
-        current = spark.read.parquet(f"{state_root}/v{versions[-1]}")
+        current = spark.read.parquet(f"{state_root}/{versions[-1]}")
+        number = int(versions[-1][1:7]) + 1
     else:
         current = fold(base_events(subscribers))
+        number = 1
     new_state = combine(current, fold(change_events(updates)))
-    target = f"{state_root}/v{(versions[-1] if versions else 0) + 1}"
-    new_state.write.mode("overwrite").parquet(target)
+    target = f"{state_root}/v{number:06d}-{run_id()}"
+    new_state.write.parquet(target)
     return materialize(spark.read.parquet(target))
 
 

@@ -60,7 +60,7 @@ class FeatureSpec:
         return FeatureSpec(**json.loads(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame([(self.to_json(),)], "spec string").coalesce(1).write.mode("overwrite").json(path)
+        spark.createDataFrame([(self.to_json(),)], "spec string").coalesce(1).write.json(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FeatureSpec":

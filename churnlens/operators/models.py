@@ -146,7 +146,7 @@ def feature_importance(model: PipelineModel, names: list[str] = FEATURE_NAMES, k
 
 def save_scoring_model(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, path: str) -> None:
     """Persist the pipeline (assembler fixes the feature order) and the fitted preprocessing."""
-    model.write().overwrite().save(f"{path}/pipeline")
+    model.write().save(f"{path}/pipeline")
     spec.save(spark, f"{path}/spec")
 
 

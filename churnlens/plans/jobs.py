@@ -324,13 +324,13 @@ def ingest_subscribers(spark, base, out_root=None, load_time=None):
     raw = _subs(spark, base)
     valid, quarantine = ingest(raw, when)
     typed = conform(valid, "subscribers", when).withColumn("total_charges", F.col("total_charges").cast("decimal(10,2)"))
-    typed.write.mode("overwrite").parquet(f"{root}/customers")
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    typed.write.parquet(f"{root}/customers")
+    quarantine.write.parquet(f"{root}/quarantine")
     loaded = spark.read.parquet(f"{root}/customers")
     report = raw.agg(F.count("*").alias("rows_read")).crossJoin(
         loaded.agg(F.count("*").alias("rows_written"))).crossJoin(
         spark.read.parquet(f"{root}/quarantine").agg(F.count("*").alias("rows_quarantined")))
-    report.write.mode("overwrite").parquet(f"{root}/report")
+    report.write.parquet(f"{root}/report")
     return loaded
 
 

@@ -64,14 +64,28 @@ def feature_importance(spark, base, k=15):
     return mo.feature_importance(model, k=k)
 
 
-def default_model_path(spark: SparkSession, base: str) -> str:
+def models_root(spark: SparkSession, base: str) -> str:
     return work_path(spark, "models", _key(base), "boosted")
 
 
+def default_model_path(spark: SparkSession, base: str) -> str:
+    """A new model folder; saved models are never replaced, the newest complete one is used."""
+    return work_path(spark, "models", _key(base), "boosted", fresh=True)
+
+
+def latest_model_path(spark: SparkSession, base: str) -> str | None:
+    from churnlens.sources.fs import child_dirs
+    root = models_root(spark, base)
+    done = [d for d in child_dirs(spark, root) if mo.model_exists(spark, f"{root}/{d}")]
+    return f"{root}/{done[-1]}" if done else None
+
+
 def scoring_model(spark: SparkSession, base: str, model_path: str | None = None):
-    """Load the saved boosted pipeline for these tables, training and saving it first if absent."""
-    path = model_path or default_model_path(spark, base)
-    if not mo.model_exists(spark, path):
+    """Load the saved boosted pipeline (the given one, else the newest saved for these
+    tables), training and saving one first when there is none."""
+    path = model_path or latest_model_path(spark, base)
+    if path is None or not mo.model_exists(spark, path):
+        path = path or default_model_path(spark, base)
         rows, spec = _rows(spark, base)
         fitted = mo.fit_and_predict(rows, "boosted")
         mo.save_scoring_model(spark, fitted.model, spec, path)
@@ -97,7 +111,7 @@ def train_and_compare_models(spark, base, model_version="v2.1", log_path=None, m
     out = spark.createDataFrame(results, "model_name string, precision_score double, recall_score double, "
                                          "f1_score double, roc_auc double, training_samples int, test_samples int")
     kept = preds[0].unionByName(preds[1]).unionByName(preds[2])
-    kept.write.mode("overwrite").parquet(predictions_path or work_path(spark, "test_predictions", _key(base)))
+    kept.write.parquet(predictions_path or work_path(spark, "test_predictions", _key(base), fresh=True))
     when = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     log_rows = out.withColumn("model_version", F.lit(model_version)).withColumn("trained_at", F.lit(when))
     append_log(spark, log_rows, "model_performance", log_path or work_path(spark, "model_performance", _key(base)),

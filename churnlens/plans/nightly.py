@@ -43,7 +43,7 @@ def nightly_retention_run(spark: SparkSession, base: str, out_root: str | None =
     note("quarantine", f"{root}/ingest/quarantine", spark.read.parquet(f"{root}/ingest/quarantine"))
 
     violations = qa.constraint_violations({n: read_table(spark, base, n) for n in qa.NOT_NULL})
-    violations.write.mode("overwrite").parquet(f"{root}/violations")
+    violations.write.parquet(f"{root}/violations")
     note("violations", f"{root}/violations", spark.read.parquet(f"{root}/violations"))
 
     metrics = modelling.train_and_compare_models(
@@ -74,7 +74,7 @@ def nightly_retention_run(spark: SparkSession, base: str, out_root: str | None =
         "revenue_at_risk": ins.revenue_at_risk(subs, fresh),
     }
     for name, df in charts.items():
-        df.write.mode("overwrite").parquet(f"{root}/charts/{name}")
+        df.write.parquet(f"{root}/charts/{name}")
         note(f"chart:{name}", f"{root}/charts/{name}", spark.read.parquet(f"{root}/charts/{name}"))
 
     summary = ins.statistical_summary(subs, fresh)

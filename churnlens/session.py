@@ -7,6 +7,7 @@ the same shared root, so every executor and every restart can see them.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 import tempfile
 import uuid
@@ -57,12 +58,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def run_id() -> str:
+    """A new folder name that sorts by creation time."""
+    return f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
-    """A path under the shared root; ``fresh`` adds a unique leaf for one run."""
+    """A path under the shared root; ``fresh`` adds a new, time-ordered leaf for one run."""
     root = checkpoint_root(spark)
     path = "/".join([root, "work", *parts])
     if fresh:
-        path = f"{path}/{uuid.uuid4().hex}"
+        path = f"{path}/{run_id()}"
     if path.startswith("/"):
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path

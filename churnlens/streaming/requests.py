@@ -2,12 +2,13 @@
 
 The log is read as a file stream. Repeated deliveries are identical rows, so
 ``dropDuplicates`` on (request_id, received_at) under a watermark on the
-arrival time keeps bounded state. Sinks are written with ``foreachBatch`` into
-one folder per micro-batch id, overwritten on replay, so a restart from the
-checkpoint neither loses nor repeats rows. Windowed counts run in update mode
-with no event-time watermark, so a late request still updates its hour; the
-state holds one row per (hour, channel, customer) and the sink keeps each
-key's newest version.
+arrival time keeps bounded state. Scored requests and unusable ones go to two
+append-only file sinks, whose commit log makes every micro-batch land exactly
+once across stops and restarts. Windowed counts run in update mode with no
+event-time watermark, so a late request still updates its hour; each
+micro-batch's updated rows are written to a new attempt folder, and readers
+take one committed attempt per micro-batch and each key's newest version.
+Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -15,20 +16,16 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlens.functions.columns import count_where, utc_hour_start
 from churnlens.functions.payload import UNUSABLE, with_features
 from churnlens.operators.scoring import response_body, score_requests
+from churnlens.session import run_id
+from churnlens.sources.fs import child_dirs, committed, is_dir
 from churnlens.sources.tables import SCHEMAS
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def request_stream(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None,
                    dedup_delay: str = "1 day") -> DataFrame:
     """The request log as a stream, each request once."""
@@ -36,22 +33,38 @@ def request_stream(spark: SparkSession, base_dir: str, files_per_trigger: int |
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     folder = f"{base_dir.rstrip('/')}/score_requests.parquet"
-    if _is_dir(spark, folder):
+    if is_dir(spark, folder):
         s = reader.parquet(folder)
     else:
         s = reader.option("pathGlobFilter", "score_requests*.parquet").parquet(base_dir)
     return s.withWatermark("received_at", dedup_delay).dropDuplicates(["request_id", "received_at"])
 
 
-def _batch_writer(out_root: str, split_errors: bool = False):
+SCORED_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("sent_at", T.TimestampType()), T.StructField("customer_id", T.StringType()),
+    T.StructField("error", T.StringType()), T.StructField("features_supplied", T.IntegerType()),
+    T.StructField("churn_probability", T.DoubleType()), T.StructField("risk_score", T.DoubleType()),
+    T.StructField("risk_tier", T.StringType()), T.StructField("recommended_action", T.StringType()),
+    T.StructField("response", T.StringType()),
+])
+VOLUME_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("channel", T.StringType()),
+    T.StructField("customer_id", T.StringType()), T.StructField("requests", T.LongType()),
+    T.StructField("unusable", T.LongType()), T.StructField("late", T.LongType()),
+])
+TIER_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType())] + [
+    T.StructField(c, T.LongType()) for c in ("requests", "errors", "low", "medium", "high", "critical")])
+
+
+def _conformed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _update_writer(out_root: str):
+    """foreachBatch writer: each attempt of a micro-batch lands in its own new folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if split_errors:
-            kept = batch.persist()
-            kept.where(F.col("error").isNull()).write.mode("overwrite").parquet(f"{out_root}/scored/batch={batch_id}")
-            kept.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{out_root}/errors/batch={batch_id}")
-            kept.unpersist()
-        else:
-            batch.write.mode("overwrite").parquet(f"{out_root}/updates/batch={batch_id}")
+        batch.write.parquet(f"{out_root}/updates/batch={batch_id}/attempt={run_id()}")
     return write
 
 
@@ -59,32 +72,41 @@ def run_score_stream(spark: SparkSession, model: PipelineModel, base_dir: str, o
                      files_per_trigger: int | None = None):
     """Score requests as they arrive; scored rows and errors go to separate outputs."""
     s = request_stream(spark, base_dir, files_per_trigger)
-    scored = response_body(score_requests(model, s, keep=["received_at", "sent_at"]))
-    q = (scored.writeStream.foreachBatch(_batch_writer(out_root, split_errors=True))
-         .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
+    scored = _conformed(response_body(score_requests(model, s, keep=["received_at", "sent_at"])), SCORED_SCHEMA)
+    for name, cond in (("scored", F.col("error").isNull()), ("errors", F.col("error").isNotNull())):
+        q = (scored.where(cond).writeStream.format("parquet").outputMode("append")
+             .option("path", f"{out_root}/{name}").option("checkpointLocation", f"{out_root}/_checkpoint/{name}")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
 
 
 def read_scored(spark: SparkSession, out_root: str) -> DataFrame:
     """Everything the scoring stream emitted: scored rows and error rows."""
-    parts = []
-    for name in ("scored", "errors"):
-        try:
-            parts.append(spark.read.parquet(f"{out_root}/{name}"))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
+    parts = [spark.read.schema(SCORED_SCHEMA).parquet(f"{out_root}/{name}")
+             for name in ("scored", "errors") if is_dir(spark, f"{out_root}/{name}")]
+    if not parts:
+        return spark.createDataFrame([], SCORED_SCHEMA).drop("response")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.drop("batch", "response")
-
-
-def _latest_updates(spark: SparkSession, out_root: str, keys: list[str]) -> DataFrame:
-    u = spark.read.parquet(f"{out_root}/updates")
+    return out.drop("response")
+
+
+def _latest_updates(spark: SparkSession, out_root: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Each key's newest row over one committed attempt per micro-batch."""
+    root = f"{out_root}/updates"
+    paths = []
+    for b in child_dirs(spark, root):
+        done = [a for a in child_dirs(spark, f"{root}/{b}") if committed(spark, f"{root}/{b}/{a}")]
+        if done:
+            paths.append(f"{root}/{b}/{done[0]}")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    u = spark.read.option("basePath", root).schema(
+        T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+    ).parquet(*paths)
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return u.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
+    return u.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch", "attempt")
 
 
 def run_volume_windows(spark: SparkSession, base_dir: str, out_root: str, files_per_trigger: int | None = None,
@@ -96,7 +118,7 @@ def run_volume_windows(spark: SparkSession, base_dir: str, out_root: str, files_
     agg = (s.groupBy(utc_hour_start(event).alias("window_start"), "channel", "customer_id")
            .agg(F.count("*").alias("requests"), count_where(F.col("payload_class").isin(*UNUSABLE)).alias("unusable"),
                 count_where(late).alias("late")))
-    q = (agg.writeStream.outputMode("update").foreachBatch(_batch_writer(out_root))
+    q = (_conformed(agg, VOLUME_SCHEMA).writeStream.outputMode("update").foreachBatch(_update_writer(out_root))
          .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return q
@@ -104,7 +126,7 @@ def run_volume_windows(spark: SparkSession, base_dir: str, out_root: str, files_
 
 def volume_windows(spark: SparkSession, out_root: str) -> DataFrame:
     """Current hourly counts from the stream's sink."""
-    cur = _latest_updates(spark, out_root, ["window_start", "channel", "customer_id"])
+    cur = _latest_updates(spark, out_root, ["window_start", "channel", "customer_id"], VOLUME_SCHEMA)
     return (cur.groupBy("window_start", "channel")
             .agg(F.sum("requests").alias("requests"), F.sum("unusable").alias("unusable"), F.sum("late").alias("late"),
                  F.count("customer_id").alias("distinct_customers"))
@@ -113,20 +135,19 @@ def volume_windows(spark: SparkSession, out_root: str) -> DataFrame:
 
 def run_tier_counts(spark: SparkSession, scored_root: str, out_root: str):
     """Hourly counts per risk tier over the scoring stream's output, read as a stream."""
-    schema = read_scored(spark, scored_root).schema
-    s = spark.readStream.schema(schema).parquet(f"{scored_root}/scored").unionByName(
-        spark.readStream.schema(schema).parquet(f"{scored_root}/errors"))
+    s = spark.readStream.schema(SCORED_SCHEMA).parquet(f"{scored_root}/scored").unionByName(
+        spark.readStream.schema(SCORED_SCHEMA).parquet(f"{scored_root}/errors"))
     event = F.coalesce("sent_at", "received_at")
     tier = F.col("risk_tier")
     agg = (s.groupBy(utc_hour_start(event).alias("window_start"))
            .agg(F.count("*").alias("requests"), count_where(F.col("error").isNotNull()).alias("errors"),
                 count_where(tier == "Low Risk").alias("low"), count_where(tier == "Medium Risk").alias("medium"),
                 count_where(tier == "High Risk").alias("high"), count_where(tier == "Critical Risk").alias("critical")))
-    q = (agg.writeStream.outputMode("update").foreachBatch(_batch_writer(out_root))
+    q = (_conformed(agg, TIER_SCHEMA).writeStream.outputMode("update").foreachBatch(_update_writer(out_root))
          .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return q
 
 
 def tier_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    return _latest_updates(spark, out_root, ["window_start"]).orderBy("window_start")
+    return _latest_updates(spark, out_root, ["window_start"], TIER_SCHEMA).orderBy("window_start")
