@@ -1,7 +1,8 @@
 """Training, comparing and persisting the three churn classifiers with Spark ML.
 
-Rows come from the feature table; as the reference orders it, classes are
-balanced first and then split 80/20 by label. The training frame is
+Rows come from the feature table. By default classes are balanced first and
+then split 80/20 by label, the historical order of this pipeline, which keeps
+metrics comparable with earlier model runs. The training frame is
 checkpointed once and shared by every fit. The logistic model standardizes
 inside its pipeline (StandardScaler with mean, then a constant factor that
 turns the sample deviation into the population one), so the saved pipeline
@@ -35,7 +36,7 @@ def training_rows(features: DataFrame, test: float = 0.2, seed: int = 42,
                   balance_before_split: bool = True) -> DataFrame:
     """Feature rows with ``split`` (train/test); a minority customer drawn twice appears twice.
 
-    With ``balance_before_split`` (the reference's order) draws are made over
+    With ``balance_before_split`` (the default, historical order) draws are made over
     all customers and then split; otherwise the split is made first and only
     the training part is balanced, which keeps test customers unseen.
     """

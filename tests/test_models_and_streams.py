@@ -37,7 +37,7 @@ def small_model(spark, tmp_path_factory):
     return model, spec, path, rows
 
 
-def test_training_rows_follow_the_reference_order(small_model):
+def test_training_rows_balance_then_split(small_model):
     rows = small_model[3]
     counts = {r.split: r["count"] for r in rows.groupBy("split").count().collect()}
     total = counts["train"] + counts["test"]
