@@ -93,7 +93,7 @@ def parse_number(text: str | Column) -> Column:
 def parse_money_text(text: str | Column) -> Column:
     """Digits with an optional point and at most two decimals, as decimal(10,2)."""
     t = F.trim(col_(text))
-    return F.when(t.rlike(r"^([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"), t.cast("decimal(10,2)"))
+    return F.when(t.rlike(r"^[0-9]+(\.[0-9]{0,2})?$"), t.cast("decimal(10,2)"))
 
 
 def risk_score(probability: str | Column) -> Column:
