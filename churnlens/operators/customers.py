@@ -1,9 +1,8 @@
 """Customer-level cleaning and derived columns.
 
-Every operator here is a projection or a single aggregate-then-project, so it
-runs map-side except for the one fitted statistic (a median or a percentile),
-which is an ordinary two-phase aggregate whose buffer is bounded by the number
-of distinct values (cents within a bounded range).
+Every operator here is a projection, or a projection after one fitted
+statistic (a median or a percentile) computed by ``quantiles.exact_quantiles``
+from a distributed histogram.
 """
 
 from __future__ import annotations
@@ -45,7 +44,8 @@ def coerce_total_charges(df: DataFrame, text_col: str = "total_charges",
 
 def fit_median(df: DataFrame, col: str):
     """The interpolated median of the non-null values (None when there are none)."""
-    return df.agg(F.median(F.col(col).cast("double"))).first()[0]
+    from churnlens.operators.quantiles import exact_quantile
+    return exact_quantile(df, col, 0.5)
 
 
 def impute_median(df: DataFrame, col: str, flag_col: str | None = None, median=None) -> DataFrame:
@@ -83,7 +83,8 @@ def num_services_col(cols: list[str] = ADDONS, value: str = "Yes"):
 
 def fit_percentile(df: DataFrame, col: str, q: float = 0.75):
     """Exact percentile with linear interpolation between order statistics."""
-    return df.agg(F.percentile(F.col(col).cast("double"), F.lit(q))).first()[0]
+    from churnlens.operators.quantiles import exact_quantile
+    return exact_quantile(df, col, q)
 
 
 def high_value_flag(df: DataFrame, col: str = "monthly_charges", q: float = 0.75) -> DataFrame:

@@ -69,10 +69,11 @@ class FeatureSpec:
 
 def fit_feature_spec(customers: DataFrame) -> FeatureSpec:
     """Medians of tenure, monthly and total charges and the 75th monthly percentile, in one pass."""
-    m = F.col("monthly_charges").cast("double")
-    r = customers.agg(F.median(F.col("tenure").cast("double")), F.median(m),
-                      F.median(parse_number("total_charges")), F.percentile(m, F.lit(0.75))).first()
-    return FeatureSpec(*[None if v is None else float(v) for v in r])
+    from churnlens.operators.quantiles import exact_quantiles
+    tenure = exact_quantiles(customers, "tenure", [0.5])[0]
+    monthly_median, monthly_p75 = exact_quantiles(customers, "monthly_charges", [0.5, 0.75])
+    total = exact_quantiles(customers, parse_number("total_charges"), [0.5])[0]
+    return FeatureSpec(*[None if v is None else float(v) for v in (tenure, monthly_median, total, monthly_p75)])
 
 
 def _fill(c, value):

@@ -175,10 +175,11 @@ def revenue_at_risk(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
 def high_value_at_risk(subscribers: DataFrame, scores: DataFrame, q: float = 0.75) -> DataFrame:
     """At-risk customers above the at-risk group's own q-th charge percentile."""
     rows = _scored(subscribers, scores, ["monthly_charges"]).where(F.col("risk_tier").isin(*AT_RISK_TIERS))
-    thr = rows.agg(F.percentile(F.col("monthly_charges").cast("double"), F.lit(q)).alias("threshold"))
-    above = F.col("monthly_charges").cast("double") > F.col("threshold")
-    return (rows.crossJoin(F.broadcast(thr))
-            .agg(F.first("threshold").alias("threshold"), count_where(above).alias("customers"),
+    from churnlens.operators.quantiles import exact_quantile
+    threshold = exact_quantile(rows, "monthly_charges", q)
+    above = F.col("monthly_charges").cast("double") > F.lit(threshold).cast("double")
+    return (rows
+            .agg(F.lit(threshold).cast("double").alias("threshold"), count_where(above).alias("customers"),
                  F.coalesce(F.sum(F.when(above, F.col("monthly_charges"))), F.lit(0))
                  .cast("decimal(18,2)").alias("monthly_revenue"))
             .select("threshold", "customers", "monthly_revenue"))
@@ -234,21 +235,21 @@ def approx_charge_quantiles(subscribers: DataFrame, probabilities=None, accuracy
 def describe_numeric(subscribers: DataFrame, cols=("senior_citizen", "tenure", "monthly_charges")) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per column, 2 decimals half to even.
 
-    Every delivered row counts. Exact quartiles use ``percentile``, whose buffer
-    holds one entry per distinct value: small for these bounded columns.
+    Every delivered row counts. Moments and extremes come from one aggregate;
+    the exact quartiles from ``quantiles.exact_quantiles``.
     """
+    from churnlens.operators.quantiles import exact_quantiles
     aggs, entries = [], []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"a{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.percentile(x, F.lit(0.25)).alias(f"q1{i}"),
-                 F.percentile(x, F.lit(0.5)).alias(f"q2{i}"), F.percentile(x, F.lit(0.75)).alias(f"q3{i}"),
-                 F.max(x).alias(f"hi{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        q1, q2, q3 = (F.lit(v).cast("double") for v in exact_quantiles(subscribers, c, [0.25, 0.5, 0.75]))
         entries.append(F.struct(
             F.lit(i).alias("_ord"), F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
             round_even(f"a{i}").alias("mean"), round_even(f"s{i}").alias("std"), round_even(f"lo{i}").alias("min"),
-            round_even(f"q1{i}").alias("q25"), round_even(f"q2{i}").alias("median"),
-            round_even(f"q3{i}").alias("q75"), round_even(f"hi{i}").alias("max")))
+            round_even(q1).alias("q25"), round_even(q2).alias("median"),
+            round_even(q3).alias("q75"), round_even(f"hi{i}").alias("max")))
     return (subscribers.agg(*aggs).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
             .orderBy("_ord").drop("_ord"))
 
