@@ -109,13 +109,15 @@ def tier_at_action(actions: DataFrame, scores: DataFrame) -> DataFrame:
     daily = (scores.where(F.col("scored_at").isNotNull())
              .groupBy("customer_id", score_day.alias("day"))
              .agg(F.max(F.struct(F.unix_micros("scored_at").alias("t"), F.col("score_id").alias("i"),
-                                 F.col("risk_tier").alias("tier"))).alias("b")))
+                                 F.col("risk_tier").alias("tier"))).alias("b"))
+             .withColumn("_action", F.lit(False)))
     action_days = (actions.select("customer_id", F.col("action_date").alias("day")).distinct()
-                   .withColumn("b", F.lit(None).cast(daily.schema["b"].dataType)))
+                   .withColumn("b", F.lit(None).cast(daily.schema["b"].dataType)).withColumn("_action", F.lit(True)))
+    # A range frame includes same-day peers, so a score on the action's day counts.
     timeline = Window.partitionBy("customer_id").orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
     asof = (daily.unionByName(action_days)
             .withColumn("carry", F.max("b").over(timeline))
-            .groupBy("customer_id", "day").agg(F.max("carry").alias("carry")))
+            .where(F.col("_action")).select("customer_id", "day", "carry"))
     acts = actions.select("action_id", "customer_id", "action_type", "action_date", "outcome", "agent_id")
     joined = acts.join(asof.withColumnRenamed("day", "action_date"), ["customer_id", "action_date"], "left")
     return joined.select("action_id", "customer_id", "action_type", "action_date", "outcome",
