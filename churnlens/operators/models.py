@@ -117,8 +117,12 @@ def fit_and_predict(rows: DataFrame, kind: str) -> Fitted:
     return Fitted(kind, model, predict(model, test), n_train, n_test)
 
 
-def cross_validate(train: DataFrame, kind: str = "boosted", k: int = 5, seed: int = 42) -> DataFrame:
-    """F1 per stratified fold; each fold is scored by a model fitted on the other folds."""
+def cross_validate(train: DataFrame, kind: str = "boosted", k: int = 5, seed: int = 42,
+                   make_pipeline=None) -> DataFrame:
+    """F1 per stratified fold; each fold is scored by a model fitted on the other folds.
+
+    ``make_pipeline(n_rows)`` overrides the estimator built for ``kind``.
+    """
     from churnlens.operators.evaluation import binary_metrics
     spark = train.sparkSession
     folded = stratified_folds(train.drop("split"), "label", ROW_KEYS, k, seed).checkpoint(eager=True)
@@ -126,7 +130,8 @@ def cross_validate(train: DataFrame, kind: str = "boosted", k: int = 5, seed: in
     for f in range(k):
         fit_part = folded.where(F.col("fold") != f)
         hold = folded.where(F.col("fold") == f)
-        model = pipeline_for(kind, fit_part.count()).fit(fit_part)
+        n_fit = fit_part.count()
+        model = (make_pipeline(n_fit) if make_pipeline else pipeline_for(kind, n_fit)).fit(fit_part)
         m = binary_metrics(predict(model, hold)).first()
         results.append((f, hold.count(), float(m["f1"])))
     mean = sum(r[2] for r in results) / k

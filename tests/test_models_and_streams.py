@@ -152,3 +152,55 @@ def test_monitoring_probe_scores_one_tier(spark, small_model):
     probe = req.where((F.col("customer_id") == top.customer_id) & (F.col("payload") == top.payload))
     assert score_requests(model, probe).select("risk_tier").distinct().count() == 1
     assert json.loads(top.payload) is not None
+
+
+def test_cross_validation_laws(spark, small_model):
+    rows = small_model[3]
+    train = rows.where("split = 'train'")
+    cv = mo.cross_validate(train, "boosted", 5, 42, make_pipeline=lambda n: mo.boosted_pipeline(max_iter=3)).collect()
+    assert [r.fold for r in cv] == list(range(5))
+    assert sum(r.rows for r in cv) == train.count()
+    f1 = [r.f1 for r in cv]
+    mean = sum(f1) / 5
+    assert all(0 <= v <= 1 for v in f1) and abs(cv[0].mean_f1 - mean) < 1e-12
+    assert abs(cv[0].std_f1 - (sum((v - mean) ** 2 for v in f1) / 5) ** 0.5) < 1e-12
+
+
+def test_base_scores_append_with_new_ids(spark, small_model, tmp_path):
+    path = small_model[2]
+    log = str(tmp_path / "scores")
+    out = modelling.score_customer_base(spark, SMALL, "v9.9", log_path=log, model_path=path)
+    top = read_table(spark, SMALL, "customer_risk_scores").agg(F.max("score_id")).first()[0]
+    ids = [r.score_id for r in out.collect()]
+    assert len(ids) == len(set(ids)) == read_table(spark, SMALL, "subscribers").select("customer_id").distinct().count()
+    assert min(ids) == top + 1
+    assert spark.read.parquet(log).where(F.col("scored_at").isNull()).count() == 0
+
+
+def test_train_and_compare_logs_and_saves(spark, tmp_path):
+    base = data_dir("sf0.001")
+    log, model = str(tmp_path / "perf"), str(tmp_path / "model")
+    out = modelling.train_and_compare_models(spark, base, "v9.9", log_path=log, model_path=model,
+                                             predictions_path=str(tmp_path / "pred")).collect()
+    assert [r.model_name for r in out] == ["Logistic Regression", "Random Forest", "Gradient Boosting"]
+    feats = fe.build_feature_table(read_table(spark, base, "subscribers"))[0]
+    major = max(r["count"] for r in feats.groupBy("label").count().collect())
+    for r in out:
+        for m in (r.precision_score, r.recall_score, r.f1_score, r.roc_auc):
+            assert 0 <= m <= 1
+        assert r.training_samples + r.test_samples == 2 * major
+        assert r.test_samples == -(-2 * major * 2 // 10)
+    logged = spark.read.parquet(log).orderBy("perf_id").collect()
+    assert [r.perf_id for r in logged] == [19, 20, 21] and {r.model_version for r in logged} == {"v9.9"}
+    loaded, _ = mo.load_scoring_model(spark, model)
+    assert loaded.stages[-1].getNumTrees == 100
+
+
+def test_nightly_run_writes_every_step(spark, tmp_path):
+    from churnlens.plans.nightly import nightly_retention_run
+    root = str(tmp_path / "run")
+    manifest = {r.step: r.rows for r in nightly_retention_run(spark, data_dir("sf0.001"), root).collect()}
+    for step in ("ingest", "quarantine", "violations", "model_metrics", "scores", "summary", "extract"):
+        assert step in manifest
+    assert manifest["model_metrics"] == 3 and manifest["summary"] == 12
+    assert manifest["scores"] == manifest["extract"]
