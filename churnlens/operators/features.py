@@ -110,6 +110,12 @@ def build_feature_table(subscribers: DataFrame, spec: FeatureSpec | None = None)
     return build_features(d, s), s
 
 
+def label_frame(subscribers: DataFrame) -> DataFrame:
+    """customer_id and label for each customer: the rows of the feature table, without features."""
+    return distinct_customers(subscribers, ["churn"]).select(
+        "customer_id", is_exactly("churn", "Yes").cast("int").alias("label"))
+
+
 @dataclass
 class Standardizer:
     """Per-feature mean and scale (population std, or 1 for a constant feature)."""

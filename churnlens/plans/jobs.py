@@ -352,9 +352,14 @@ def correlation_matrix(spark, base):
     return corr(_features(spark, base))
 
 
+def _labels(spark, base):
+    from churnlens.operators.features import label_frame
+    return label_frame(_subs(spark, base))
+
+
 def resample_minority(spark, base, n=None, seed=42):
     from churnlens.operators.ranking import resample
-    feats = _features(spark, base).select("customer_id", "label")
+    feats = _labels(spark, base)
     counts = {r[0]: r[1] for r in feats.groupBy("label").count().collect()}
     c0, c1 = counts.get(0, 0), counts.get(1, 0)
     minor = 0 if c0 < c1 else 1
@@ -365,7 +370,7 @@ def resample_minority(spark, base, n=None, seed=42):
 
 def balance_classes(spark, base, seed=42):
     from churnlens.operators.ranking import balance_classes as bal
-    return bal(_features(spark, base).select("customer_id", "label"), seed=seed).select(
+    return bal(_labels(spark, base), seed=seed).select(
         "customer_id", "label", "draw_id")
 
 
@@ -377,12 +382,12 @@ def shuffle_rows(spark, base, seed=42):
 
 def stratified_split(spark, base, test=0.2, seed=42):
     from churnlens.operators.ranking import stratified_split as split
-    return split(_features(spark, base).select("customer_id", "label"), "label", ["customer_id"], test, seed)
+    return split(_labels(spark, base), "label", ["customer_id"], test, seed)
 
 
 def stratified_folds(spark, base, k=5, seed=42):
     from churnlens.operators.ranking import stratified_folds as folds
-    return folds(_features(spark, base).select("customer_id", "label"), "label", ["customer_id"], k, seed)
+    return folds(_labels(spark, base), "label", ["customer_id"], k, seed)
 
 
 # --- evaluation of stored scores ---------------------------------------------------
