@@ -29,6 +29,7 @@ PLAYBOOK = {
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -81,6 +82,7 @@ def flag(c: Column) -> Column:
 
 
 def count_where(cond: Column) -> Column:
+    """Rows where a condition holds; null counts as false."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 

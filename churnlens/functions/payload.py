@@ -33,6 +33,7 @@ PAYLOAD_CLASSES = ["unparseable", "not_object", "bad_value", "no_features", "com
 UNUSABLE = ["unparseable", "not_object", "bad_value"]
 
 def parsed(payload: str = "payload") -> Column:
+    """The payload text parsed as a VARIANT, null when it is not JSON."""
     return F.expr(f"try_parse_json({payload})")
 
 

@@ -19,6 +19,7 @@ def round_ratio_sql(num: str, den: str, scale: int = 2) -> str:
 
 
 def pct_sql(part: str, whole: str, scale: int = 2) -> str:
+    """100 x part / whole, exact and half up."""
     return round_ratio_sql(f"(100 * ({part}))", whole, scale)
 
 

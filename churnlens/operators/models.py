@@ -76,18 +76,21 @@ def logistic_pipeline(n_train: int, max_iter: int = 1000, c: float = 1.0) -> Pip
 
 
 def forest_pipeline(num_trees: int = 150, max_depth: int = 10, seed: int = 42) -> Pipeline:
+    """Assembler then a Gini random forest on unscaled features."""
     return Pipeline(stages=[_assembler(), RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, impurity="gini",
         featureSubsetStrategy="sqrt", bootstrap=True, seed=seed)])
 
 
 def boosted_pipeline(max_iter: int = 100, max_depth: int = 4, step: float = 0.1, seed: int = 42) -> Pipeline:
+    """Assembler then log-loss gradient-boosted trees on unscaled features."""
     return Pipeline(stages=[_assembler(), GBTClassifier(
         featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, stepSize=step,
         lossType="logistic", seed=seed)])
 
 
 def pipeline_for(kind: str, n_train: int) -> Pipeline:
+    """The pipeline of a model kind: logistic, forest or boosted."""
     return {"logistic": lambda: logistic_pipeline(n_train), "forest": forest_pipeline,
             "boosted": boosted_pipeline}[kind]()
 
@@ -110,6 +113,7 @@ class Fitted:
 
 
 def fit_and_predict(rows: DataFrame, kind: str) -> Fitted:
+    """Fit on the train part and predict the test part."""
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     n_train, n_test = train.count(), test.count()
@@ -157,10 +161,12 @@ def save_scoring_model(spark: SparkSession, model: PipelineModel, spec: FeatureS
 
 
 def load_scoring_model(spark: SparkSession, path: str) -> tuple[PipelineModel, FeatureSpec]:
+    """The saved pipeline and its fitted preprocessing statistics."""
     return PipelineModel.load(f"{path}/pipeline"), FeatureSpec.load(spark, f"{path}/spec")
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
+    """True when a complete scoring model is saved at ``path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(f"{path}/spec/_SUCCESS")
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

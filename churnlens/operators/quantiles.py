@@ -82,4 +82,5 @@ def exact_quantiles(df: DataFrame, col, probs: list[float], limit: int = DISTINC
 
 
 def exact_quantile(df: DataFrame, col, p: float, limit: int = DISTINCT_LIMIT) -> float | None:
+    """One exact quantile of the non-null values of ``col``."""
     return exact_quantiles(df, col, [p], limit)[0]

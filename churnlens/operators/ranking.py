@@ -70,6 +70,7 @@ def ntile_of_rank(rank: Column, n: Column | int, k: int) -> Column:
 
 
 def seeded_hash(seed: int, *cols) -> Column:
+    """A 64-bit hash of the seed and the given columns: repeatable randomness."""
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 

@@ -46,20 +46,24 @@ def overall_churn(subscribers: DataFrame) -> DataFrame:
 
 
 def churn_by_contract(subscribers: DataFrame) -> DataFrame:
+    """Churn rate per contract value as stored, highest first."""
     return _rate_columns(subscribers, ["contract"]).orderBy(
         F.col("churn_rate_pct").desc(), F.col("contract").asc())
 
 
 def churn_by_internet(subscribers: DataFrame) -> DataFrame:
+    """Churn rate and mean monthly charge per internet service, highest churn first."""
     return _rate_columns(subscribers, ["internet_service"], True).orderBy(
         F.col("churn_rate_pct").desc(), F.col("internet_service").asc())
 
 
 def churn_by_senior(subscribers: DataFrame) -> DataFrame:
+    """Churn rate and mean monthly charge per senior-citizen flag."""
     return _rate_columns(subscribers, ["senior_citizen"], True)
 
 
 def churn_by_payment(subscribers: DataFrame) -> DataFrame:
+    """Churn rate per payment method, highest first."""
     return _rate_columns(subscribers, ["payment_method"]).orderBy(
         F.col("churn_rate_pct").desc(), F.col("payment_method").asc())
 
@@ -69,6 +73,7 @@ PLAIN_AMOUNT = r"^[0-9]+(\.[0-9]*)?$"
 
 
 def plain_amount(text: str):
+    """Text of plain digits with an optional point and decimals, as decimal(20,2)."""
     t = F.trim(F.col(text))
     return F.when(t.rlike(PLAIN_AMOUNT), t.cast("decimal(20,2)"))
 
@@ -92,6 +97,7 @@ TENURE_COHORT_OTHER = "49+ months"
 
 
 def tenure_cohort_col(tenure: str = "tenure"):
+    """The inclusive tenure cohort label; anything outside 0-48 is the last cohort."""
     t = F.col(tenure)
     expr = None
     for lo, hi, label in TENURE_COHORTS:

@@ -53,11 +53,13 @@ def train_boosted(spark, base, model_path=None):
 
 
 def cross_validate_boosted(spark, base, k=5, seed=42):
+    """Five-fold F1 of the boosted model over the train part, with mean and spread."""
     rows, _ = _rows(spark, base)
     return mo.cross_validate(rows.where(F.col("split") == "train"), "boosted", k, seed)
 
 
 def feature_importance(spark, base, k=15):
+    """The forest's fifteen largest impurity importances, least important first."""
     rows, _ = _rows(spark, base)
     train = rows.where(F.col("split") == "train")
     model = mo.pipeline_for("forest", 0).fit(train)
@@ -65,6 +67,7 @@ def feature_importance(spark, base, k=15):
 
 
 def models_root(spark: SparkSession, base: str) -> str:
+    """Folder holding the saved scoring models for these tables."""
     return work_path(spark, "models", _key(base), "boosted")
 
 
@@ -74,6 +77,7 @@ def default_model_path(spark: SparkSession, base: str) -> str:
 
 
 def latest_model_path(spark: SparkSession, base: str) -> str | None:
+    """The newest complete saved scoring model for these tables, if any."""
     from churnlens.sources.fs import child_dirs
     root = models_root(spark, base)
     done = [d for d in child_dirs(spark, root) if mo.model_exists(spark, f"{root}/{d}")]
@@ -179,6 +183,7 @@ EXTRACT_COLUMNS = ["customer_id", "gender", "senior_citizen", "partner", "depend
 
 
 def scored_extract(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each customer's raw columns with the probability, score and tier of its latest score."""
     from churnlens.operators.customers import distinct_customers
     from churnlens.operators.scores import latest_score_per_customer
     latest = latest_score_per_customer(scores).select("customer_id", "churn_probability", "risk_score", "risk_tier")

@@ -69,6 +69,7 @@ KEYS = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where a table's Parquet data sits inside the folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -78,4 +79,5 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables at once, in the order named."""
     return [read_table(spark, base_dir, n) for n in names]

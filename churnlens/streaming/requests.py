@@ -150,4 +150,5 @@ def run_tier_counts(spark: SparkSession, scored_root: str, out_root: str):
 
 
 def tier_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Current hourly tier counts from the stream's sink."""
     return _latest_updates(spark, out_root, ["window_start"], TIER_SCHEMA).orderBy("window_start")
