@@ -90,8 +90,9 @@ def distinct_requests(requests, partitions: int | None = None):
 
     Parsing and scoring are CPU-heavy and the log's rows are small, so adaptive
     coalescing would otherwise squeeze them into a few tasks. An explicit
-    repartition keeps every core busy; the deduplicating aggregate reuses this
-    partitioning, so it adds no exchange of its own.
+    repartition keeps every core busy. Logged copies agree in every column, so
+    the deduplication is a hash ``distinct`` that reuses this partitioning and
+    adds no exchange of its own.
     """
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return requests.repartition(n, "request_id").dropDuplicates(["request_id"])
+    return requests.repartition(n, "request_id").distinct()

@@ -31,8 +31,12 @@ def _position(ts_micros, change_id):
 
 
 def change_events(updates: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
-    """Distinct changes (repeats are copies), optionally only those changed by ``as_of``."""
-    d = updates.dropDuplicates(["change_id"])
+    """Distinct changes (repeats are copies), optionally only those changed by ``as_of``.
+
+    Copies agree in every column, so ``distinct`` over the used columns is a
+    hash aggregate that collapses them map-side.
+    """
+    d = updates.select("customer_id", "change_id", "op", "changed_at", *UPDATABLE).distinct()
     if as_of is not None:
         d = d.where(F.col("changed_at") <= F.lit(as_of))
     return d.select("customer_id", _position(F.unix_micros("changed_at"), F.col("change_id")).alias("pos"),
