@@ -101,3 +101,11 @@ def test_kpi_display_strings(spark):
                               "customers long, churn_rate double, revenue_at_risk decimal(18,2), avg_monthly_charge double")
     r = format_kpis(k).first()
     assert (r.customers, r.churn_rate, r.revenue_at_risk) == ("7,043", "28.85%", "$229,890.66")
+
+
+def test_scale_settings_grow_with_the_input():
+    from churnlens.session import scale_settings
+    small, big = scale_settings(1 << 20), scale_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
