@@ -33,23 +33,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     return builder.getOrCreate()
 
 
-def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+def scale_settings(input_bytes: int, partition_bytes: int = 1 << 30, max_partitions: int = 200_000) -> dict[str, str]:
     """Session settings sized for the data a run reads.
 
-    Shuffles start wide enough that each partition holds about
-    ``partition_bytes`` of input; adaptive execution then coalesces small
-    partitions and splits skewed join partitions at run time. Streaming state
-    lives in RocksDB so that large state spills to local disk instead of the
-    executor heap.
+    Shuffles start with one partition per ``partition_bytes`` of input (the
+    shuffled data is far smaller after pruning and map-side aggregation), up
+    to ``max_partitions`` tasks per stage; adaptive execution then coalesces
+    small partitions and splits skewed join partitions at run time. Scans
+    split at 128 MiB. Streaming state lives in RocksDB so that large state
+    spills to local disk instead of the executor heap.
     """
-    parts = max(8, math.ceil(input_bytes / partition_bytes))
+    parts = min(max_partitions, max(8, math.ceil(input_bytes / partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(parts),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 128 << 20)),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

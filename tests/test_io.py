@@ -107,5 +107,5 @@ def test_scale_settings_grow_with_the_input():
     from churnlens.session import scale_settings
     small, big = scale_settings(1 << 20), scale_settings(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "8"
-    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert int(big["spark.sql.shuffle.partitions"]) == 102400
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
