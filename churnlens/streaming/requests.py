@@ -27,8 +27,8 @@ from churnlens.sources.tables import SCHEMAS
 
 
 def request_stream(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None,
-                   dedup_delay: str = "1 day") -> DataFrame:
-    """The request log as a stream, each request once."""
+                   dedup_delay: str | None = "1 day") -> DataFrame:
+    """The request log as a stream, each request once (``dedup_delay=None``: as logged)."""
     reader = spark.readStream.schema(SCHEMAS["score_requests"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -37,6 +37,8 @@ def request_stream(spark: SparkSession, base_dir: str, files_per_trigger: int |
         s = reader.parquet(folder)
     else:
         s = reader.option("pathGlobFilter", "score_requests*.parquet").parquet(base_dir)
+    if dedup_delay is None:
+        return s
     return s.withWatermark("received_at", dedup_delay).dropDuplicates(["request_id", "received_at"])
 
 
@@ -110,14 +112,31 @@ def _latest_updates(spark: SparkSession, out_root: str, keys: list[str], schema:
 
 
 def run_volume_windows(spark: SparkSession, base_dir: str, out_root: str, files_per_trigger: int | None = None,
-                       late_seconds: int = 60):
-    """Hourly per-channel request counts by event time, kept per customer in state."""
-    s = with_features(request_stream(spark, base_dir, files_per_trigger))
-    event = F.coalesce("sent_at", "received_at")
+                       late_seconds: int = 60, max_lateness: str | None = None):
+    """Hourly per-channel request counts by event time, kept per customer in state.
+
+    By default no hour is ever closed, so a request counts however late it
+    comes. ``max_lateness`` (such as "30 days") instead puts a watermark on
+    the event time: hours older than it are evicted from state and requests
+    arriving after that are left out, trading completeness for bounded state.
+    """
+    if max_lateness:
+        # One watermark per stream: copies share their event time, so the
+        # de-duplication can run under the event-time watermark as well.
+        raw = request_stream(spark, base_dir, files_per_trigger, dedup_delay=None)
+        s = (raw.withColumn("_event", F.coalesce("sent_at", "received_at")).withWatermark("_event", max_lateness)
+             .dropDuplicates(["request_id", "_event"]))
+        hour = F.window("_event", "1 hour")
+    else:
+        s = request_stream(spark, base_dir, files_per_trigger).withColumn(
+            "_event", F.coalesce("sent_at", "received_at"))
+        hour = utc_hour_start("_event")
+    s = with_features(s)
     late = (F.unix_micros("received_at") - F.unix_micros("sent_at")) > late_seconds * 1_000_000
-    agg = (s.groupBy(utc_hour_start(event).alias("window_start"), "channel", "customer_id")
+    agg = (s.groupBy(hour.alias("_w"), "channel", "customer_id")
            .agg(F.count("*").alias("requests"), count_where(F.col("payload_class").isin(*UNUSABLE)).alias("unusable"),
-                count_where(late).alias("late")))
+                count_where(late).alias("late"))
+           .withColumn("window_start", F.col("_w.start") if max_lateness else F.col("_w")))
     q = (_conformed(agg, VOLUME_SCHEMA).writeStream.outputMode("update").foreachBatch(_update_writer(out_root))
          .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()

@@ -204,3 +204,13 @@ def test_nightly_run_writes_every_step(spark, tmp_path):
         assert step in manifest
     assert manifest["model_metrics"] == 3 and manifest["summary"] == 12
     assert manifest["scores"] == manifest["extract"]
+
+
+def test_volume_windows_with_a_lateness_bound(spark, split_log, tmp_path):
+    folder, _ = split_log
+    unbounded, bounded = str(tmp_path / "all"), str(tmp_path / "bounded")
+    st.run_volume_windows(spark, folder, unbounded, files_per_trigger=1)
+    st.run_volume_windows(spark, folder, bounded, files_per_trigger=1, max_lateness="3650 days")
+    a = sorted(map(tuple, st.volume_windows(spark, unbounded).collect()))
+    b = sorted(map(tuple, st.volume_windows(spark, bounded).collect()))
+    assert a == b
