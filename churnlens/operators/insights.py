@@ -225,8 +225,9 @@ def approx_charge_quantiles(subscribers: DataFrame, probabilities=None, accuracy
     """
     probs = probabilities or DEFAULT_PROBABILITIES
     d = distinct_customers(subscribers, ["monthly_charges"])
-    arr = F.percentile_approx("monthly_charges", [float(p) for p in probs], accuracy)
-    return (d.agg(arr.alias("v"))
+    arr = F.percentile_approx("monthly_charges", [float(p) for p in probs], accuracy).cast("array<decimal(8,2)>")
+    none = F.array(*[F.lit(None).cast("decimal(8,2)") for _ in probs])
+    return (d.agg(F.coalesce(arr, none).alias("v"))
             .select(F.posexplode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
                                                F.col("v").alias("value"))).alias("i", "z"))
             .select(F.col("z.p").alias("p"), F.col("z.value").cast("decimal(8,2)").alias("value")))

@@ -195,3 +195,9 @@ def test_stored_merge_is_idempotent(spark, tmp_path):
     first = sorted(map(tuple, apply_changes(spark, root, d, ch).collect()))
     again = sorted(map(tuple, apply_changes(spark, root, d, ch).collect()))
     assert first == again and first[0][2] == "Two year"
+
+
+def test_quantiles_of_no_values_are_null_rows(spark):
+    d = subscribers(spark, [{"monthly_charges": None}, {"monthly_charges": None}])
+    got = ins.approx_charge_quantiles(d).collect()
+    assert len(got) == 6 and all(r.value is None for r in got)
