@@ -26,7 +26,7 @@ def value_counts(subscribers: DataFrame, column: str = "churn") -> DataFrame:
     counts = d.groupBy(F.col(column).cast("string").alias("value")).agg(F.count("*").alias("count"))
     total = d.agg(F.count("*").alias("_n"))
     return (counts.crossJoin(F.broadcast(total))
-            .select("value", "count", (F.col("count") * 100.0 / F.col("_n")).alias("percent"))
+            .select("value", "count", F.try_divide(F.col("count") * 100.0, F.col("_n")).alias("percent"))
             .orderBy(F.col("count").desc(), F.col("value").asc()))
 
 
@@ -40,7 +40,7 @@ def churn_rate_by(subscribers: DataFrame, column: str | None = "contract") -> Da
         g = (d.where(F.col(column).isNotNull())
              .groupBy(F.col(column).cast("string").alias("value"))
              .agg(F.count("*").alias("customers"), churned.alias("_c")))
-    out = g.select("value", "customers", (F.col("_c") * 100.0 / F.col("customers")).alias("churn_rate"))
+    out = g.select("value", "customers", F.try_divide(F.col("_c") * 100.0, F.col("customers")).alias("churn_rate"))
     rate = F.col("churn_rate").desc() if column == "contract" else F.col("churn_rate").asc()
     return out.orderBy(rate, F.col("value").asc())
 
@@ -159,7 +159,7 @@ def dashboard_kpis(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
     d = _with_latest_tier(subscribers, scores)
     at_risk = F.col("risk_tier").isin(*AT_RISK_TIERS)
     return d.agg(F.count("*").alias("customers"),
-                 (count_where(is_exactly("churn", "Yes")) * 100.0 / F.count("*")).alias("churn_rate"),
+                 F.try_divide(count_where(is_exactly("churn", "Yes")) * 100.0, F.count("*")).alias("churn_rate"),
                  F.coalesce(F.sum(F.when(at_risk, F.col("monthly_charges"))), F.lit(0))
                  .cast("decimal(18,2)").alias("revenue_at_risk"),
                  F.avg(F.col("monthly_charges").cast("double")).alias("avg_monthly_charge"))
@@ -202,7 +202,7 @@ def statistical_summary(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
     a = d.agg(
         F.count("*").cast("double").alias("m0"),
         count_where(yes).cast("double").alias("m1"),
-        round_even(count_where(yes) * 100.0 / F.count("*"), 2).alias("m2"),
+        round_even(F.try_divide(count_where(yes) * 100.0, F.count("*")), 2).alias("m2"),
         round_even(mean(yes, "tenure"), 1).alias("m3"), round_even(mean(no, "tenure"), 1).alias("m4"),
         round_even(mean(yes, "monthly_charges"), 2).alias("m5"),
         round_even(mean(no, "monthly_charges"), 2).alias("m6"),

@@ -201,3 +201,16 @@ def test_quantiles_of_no_values_are_null_rows(spark):
     d = subscribers(spark, [{"monthly_charges": None}, {"monthly_charges": None}])
     got = ins.approx_charge_quantiles(d).collect()
     assert len(got) == 6 and all(r.value is None for r in got)
+
+
+def test_reports_on_empty_tables(spark):
+    subs = spark.createDataFrame([], SCHEMAS["subscribers"])
+    none = score_rows(spark, [])
+    k = ins.dashboard_kpis(subs, none).first()
+    assert k.customers == 0 and k.churn_rate is None and k.revenue_at_risk == 0
+    summary = {r.metric: r.value for r in ins.statistical_summary(subs, none).collect()}
+    assert summary["Total Customers"] == 0 and summary["Churn Rate (%)"] is None
+    overall = ins.churn_rate_by(subs, None).first()
+    assert overall.customers == 0 and overall.churn_rate is None
+    assert reports.overall_churn(subs).first().churn_rate_pct is None
+    assert ins.score_histogram(subs, none).count() == 0
