@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import parse_money_text
-from churnlens.operators.customers import ADDONS, distinct_customers
-from churnlens.sources.tables import SCHEMAS
+from churnlens.operators.customers import distinct_customers
+from churnlens.sources.tables import SCHEMAS, VALUE_DOMAINS
 
 UPDATABLE = ["tenure", "contract", "internet_service", "payment_method", "monthly_charges", "total_charges", "churn"]
 _BEFORE_ALL = -(1 << 62)  # position of base rows: before every real change
@@ -121,16 +121,8 @@ def apply_changes(spark: SparkSession, state_root: str, subscribers: DataFrame,
 # ---------------------------------------------------------------------------
 # Ingest of the raw extract into the typed customer table.
 
-YES_NO = ["Yes", "No"]
-INGEST_DOMAINS = {
-    "gender": ["Male", "Female"], "partner": YES_NO, "dependents": YES_NO, "phone_service": YES_NO,
-    "paperless_billing": YES_NO, "churn": YES_NO,
-    "multiple_lines": ["Yes", "No", "No phone service"],
-    "internet_service": ["DSL", "Fiber optic", "No"],
-    **{c: ["Yes", "No", "No internet service"] for c in ADDONS},
-    "contract": ["Month-to-month", "One year", "Two year"],
-    "payment_method": ["Electronic check", "Mailed check", "Bank transfer (automatic)", "Credit card (automatic)"],
-}
+# Every enumerated customer column must hold a clean value to be loaded.
+INGEST_DOMAINS = {c: v for c, v in VALUE_DOMAINS.items() if c in {f.name for f in SCHEMAS["subscribers"].fields}}
 
 
 def ingest_rules(df: DataFrame) -> F.Column:

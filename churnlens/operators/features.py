@@ -20,24 +20,19 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import is_exactly, parse_number, round_even
 from churnlens.functions.payload import FEATURE_NAMES
-from churnlens.operators.customers import ADDONS, distinct_customers, num_services_col, tenure_group_col
-
-# Clean levels of the multi-valued columns, with their encoded name prefix.
-# The first level in code-point order is the dropped one.
-ONE_HOT_LEVELS = [
-    ("multiple_lines", "MultipleLines", ["No", "No phone service", "Yes"]),
-    ("internet_service", "InternetService", ["DSL", "Fiber optic", "No"]),
-    ("online_security", "OnlineSecurity", ["No", "No internet service", "Yes"]),
-    ("online_backup", "OnlineBackup", ["No", "No internet service", "Yes"]),
-    ("device_protection", "DeviceProtection", ["No", "No internet service", "Yes"]),
-    ("tech_support", "TechSupport", ["No", "No internet service", "Yes"]),
-    ("streaming_tv", "StreamingTV", ["No", "No internet service", "Yes"]),
-    ("streaming_movies", "StreamingMovies", ["No", "No internet service", "Yes"]),
-    ("contract", "Contract", ["Month-to-month", "One year", "Two year"]),
-    ("payment_method", "PaymentMethod", ["Bank transfer (automatic)", "Credit card (automatic)",
-                                         "Electronic check", "Mailed check"]),
-    ("tenure_group", "TenureGroup", ["0-1yr", "1-2yr", "2-4yr", "4+yr"]),
-]
+from churnlens.operators.customers import (ADDONS, TENURE_BANDS, distinct_customers, num_services_col,
+                                           tenure_group_col)
+from churnlens.sources.tables import VALUE_DOMAINS
+
+# Multi-valued columns and the prefix of their encoded names. Levels are the
+# clean values in code-point order; the first is the dropped one.
+_ONE_HOT_PREFIX = [("multiple_lines", "MultipleLines"), ("internet_service", "InternetService"),
+                   ("online_security", "OnlineSecurity"), ("online_backup", "OnlineBackup"),
+                   ("device_protection", "DeviceProtection"), ("tech_support", "TechSupport"),
+                   ("streaming_tv", "StreamingTV"), ("streaming_movies", "StreamingMovies"),
+                   ("contract", "Contract"), ("payment_method", "PaymentMethod")]
+ONE_HOT_LEVELS = ([(c, p, sorted(VALUE_DOMAINS[c])) for c, p in _ONE_HOT_PREFIX]
+                  + [("tenure_group", "TenureGroup", sorted(label for _, _, label in TENURE_BANDS))])
 BINARY_FEATURES = [("gender", "gender", "Male"), ("partner", "Partner", "Yes"), ("dependents", "Dependents", "Yes"),
                    ("phone_service", "PhoneService", "Yes"), ("paperless_billing", "PaperlessBilling", "Yes")]
 CORRELATION_VARIABLES = ["tenure", "MonthlyCharges", "TotalCharges", "ChargePerTenure", "NumServices", "HighValue",

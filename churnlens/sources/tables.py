@@ -64,6 +64,24 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES = list(SCHEMAS)
 
+# Clean values of the enumerated columns, as the source system spells them.
+_YES_NO = ["Yes", "No"]
+_ADDON = ["Yes", "No", "No internet service"]
+VALUE_DOMAINS: dict[str, list[str]] = {
+    "gender": ["Male", "Female"],
+    "partner": _YES_NO, "dependents": _YES_NO, "phone_service": _YES_NO, "paperless_billing": _YES_NO,
+    "churn": _YES_NO,
+    "multiple_lines": ["Yes", "No", "No phone service"],
+    "internet_service": ["DSL", "Fiber optic", "No"],
+    "online_security": _ADDON, "online_backup": _ADDON, "device_protection": _ADDON, "tech_support": _ADDON,
+    "streaming_tv": _ADDON, "streaming_movies": _ADDON,
+    "contract": ["Month-to-month", "One year", "Two year"],
+    "payment_method": ["Electronic check", "Mailed check", "Bank transfer (automatic)", "Credit card (automatic)"],
+    "risk_tier": ["Low Risk", "Medium Risk", "High Risk", "Critical Risk"],
+    "action_type": ["Discount Offer", "Contract Upgrade", "Proactive Outreach", "Escalation", "Loyalty Reward"],
+    "outcome": ["Retained", "Churned", "Pending"],
+}
+
 # Primary key of each table: the first column.
 KEYS = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 
