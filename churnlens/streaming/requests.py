@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from churnlens.functions.columns import count_where, utc_hour_start
 from churnlens.functions.payload import UNUSABLE, with_features
-from churnlens.operators.scoring import response_body, score_requests
+from churnlens.operators.scoring import request_errors, response_body, score_requests
 from churnlens.session import run_id
 from churnlens.sources.fs import child_dirs, committed, is_dir
 from churnlens.sources.tables import SCHEMAS
@@ -74,9 +74,13 @@ def run_score_stream(spark: SparkSession, model: PipelineModel, base_dir: str, o
                      files_per_trigger: int | None = None):
     """Score requests as they arrive; scored rows and errors go to separate outputs."""
     s = request_stream(spark, base_dir, files_per_trigger)
-    scored = _conformed(response_body(score_requests(model, s, keep=["received_at", "sent_at"])), SCORED_SCHEMA)
-    for name, cond in (("scored", F.col("error").isNull()), ("errors", F.col("error").isNotNull())):
-        q = (scored.where(cond).writeStream.format("parquet").outputMode("append")
+    keep = ["received_at", "sent_at"]
+    outputs = {
+        "scored": response_body(score_requests(model, s, keep=keep)).where(F.col("error").isNull()),
+        "errors": response_body(request_errors(s, keep=keep)),
+    }
+    for name, rows in outputs.items():
+        q = (_conformed(rows, SCORED_SCHEMA).writeStream.format("parquet").outputMode("append")
              .option("path", f"{out_root}/{name}").option("checkpointLocation", f"{out_root}/_checkpoint/{name}")
              .trigger(availableNow=True).start())
         q.awaitTermination()

@@ -214,3 +214,15 @@ def test_reports_on_empty_tables(spark):
     assert overall.customers == 0 and overall.churn_rate is None
     assert reports.overall_churn(subs).first().churn_rate_pct is None
     assert ins.score_histogram(subs, none).count() == 0
+
+
+def test_request_errors_match_the_scored_error_rows(spark):
+    from churnlens.operators.scoring import request_errors
+    # Made-up request payloads for the test, including malformed ones.
+    rows = [(1, dt.datetime(2025, 1, 1, tzinfo=UTC), None, "api", "c1", '{"tenure": 3}'),
+            (2, dt.datetime(2025, 1, 1, tzinfo=UTC), None, "api", "c2", '{"tenure": "x"}'),
+            (3, dt.datetime(2025, 1, 1, tzinfo=UTC), None, "form", None, '{"tenure": 3'),
+            (4, dt.datetime(2025, 1, 1, tzinfo=UTC), None, "batch", None, '[1, 2]')]
+    req = spark.createDataFrame(rows, SCHEMAS["score_requests"])
+    got = {r.request_id: r.error for r in request_errors(req).collect()}
+    assert got == {2: "bad_value", 3: "unparseable", 4: "not_object"}
