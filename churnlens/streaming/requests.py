@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from churnlens.functions.columns import count_where, utc_hour_start
 from churnlens.functions.payload import UNUSABLE, with_features
-from churnlens.operators.scoring import request_errors, response_body, score_requests
+from churnlens.operators.scoring import keep_rows, request_errors, response_body, score_requests
 from churnlens.session import run_id
 from churnlens.sources.fs import child_dirs, committed, is_dir
 from churnlens.sources.tables import SCHEMAS
@@ -70,13 +70,18 @@ def _update_writer(out_root: str):
     return write
 
 
+def usable_rows(scored: DataFrame) -> DataFrame:
+    """The scored rows without an error, filtered without re-parsing payloads."""
+    return keep_rows(scored, F.struct(*scored.columns), lambda r: r["error"].isNull())
+
+
 def run_score_stream(spark: SparkSession, model: PipelineModel, base_dir: str, out_root: str,
                      files_per_trigger: int | None = None):
     """Score requests as they arrive; scored rows and errors go to separate outputs."""
     s = request_stream(spark, base_dir, files_per_trigger)
     keep = ["received_at", "sent_at"]
     outputs = {
-        "scored": response_body(score_requests(model, s, keep=keep)).where(F.col("error").isNull()),
+        "scored": usable_rows(response_body(score_requests(model, s, keep=keep))),
         "errors": response_body(request_errors(s, keep=keep)),
     }
     for name, rows in outputs.items():
