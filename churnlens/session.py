@@ -71,7 +71,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if app not in _LOCAL_ROOT:
             _LOCAL_ROOT[app] = tempfile.mkdtemp(prefix="churnlens-")
         root = _LOCAL_ROOT[app]
-        spark.conf.set("spark.checkpoint.dir", root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:  # some sessions refuse core settings at run time; the cache above suffices
+            pass
     return root.rstrip("/")
 
 
