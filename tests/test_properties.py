@@ -184,3 +184,13 @@ def test_exact_quantiles_match_numpy_on_both_paths(spark, limit):
     exp = np.quantile(np.array(vals), probs)
     assert all(abs(g - e) < 1e-9 for g, e in zip(got, exp))
     assert exact_quantiles(df.where("v < 0"), "v", [0.5], limit=limit) == [None]
+
+
+def test_request_filters_never_carry_the_payload_parse(spark):
+    from churnlens.operators.scoring import request_errors
+    from churnlens.functions.payload import distinct_requests
+    req = distinct_requests(read_table(spark, BASE, "score_requests"))
+    plan = request_errors(req)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.split("\n") if "Filter " in line]
+    assert not any("static_invoke" in line or "variant" in line.lower() for line in filters)
+    assert "Generate explode" in plan
