@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from churnlens.llm.windows import Texts, covered, find_repeats, prefix_sums, run_hash
+from churnlens.llm.windows import Texts, covered, find_repeats, later, prefix_sums, run_hash
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -45,16 +45,8 @@ def word_hashes(texts: Texts, at_once: int = 1 << 20) -> tuple[np.ndarray, np.nd
 
 
 def _first_stays(texts: Texts, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    first = np.sort(np.unique(hashes, return_index=True)[1])
-    later = np.ones(len(starts), bool)
-    later[first] = False
-    return starts[later], starts[first], hashes[first]
-
-
-def _later_shards(keys: np.ndarray) -> np.ndarray:
-    later = np.ones(len(keys), bool)
-    later[np.unique(keys, return_index=True)[1]] = False
-    return later
+    again = later(hashes)
+    return starts[again], starts[~again], hashes[~again]
 
 
 RESULT = "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
@@ -82,7 +74,7 @@ def without_repeats(docs: DataFrame, window: int = 20, with_text: bool = True) -
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], [f.split()[0] for f in RESULT.split(", ")])
 
-    return find_repeats(docs, window, window // 2, word_hashes, _first_stays, _later_shards, finish, RESULT)
+    return find_repeats(docs, window, window // 2, word_hashes, _first_stays, later, True, finish, RESULT)
 
 
 def remove_repeated_passages(spark, folder: str) -> DataFrame:

@@ -135,7 +135,7 @@ def without_repeated_bytes(docs: DataFrame, length: int = 200, with_bytes: bool
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], [f.split()[0] for f in RESULT.split(", ")])
 
-    return find_repeats(docs, length, length // 2, _bytes, _settle(length), _elsewhere, finish, RESULT)
+    return find_repeats(docs, length, length // 2, _bytes, _settle(length), _elsewhere, False, finish, RESULT)
 
 
 def remove_repeated_bytes(spark, folder: str) -> DataFrame:

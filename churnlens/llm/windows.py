@@ -13,7 +13,8 @@ the shards and two exchanges of numbers, never of text:
    the task of that hash, which answers the places of those that repeat.
 3. Each shard marks the places and makes its result.
 
-Hashes spread evenly, and copies within a shard travel once, so a passage shared
+Copies of whole texts are found by one hash each and compared with others only
+once. Hashes spread evenly, and copies within a shard travel once, so a passage shared
 by many texts burdens no task. All three passes read one and the same exchange
 of the texts, which Spark writes once.
 """
@@ -25,6 +26,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,10 +90,26 @@ class Texts:
         self.edges = edges - edges[0]
         self.data = np.frombuffer(text.buffers()[2] or b"", np.uint8)[edges[0]:edges[-1]]
 
+    def prints(self) -> np.ndarray:
+        """A hash of each whole text."""
+        data = memoryview(self.data)
+        return np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in
+                         zip(self.edges[:-1].tolist(), self.edges[1:].tolist())], np.uint64)
 
-def blocks(symbols: np.ndarray, edges: np.ndarray, length: int, seed: int) -> Iterator[tuple]:
+
+def whole_windows(edges: np.ndarray, length: int, chosen: np.ndarray | None = None) -> np.ndarray:
+    """Which symbols start a window inside their text; only in ``chosen`` texts, if given."""
+    size = np.maximum(np.diff(edges) - length + 1, 0)
+    if chosen is not None:
+        size = size * chosen
+    change = np.zeros(int(edges[-1]) + 1, np.int8)
+    change[edges[:-1][size > 0]] += 1
+    change[(edges[:-1] + size)[size > 0]] -= 1
+    return np.cumsum(change[:-1], dtype=np.int8).astype(bool)
+
+
+def blocks(symbols: np.ndarray, room: np.ndarray, length: int, seed: int) -> Iterator[tuple]:
     """Per block of windows: (offset, prefix sums, seed hashes, each valid window's start, its seed's place)."""
-    room = np.repeat(edges[1:], np.diff(edges)) - np.arange(len(symbols)) >= length
     for at in range(0, len(symbols) - length + 1, BLOCK):
         sums = prefix_sums(symbols[at:at + BLOCK + length - 1])
         seeds = run_hash(sums, slice(0, len(sums) - seed), slice(seed, None))
@@ -110,7 +128,7 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.int64)
 
 
-def _by_task(shard: int, tasks: int, keys: np.ndarray, places: np.ndarray | None = None) -> pa.Table:
+def _by_task(shard: int, tasks: int, keys: np.ndarray, places: np.ndarray | None = None, kind: int = 0) -> pa.Table:
     """One row for each task that gets some of ``keys``."""
     task = (keys % np.uint64(tasks)).astype(np.uint32)
     order = np.argsort(task, kind="stable")
@@ -118,16 +136,27 @@ def _by_task(shard: int, tasks: int, keys: np.ndarray, places: np.ndarray | None
     to, ends = np.flatnonzero(count), np.cumsum(count)
     parts = {"task": pa.array(to, pa.int32()), "shard": pa.array(np.full(len(to), shard), pa.int32()),
              "keys": pa.array([keys[ends[t] - count[t]:ends[t]].tobytes() for t in to], pa.binary())}
-    if places is not None:
+    if places is None:
+        parts["kind"] = pa.array(np.full(len(to), kind), pa.int32())
+    else:
         places = places[order]
         parts["places"] = pa.array([pack(places[ends[t] - count[t]:ends[t]]) for t in to], pa.binary())
     return pa.table(parts)
 
 
-def _all_keys(table: pa.Table) -> list[np.ndarray]:
+def _all_keys(table: pa.Table, kind: int | None = None) -> list[np.ndarray]:
+    if kind is not None:
+        table = table.filter(pc.equal(table["kind"], kind))
     return [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
 
 
+def later(keys: np.ndarray) -> np.ndarray:
+    """Which values occurred before in the array."""
+    out = np.ones(len(keys), bool)
+    out[np.unique(keys, return_index=True)[1]] = False
+    return out
+
+
 def twice(keys: np.ndarray) -> np.ndarray:
     """The distinct values that occur more than once, ascending."""
     keys = np.sort(keys)
@@ -143,52 +172,79 @@ def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 Symbols = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
+#: Kinds of keys: seeds, texts that an earlier shard has too, texts that any other shard has too.
+SEED, COPY, SHARED = range(3)
 
 
 def find_repeats(docs: DataFrame, length: int, seed: int, symbols: Symbols, settle: Callable, answer: Callable,
-                 finish: Callable, schema: str) -> DataFrame:
+                 first_stays: bool, finish: Callable, schema: str) -> DataFrame:
     """Run the three passes.
 
     ``symbols`` gives a shard's symbols and the texts' edges among them.
     ``settle(texts, starts, hashes)`` returns the places that repeat within the
     shard and those to compare with other shards, with their hashes.
-    ``answer(shards, keys)`` says which keys repeat, given each shard's in turn.
+    ``answer(keys)`` says which keys repeat, given those of all shards in order.
     ``finish(texts, places)`` makes the result from all repeated windows.
+    Copies of whole texts are told by one hash each; only the first of them is
+    compared with others. ``first_stays`` says whether it is itself a repeat.
     """
     width = shuffle_width(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shards = docs.withColumn("shard", range_of(doc_ranges(docs, 2 * width))).groupBy("shard")
 
     def seeds(table: pa.Table) -> pa.Table:
-        own, edges = symbols(Texts(table))
+        texts, shard = Texts(table), table["shard"][0].as_py()
+        own, edges = symbols(texts)
+        prints = texts.prints()
+        room = whole_windows(edges, length, ~later(prints))
         places, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for at, _, hashes, _, place in blocks(own, edges, length, seed):
+        for at, _, hashes, _, place in blocks(own, room, length, seed):
             place = np.unique(place)
             places.append(place + at)
             keys.append(hashes[place])
         keys = np.concatenate(keys)[np.unique(np.concatenate(places), return_index=True)[1]]
-        return _by_task(table["shard"][0].as_py(), width, np.concatenate((np.unique(keys), twice(keys))))
+        return pa.concat_tables([_by_task(shard, width, np.concatenate((np.unique(keys), twice(keys)))),
+                                 _by_task(shard, width, np.unique(prints), kind=COPY)])
 
     def repeated(table: pa.Table) -> pa.Table:
-        keys = _all_keys(table)
-        known = twice(np.concatenate(keys))
-        return pa.table({"shard": table["shard"],
-                         "keys": pa.array([np.unique(k[among(k, known)]).tobytes() for k in keys], pa.binary())})
+        table, out = table.sort_by("shard"), []
+        for kind in (SEED, COPY):
+            own = table.filter(pc.equal(table["kind"], kind))
+            if not len(own):
+                continue
+            keys = _all_keys(own)
+            known, cuts = twice(np.concatenate(keys)), np.cumsum([len(k) for k in keys])[:-1]
+            found = [np.unique(k[among(k, known)]) for k in keys]
+            replies = [(SEED if kind == SEED else SHARED, found)]
+            if kind == COPY:
+                replies.append((COPY, [k[c] for k, c in zip(keys, np.split(later(np.concatenate(keys)), cuts))]))
+            out += [pa.table({"shard": own["shard"], "keys": pa.array([k.tobytes() for k in found], pa.binary()),
+                              "kind": pa.array([reply] * len(own), pa.int32())}) for reply, found in replies]
+        return pa.concat_tables(out)
 
     def compare(table: pa.Table, answers: pa.Table) -> pa.Table:
-        known = np.sort(np.concatenate([np.zeros(0, np.uint64), *_all_keys(answers)]))
-        texts = Texts(table)
+        known, copies, shared = (np.sort(np.concatenate([np.zeros(0, np.uint64), *_all_keys(answers, kind)]))
+                                 for kind in (SEED, COPY, SHARED))
+        texts, shard = Texts(table), table["shard"][0].as_py()
         own, edges = symbols(texts)
+        prints = texts.prints()
+        copy = later(prints) | among(prints, copies)
+        if first_stays:
+            settled = [np.flatnonzero(whole_windows(edges, length, copy))]
+        else:
+            again = among(prints, twice(prints)) | among(prints, shared)
+            settled = [np.flatnonzero(whole_windows(edges, length, again))]
+        room = whole_windows(edges, length, ~copy)
         starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for at, sums, keys, start, place in blocks(own, edges, length, seed) if len(known) else ():
+        for at, sums, keys, start, place in blocks(own, room, length, seed) if len(known) else ():
             new = np.flatnonzero(np.diff(place, prepend=-1))
             hit = np.repeat(among(keys[place[new]], known), np.diff(np.append(new, len(place))))
             starts.append(start[hit] + at)
             hashes.append(run_hash(sums, start[hit], start[hit] + length))
-        settled, places, keys = settle(texts, np.concatenate(starts), np.concatenate(hashes))
-        shard = table["shard"][0].as_py()
-        note = pa.table({"task": pa.array([shard % width], pa.int32()), "shard": pa.array([shard], pa.int32()),
-                         "keys": pa.array([b""], pa.binary()), "places": pa.array([pack(settled)], pa.binary())})
+        more, places, keys = settle(texts, np.concatenate(starts), np.concatenate(hashes))
+        note = pa.table({"task": pa.array([shard % width] * 2, pa.int32()), "shard": pa.array([shard] * 2, pa.int32()),
+                         "keys": pa.array([b""] * 2, pa.binary()),
+                         "places": pa.array([pack(p) for p in (*settled, more)], pa.binary())})
         return pa.concat_tables([note, _by_task(shard, width, keys, places)])
 
     def reply(table: pa.Table) -> pa.Table:
@@ -202,8 +258,8 @@ def find_repeats(docs: DataFrame, length: int, seed: int, symbols: Symbols, sett
         places = [unpack(p) for p in answers["places"].to_pylist()]
         return finish(Texts(table), np.concatenate([np.zeros(0, np.int64), *places]))
 
-    asked = shards.applyInArrow(seeds, "task int, shard int, keys binary")
-    told = asked.groupBy("task").applyInArrow(repeated, "shard int, keys binary")
+    asked = shards.applyInArrow(seeds, "task int, shard int, keys binary, kind int")
+    told = asked.groupBy("task").applyInArrow(repeated, "shard int, keys binary, kind int")
     sent = shards.cogroup(told.groupBy("shard")).applyInArrow(compare, "task int, shard int, keys binary, places binary")
     found = sent.groupBy("task").applyInArrow(reply, "shard int, places binary")
     return shards.cogroup(found.groupBy("shard")).applyInArrow(result, schema)
