@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import stored
+from churnlens.llm.windows import powers
 
 LONGEST_WORD = 24
 LONGEST_PIECE = 12
@@ -53,14 +54,40 @@ def word_parts(token: str) -> list[str]:
     return found
 
 
-def _steps(words: list[str], index: dict[str, int]) -> list[tuple[int, int, np.ndarray]]:
-    """For words of one length: (start, end, piece number in each word); 0 where no piece fits, 1 for any letter."""
-    steps = []
-    for end in range(1, len(words[0]) + 1):
-        for start in range(max(0, end - LONGEST_PIECE), end):
-            default = int(end - start == 1)
-            steps.append((start, end, np.array([index.get(w[start:end], default) for w in words], np.int32)))
-    return steps
+class PieceIndex:
+    """Finds pieces inside many words at once through polynomial hashes.
+
+    Pieces are numbered from 2; 0 stands for no piece, 1 for a letter outside the vocabulary.
+    """
+
+    def __init__(self, pieces: list[str]):
+        hashes = np.zeros(len(pieces), np.uint64)
+        for places, same in _by_length(pieces):
+            hashes[places] = self.sums(same)[:, -1]
+        order = np.argsort(hashes)
+        self.hashes, self.numbers = hashes[order], (order + 2).astype(np.int32)
+
+    @staticmethod
+    def sums(words: list[str]) -> np.ndarray:
+        codes = np.array(words).view(np.uint32).reshape(len(words), -1).astype(np.uint64)
+        sums = np.zeros((len(words), codes.shape[1] + 1), np.uint64)
+        np.cumsum(codes * powers(codes.shape[1])[0][:codes.shape[1]], axis=1, out=sums[:, 1:])
+        return sums
+
+    def steps(self, words: list[str]) -> list[tuple[int, int, np.ndarray]]:
+        """For words of one length: (start, end, piece number in each word)."""
+        sums, steps = self.sums(words), []
+        inverse = powers(sums.shape[1])[1]
+        for end in range(1, sums.shape[1]):
+            for start in range(max(0, end - LONGEST_PIECE), end):
+                found = np.full(len(words), int(end - start == 1), np.int32)
+                if len(self.hashes):
+                    wanted = (sums[:, end] - sums[:, start]) * inverse[start]
+                    place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+                    found = np.where(self.hashes[place] == wanted, self.numbers[place], found)
+                if found.any():
+                    steps.append((start, end, found))
+        return steps
 
 
 def _forward(steps: list, chances: np.ndarray, count: int, length: int) -> np.ndarray:
@@ -80,20 +107,20 @@ def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
             yield np.array(places[at:at + 20_000]), [words[i] for i in places[at:at + 20_000]]
 
 
-def word_scores(words: list[str], index: dict[str, int], chances: np.ndarray) -> np.ndarray:
+def word_scores(words: list[str], index: PieceIndex, chances: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language."""
     out = np.zeros((len(words), chances.shape[1]))
     for places, same in _by_length(words):
         length = len(same[0])
-        out[places] = np.log(_forward(_steps(same, index), chances, len(same), length)[length])
+        out[places] = np.log(_forward(index.steps(same), chances, len(same), length)[length])
     return out
 
 
-def _expected(words: list[str], counts: np.ndarray, index: dict[str, int], chances: np.ndarray) -> np.ndarray:
+def _expected(words: list[str], counts: np.ndarray, index: PieceIndex, chances: np.ndarray) -> np.ndarray:
     """How often each piece occurs in ``words``, over all segmentations by their probability (one language)."""
     total = np.zeros(len(chances))
     for places, same in _by_length(words):
-        length, steps = len(same[0]), _steps(same, index)
+        length, steps = len(same[0]), index.steps(same)
         ahead = _forward(steps, chances, len(same), length)
         behind = np.zeros_like(ahead)
         behind[length] = 1.0
@@ -113,8 +140,8 @@ class LanguageModel:
         self.pieces, self.languages, self.chances = pieces, languages, chances
 
     @property
-    def index(self) -> dict[str, int]:
-        return {piece: i + 2 for i, piece in enumerate(self.pieces)}
+    def index(self) -> PieceIndex:
+        return PieceIndex(self.pieces)
 
 
 def _chances(counts: np.ndarray) -> np.ndarray:

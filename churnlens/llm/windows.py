@@ -39,7 +39,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     if len(_powers[0]) < n:
         for i, factor in enumerate((_BASE, _INVERSE)):
@@ -52,13 +52,13 @@ def _up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
 def prefix_sums(symbols: np.ndarray) -> np.ndarray:
     """Polynomial prefix sums, from which any run's hash follows in constant time."""
     sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(symbols * _up_to(len(symbols))[0][:len(symbols)], out=sums[1:])
+    np.cumsum(symbols * powers(len(symbols))[0][:len(symbols)], out=sums[1:])
     return sums
 
 
 def run_hash(sums: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
     """64-bit hashes of the runs from ``start`` to ``end``."""
-    x = (sums[end] - sums[start]) * _up_to(len(sums))[1][:len(sums)][start]
+    x = (sums[end] - sums[start]) * powers(len(sums))[1][:len(sums)][start]
     x ^= x >> np.uint64(30)
     x *= np.uint64(0xBF58476D1CE4E5B9)
     x ^= x >> np.uint64(27)
