@@ -44,7 +44,7 @@ def round_ratio(num: str | Column, den: str | Column, scale: int = 2) -> Column:
     Both arguments are integers; the result is a double, null when ``den`` is 0
     or null.
     """
-    n, d = col_(num).cast("long"), col_(den).cast("long")
+    n, d = col_(num).cast("decimal(26,0)"), col_(den).cast("decimal(20,0)")
     m = 10 ** scale
     q = idiv(F.abs(n) * (2 * m) + d, d * 2)
     return F.when(d > 0, (F.signum(n) * q / m).cast("double"))
@@ -52,7 +52,7 @@ def round_ratio(num: str | Column, den: str | Column, scale: int = 2) -> Column:
 
 def pct_half_up(part: str | Column, whole: str | Column, scale: int = 2) -> Column:
     """100 x part / whole, rounded half up exactly."""
-    return round_ratio(col_(part).cast("long") * 100, whole, scale)
+    return round_ratio(col_(part).cast("decimal(20,0)") * 100, whole, scale)
 
 
 def cents(c: str | Column) -> Column:
@@ -95,7 +95,7 @@ def parse_number(text: str | Column) -> Column:
 def parse_money_text(text: str | Column) -> Column:
     """Digits with an optional point and at most two decimals, as decimal(10,2)."""
     t = F.trim(col_(text))
-    return F.when(t.rlike(r"^[0-9]+(\.[0-9]{0,2})?$"), t.cast("decimal(10,2)"))
+    return F.when(t.rlike(r"^[0-9]+(\.[0-9]{0,2})?$"), t.try_cast("decimal(10,2)"))
 
 
 def risk_score(probability: str | Column) -> Column:

@@ -33,8 +33,14 @@ PAYLOAD_CLASSES = ["unparseable", "not_object", "bad_value", "no_features", "com
 UNUSABLE = ["unparseable", "not_object", "bad_value"]
 
 def parsed(payload: str = "payload") -> Column:
-    """The payload text parsed as a VARIANT, null when it is not JSON."""
-    return F.expr(f"try_parse_json({payload})")
+    """The payload text parsed as a VARIANT, null when the whole text is not one JSON value.
+
+    The parser stops after the first value. Inside brackets, text after it is an
+    error or a second element.
+    """
+    listed = f"try_parse_json(concat('[', {payload}, ']'))"
+    return F.expr(f"CASE WHEN try_variant_get({listed}, '$[1]', 'variant') IS NULL "
+                  f"THEN try_variant_get({listed}, '$[0]', 'variant') END")
 
 
 def as_text_map(v: str = "_v") -> Column:

@@ -1,10 +1,7 @@
 """Exact quantiles with linear interpolation, without one task holding every value.
 
-A distributed histogram (value -> count, a two-phase aggregate) comes first.
-When it has at most ``limit`` distinct values it is small by proof and is read
-on the driver, where the order statistics are found in one pass. Otherwise the
-histogram is range-partitioned by value, each partition's total becomes an
-offset, a running count inside each partition gives every value's cumulative
+A distributed histogram (value -> count, a two-phase aggregate) comes first. It
+is range-partitioned by value, each partition's total becomes an offset, a running count inside each partition gives every value's cumulative
 count, and one aggregate picks the values at the needed ranks.
 """
 
@@ -17,8 +14,6 @@ from pyspark.sql import functions as F
 
 from churnlens.session import ensure_checkpoint_dir
 
-DISTINCT_LIMIT = 1_000_000
-
 
 def _positions(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
     out = []
@@ -34,53 +29,33 @@ def _interpolate(lo_v: float, hi_v: float, lo: int, hi: int, pos: float) -> floa
     return (hi - pos) * lo_v + (pos - lo) * hi_v
 
 
-def _from_local(hist: list[tuple[float, int]], probs: list[float]) -> list[float | None]:
-    hist.sort()
-    n = sum(c for _, c in hist)
-    if n == 0:
-        return [None] * len(probs)
-    wanted = sorted({r for lo, hi, _ in _positions(n, probs) for r in (lo, hi)})
-    at, cum, i = {}, 0, 0
-    for v, c in hist:
-        cum += c
-        while i < len(wanted) and wanted[i] < cum:
-            at[wanted[i]] = v
-            i += 1
-    return [_interpolate(at[lo], at[hi], lo, hi, pos) for lo, hi, pos in _positions(n, probs)]
-
-
 def _from_distributed(hist: DataFrame, n: int, probs: list[float]) -> list[float | None]:
     spark = hist.sparkSession
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (hist.repartitionByRange(parts, "x").sortWithinPartitions("x")
               .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
-    totals = {r["_pid"]: r["t"] for r in tagged.groupBy("_pid").agg(F.sum("c").alias("t")).collect()}
-    offsets, run = {}, 0
-    for pid in sorted(totals):
-        offsets[pid] = run
-        run += totals[pid]
-    off = F.element_at(F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]), F.col("_pid"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy("_pid").agg(F.sum("c").alias("_t"))
+    offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_before"))
     within = Window.partitionBy("_pid").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    cum = tagged.withColumn("cum", off + F.sum("c").over(within))
+    cum = (tagged.join(F.broadcast(offsets), "_pid")
+           .withColumn("cum", F.col("_before") + F.sum("c").over(within)))
     pos = _positions(n, probs)
     wanted = sorted({r for lo, hi, _ in pos for r in (lo, hi)})
     row = cum.agg(*[F.min(F.when(F.col("cum") > r, F.col("x"))).alias(f"r{r}") for r in wanted]).first()
     return [_interpolate(row[f"r{lo}"], row[f"r{hi}"], lo, hi, p) for lo, hi, p in pos]
 
 
-def exact_quantiles(df: DataFrame, col, probs: list[float], limit: int = DISTINCT_LIMIT) -> list[float | None]:
+def exact_quantiles(df: DataFrame, col, probs: list[float]) -> list[float | None]:
     """Quantiles of the non-null values of ``col`` at ``probs``, interpolated between order statistics."""
     x = (df.select((F.col(col) if isinstance(col, str) else col).cast("double").alias("x"))
          .where(F.col("x").isNotNull() & ~F.isnan("x")))
     hist = x.groupBy("x").agg(F.count("*").alias("c"))
-    small = hist.limit(limit + 1).collect()
-    if len(small) <= limit:
-        return _from_local([(r["x"], r["c"]) for r in small], probs)
     n = hist.agg(F.sum("c")).first()[0]
-    return _from_distributed(hist, n, probs)
+    return _from_distributed(hist, n, probs) if n else [None] * len(probs)
 
 
-def exact_quantile(df: DataFrame, col, p: float, limit: int = DISTINCT_LIMIT) -> float | None:
+def exact_quantile(df: DataFrame, col, p: float) -> float | None:
     """One exact quantile of the non-null values of ``col``."""
-    return exact_quantiles(df, col, [p], limit)[0]
+    return exact_quantiles(df, col, [p])[0]

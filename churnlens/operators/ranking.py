@@ -22,14 +22,6 @@ from pyspark.sql import functions as F
 
 from churnlens.session import ensure_checkpoint_dir
 
-# A side of at most this many narrow rows may be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its known row count is within ``limit``."""
-    return F.broadcast(df) if rows <= limit else df
-
 
 def _order(cols) -> list[Column]:
     return [F.col(c).asc() if isinstance(c, str) else c for c in cols]
@@ -45,18 +37,17 @@ def global_rank(df: DataFrame, order: list, rank_col: str = "rank",
     tagged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
               .withColumn("_rid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    pid = F.shiftright("_rid", 33).cast("int")
-    counts = {r["_pid"]: r["n"] for r in tagged.groupBy(pid.alias("_pid")).agg(F.count("*").alias("n")).collect()}
-    width = max(counts, default=-1) + 1
+    pid = F.shiftright("_rid", 33)
+    counts = tagged.groupBy(pid.alias("_pid")).agg(F.count("*").alias("n")).collect()
     offsets, run = [], 0
-    for p in range(width):
-        offsets.append(run)
-        run += counts.get(p, 0)
-    if not offsets:
-        return tagged.drop("_rid").withColumn(rank_col, F.lit(None).cast("long"))
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
+    for row in sorted(counts):
+        offsets.append((row["_pid"], run))
+        run += row["n"]
+    offsets = spark.createDataFrame(offsets, "_pid long, _before long")
     local = F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))
-    return tagged.withColumn(rank_col, offset + local + 1).drop("_rid")
+    # One offset row per partition, whatever the number of rows.
+    return (tagged.withColumn("_pid", pid).join(F.broadcast(offsets), "_pid")
+            .withColumn(rank_col, F.col("_before") + local + 1).drop("_rid", "_pid", "_before"))
 
 
 def ntile_of_rank(rank: Column, n: Column | int, k: int) -> Column:
@@ -142,7 +133,7 @@ def resample(df: DataFrame, n: int, seed: int = 42, key: str = "customer_id",
     ranked = global_rank(df, [key], "_row")
     draws = (spark.range(n).withColumnRenamed("id", "draw_id")
              .withColumn("_row", F.pmod(seeded_hash(seed, F.col("draw_id")), F.lit(m)) + 1))
-    return draws.join(maybe_broadcast(ranked, m), "_row").drop("_row")
+    return draws.join(ranked, "_row").drop("_row")
 
 
 def balance_classes(df: DataFrame, label: str = "label", key: str = "customer_id",

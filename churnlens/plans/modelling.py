@@ -124,15 +124,16 @@ def train_and_compare_models(spark, base, model_version="v2.1", log_path=None, m
 
 
 def score_customer_base(spark, base, model_version="v2.1", log_path=None, model_path=None, run_time=None):
-    """Score every customer with the saved boosted model and append the rows to a score log."""
+    """Score every customer with the saved boosted model and append the rows to a score log.
+
+    All runs over the same tables share one log, so ids keep rising; the rows of this run are returned.
+    """
     from churnlens.operators.scoring import append_scores, score_customers
     model, spec = scoring_model(spark, base, model_path)
     scored = score_customers(model, spec, read_table(spark, base, "subscribers"), model_version)
-    path = log_path or work_path(spark, "customer_risk_scores", _key(base), fresh=True)
+    path = log_path or work_path(spark, "customer_risk_scores", _key(base))
     appended = append_scores(spark, scored, path, read_table(spark, base, "customer_risk_scores"), run_time)
-    return spark.read.parquet(path).where(F.col("model_version") == model_version).select(
-        "customer_id", "churn_probability", "risk_score", "risk_tier", "model_version", "score_id") \
-        if appended is not None else None
+    return appended.select("customer_id", "churn_probability", "risk_score", "risk_tier", "model_version", "score_id")
 
 
 def score_request_batch(spark, base, model_path=None):

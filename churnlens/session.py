@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
-import os
 import tempfile
 import uuid
 
@@ -96,6 +95,4 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     path = "/".join([root, "work", *parts])
     if fresh:
         path = f"{path}/{run_id()}"
-    if path.startswith("/"):
-        os.makedirs(os.path.dirname(path), exist_ok=True)
     return path

@@ -1,8 +1,8 @@
 """Continuous jobs over the scoring-request log.
 
-The log is read as a file stream. Repeated deliveries are identical rows, so
-``dropDuplicates`` on (request_id, received_at) under a watermark on the
-arrival time keeps bounded state. Scored requests and unusable ones go to two
+The log is read as a file stream. A request delivered again is recognised by its
+request_id, however much later it comes: the ids seen so far are kept as state,
+spread over the cluster, and no request is ever too late to count. Scored requests and unusable ones go to two
 append-only file sinks, whose commit log makes every micro-batch land exactly
 once across stops and restarts. Windowed counts run in update mode with no
 event-time watermark, so a late request still updates its hour; each
@@ -27,8 +27,8 @@ from churnlens.sources.tables import SCHEMAS
 
 
 def request_stream(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None,
-                   dedup_delay: str | None = "1 day") -> DataFrame:
-    """The request log as a stream, each request once (``dedup_delay=None``: as logged)."""
+                   once: bool = True) -> DataFrame:
+    """The request log as a stream, each request once (``once=False``: as logged)."""
     reader = spark.readStream.schema(SCHEMAS["score_requests"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -37,9 +37,7 @@ def request_stream(spark: SparkSession, base_dir: str, files_per_trigger: int |
         s = reader.parquet(folder)
     else:
         s = reader.option("pathGlobFilter", "score_requests*.parquet").parquet(base_dir)
-    if dedup_delay is None:
-        return s
-    return s.withWatermark("received_at", dedup_delay).dropDuplicates(["request_id", "received_at"])
+    return s.dropDuplicates(["request_id"]) if once else s
 
 
 SCORED_SCHEMA = T.StructType([
@@ -132,7 +130,7 @@ def run_volume_windows(spark: SparkSession, base_dir: str, out_root: str, files_
     if max_lateness:
         # One watermark per stream: copies share their event time, so the
         # de-duplication can run under the event-time watermark as well.
-        raw = request_stream(spark, base_dir, files_per_trigger, dedup_delay=None)
+        raw = request_stream(spark, base_dir, files_per_trigger, once=False)
         s = (raw.withColumn("_event", F.coalesce("sent_at", "received_at")).withWatermark("_event", max_lateness)
              .dropDuplicates(["request_id", "_event"]))
         hour = F.window("_event", "1 hour")

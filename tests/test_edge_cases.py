@@ -226,3 +226,20 @@ def test_request_errors_match_the_scored_error_rows(spark):
     req = spark.createDataFrame(rows, SCHEMAS["score_requests"])
     got = {r.request_id: r.error for r in request_errors(req).collect()}
     assert got == {2: "bad_value", 3: "unparseable", 4: "not_object"}
+
+
+def test_payloads_must_be_one_json_value(spark):
+    """Made-up bodies with text after the value, a second value, or a missing end."""
+    from churnlens.functions.payload import with_features
+    bodies = {'{"tenure": 1}': "partial", '{"tenure": 1} xyz': "unparseable", '{"tenure": 1}, {"tenure": 2}': "unparseable",
+              '{"tenure": 1': "unparseable", "": "unparseable", "null": "not_object", "[1]": "not_object"}
+    rows = with_features(spark.createDataFrame([(b,) for b in bodies], "payload string")).collect()
+    assert {r.payload: r.payload_class for r in rows} == bodies
+
+
+def test_oversized_amounts_are_no_numbers(spark):
+    from churnlens.functions.columns import parse_money_text, round_ratio
+    df = spark.createDataFrame([("123456789.00",), (" 12.5 ",)], "t string")
+    assert [str(r[0]) for r in df.select(parse_money_text("t")).collect()] == ["None", "12.50"]
+    big = spark.createDataFrame([(10 ** 18, 3 * 10 ** 17)], "a long, b long")
+    assert big.select(round_ratio("a", "b")).first()[0] == 3.33

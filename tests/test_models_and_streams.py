@@ -177,6 +177,28 @@ def test_base_scores_append_with_new_ids(spark, small_model, tmp_path):
     assert spark.read.parquet(log).where(F.col("scored_at").isNull()).count() == 0
 
 
+def test_scoring_twice_on_one_log_gives_each_customer_new_ids(spark, small_model, tmp_path):
+    log = str(tmp_path / "twice")
+    runs = [modelling.score_customer_base(spark, SMALL, "v9.9", log_path=log, model_path=small_model[2]).collect()
+            for _ in range(2)]
+    assert len(runs[0]) == len(runs[1]) == len({r.customer_id for r in runs[1]})
+    assert min(r.score_id for r in runs[1]) > max(r.score_id for r in runs[0])
+
+
+def test_requests_delivered_newest_first_all_count_once(spark, split_log, tmp_path):
+    """Three files, the newest first, one a micro-batch, with a stop and restart in between."""
+    source, log = split_log
+    folder, out = tmp_path / "late", str(tmp_path / "out")
+    folder.mkdir()
+    for turn, number in enumerate((2, 1, 0)):
+        name = f"score_requests-{number}.parquet"
+        (folder / name).write_bytes(open(os.path.join(source, name), "rb").read())
+        if turn:
+            st.run_volume_windows(spark, str(folder), out, files_per_trigger=1)
+    counted = st.volume_windows(spark, out).agg(F.sum("requests")).first()[0]
+    assert counted == log.request_id.nunique()
+
+
 def test_train_and_compare_logs_and_saves(spark, tmp_path):
     base = data_dir("sf0.001")
     log, model = str(tmp_path / "perf"), str(tmp_path / "model")

@@ -174,16 +174,15 @@ def test_scans_prune_columns(spark):
         assert "payment_method" not in read.group(1)
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 3])
-def test_exact_quantiles_match_numpy_on_both_paths(spark, limit):
+def test_exact_quantiles_match_numpy(spark):
     from churnlens.operators.quantiles import exact_quantiles
     vals = [float(v) for v in np.random.default_rng(5).integers(0, 40, 301)] + [7.0] * 150
     df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "v double").repartition(4)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = exact_quantiles(df, "v", probs, limit=limit)
+    got = exact_quantiles(df, "v", probs)
     exp = np.quantile(np.array(vals), probs)
     assert all(abs(g - e) < 1e-9 for g, e in zip(got, exp))
-    assert exact_quantiles(df.where("v < 0"), "v", [0.5], limit=limit) == [None]
+    assert exact_quantiles(df.where("v < 0"), "v", [0.5]) == [None]
 
 
 def test_request_filters_never_carry_the_payload_parse(spark):
