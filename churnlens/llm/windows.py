@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from churnlens.llm.common import doc_ranges, range_of, shuffle_width
 
 BLOCK = 1 << 17
+#: Shards for each shuffle partition; more shards need less memory each.
+SHARDS = 4
 _PLACE = np.uint64((1 << 18) - 1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -190,7 +192,7 @@ def find_repeats(docs: DataFrame, length: int, seed: int, symbols: Symbols, sett
     """
     width = shuffle_width(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    shards = docs.withColumn("shard", range_of(doc_ranges(docs, 2 * width))).groupBy("shard")
+    shards = docs.withColumn("shard", range_of(doc_ranges(docs, SHARDS * width))).groupBy("shard")
 
     def seeds(table: pa.Table) -> pa.Table:
         texts, shard = Texts(table), table["shard"][0].as_py()
