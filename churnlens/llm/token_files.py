@@ -43,7 +43,7 @@ class WordEncoder:
     model in the parts it would split them into, if the probe finds that equal too.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 650_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.limit = self.tokenizer.model, limit
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -68,7 +68,8 @@ class WordEncoder:
     def part(self, part: str) -> bytes:
         found = self.parts.get(part)
         if found is None:
-            spelled = "".join(s for s, _ in self.spell.pre_tokenize_str(part))
+            # Byte-level spelling leaves printable ASCII as it is.
+            spelled = part if part.isascii() else "".join(s for s, _ in self.spell.pre_tokenize_str(part))
             found = self.parts[part] = np.array([t.id for t in self.model.tokenize(spelled)], self.kind).tobytes()
         return found
 
