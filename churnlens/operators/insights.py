@@ -116,6 +116,16 @@ def _scored(subscribers: DataFrame, scores: DataFrame, cols: list[str]) -> DataF
     return latest_score_per_customer(scores).join(cust, "customer_id")
 
 
+def tenure_score_density(subscribers: DataFrame, scores: DataFrame, tenure_width: int = 6,
+                         score_width: float = 5.0) -> DataFrame:
+    """Customers on a grid of tenure by latest risk score, per stored tier."""
+    sw = F.lit(score_width).cast("decimal(5,1)")
+    t_lo = (F.floor(F.col("tenure") / tenure_width) * tenure_width).cast("int")
+    s_lo = (F.floor(F.col("risk_score") / sw) * sw).cast("decimal(5,1)")
+    return (_scored(subscribers, scores, ["tenure"]).where(F.col("tenure").isNotNull())
+            .groupBy("risk_tier", t_lo.alias("tenure_lo"), s_lo.alias("score_lo")).agg(F.count("*").alias("count")))
+
+
 def tier_distribution(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
     """Customers per latest stored tier, in severity order, empty tiers as zero."""
     rows = _scored(subscribers, scores, [])
@@ -310,6 +320,10 @@ SCATTER_DENSITY_SQL = f"""SELECT churn, CAST(floor(tenure / 6) * 6 AS INTEGER) A
     CAST(floor(monthly_charges / 10) * 10 AS DECIMAL(8,2)) AS charge_lo, count(*) AS count
     FROM {_DS} WHERE tenure IS NOT NULL AND monthly_charges IS NOT NULL GROUP BY ALL"""
 
+TENURE_SCORE_DENSITY_SQL = f"""SELECT risk_tier, CAST(floor(tenure / 6) * 6 AS INTEGER) AS tenure_lo,
+    CAST(floor(risk_score / 5) * 5 AS DECIMAL(5,1)) AS score_lo, count(*) AS count
+    FROM {_SCORED} WHERE tenure IS NOT NULL GROUP BY ALL"""
+
 TIER_DISTRIBUTION_SQL = f"""SELECT t.risk_tier, coalesce(n, 0) AS customers,
     CASE WHEN (SELECT count(*) FROM {_SCORED}) > 0
          THEN CAST(coalesce(n, 0) AS DOUBLE) * 100 / (SELECT count(*) FROM {_SCORED}) END AS share

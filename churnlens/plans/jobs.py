@@ -244,6 +244,11 @@ def scatter_density(spark, base):
     return ins.scatter_density(_subs(spark, base))
 
 
+def tenure_score_density(spark, base):
+    """Counts on a tenure x risk-score grid per latest tier."""
+    return ins.tenure_score_density(_subs(spark, base), _scores(spark, base))
+
+
 def tier_distribution(spark, base):
     """Customers and share per latest tier, empty tiers as zero."""
     return ins.tier_distribution(_subs(spark, base), _scores(spark, base))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import models as mo
-from churnlens.operators.evaluation import binary_metrics, roc_auc_distributed
+from churnlens.operators.evaluation import binary_metrics, report_by_model, roc_auc_distributed, roc_curves
 from churnlens.operators.features import build_feature_table
 from churnlens.session import work_path
 from churnlens.sources.tables import read_table
@@ -123,6 +123,30 @@ def train_and_compare_models(spark, base, model_version="v2.1", log_path=None, m
     return out
 
 
+def stored_test_predictions(spark: SparkSession, base: str, predictions_path: str | None = None) -> DataFrame:
+    """What the newest training run over these tables predicted for its test part; trains if there was none."""
+    from churnlens.sources.fs import child_dirs, committed
+    root = work_path(spark, "test_predictions", _key(base))
+    path = predictions_path
+    if path is None:
+        done = [d for d in child_dirs(spark, root) if committed(spark, f"{root}/{d}")]
+        path = f"{root}/{done[-1]}" if done else None
+    if path is None:
+        path = work_path(spark, "test_predictions", _key(base), fresh=True)
+        train_and_compare_models(spark, base, predictions_path=path)
+    return spark.read.parquet(path)
+
+
+def evaluate_trained_models(spark, base, predictions_path=None):
+    """Confusion counts, precision, recall and F1 per trained model and class."""
+    return report_by_model(stored_test_predictions(spark, base, predictions_path))
+
+
+def trained_model_roc_curves(spark, base, predictions_path=None):
+    """The ROC curve of each trained model over its test predictions."""
+    return roc_curves(stored_test_predictions(spark, base, predictions_path), "model_name")
+
+
 def score_customer_base(spark, base, model_version="v2.1", log_path=None, model_path=None, run_time=None):
     """Score every customer with the saved boosted model and append the rows to a score log.
 

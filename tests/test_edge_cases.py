@@ -128,6 +128,19 @@ def test_roc_curve_thins_straight_runs(spark):
     assert pts == [(0.0, 0.0), (0.0, 1.0), (1.0, 1.0)]
 
 
+def test_each_model_gets_its_own_report_and_curve(spark):
+    rows = [("A", 1, 0.9, 1), ("A", 0, 0.8, 1), ("A", 1, 0.3, 0), ("A", 0, 0.1, 0), ("A", 0, 0.05, 0),
+            ("B", 1, 0.2, 0), ("B", 0, 0.2, 0)]
+    pred = spark.createDataFrame(rows, "model_name string, label int, probability double, prediction int")
+    got = {(r.model_name, r["class"]): tuple(r)[2:] for r in ev.report_by_model(pred).collect()}
+    assert got["A", "Not Churned"] == (2, 1, 2 / 3, 2 / 3, 2 / 3, 3)
+    assert got["A", "Churned"] == (1, 1, 0.5, 0.5, 0.5, 2)
+    assert got["B", "Churned"] == (1, 0, 0.0, 0.0, 0.0, 1)
+    points = [tuple(r) for r in ev.roc_curves(pred, "model_name").collect()]
+    assert points == [("A", 1, None, 0.0, 0.0), ("A", 2, 0.9, 0.0, 0.5), ("A", 3, 0.8, 1 / 3, 0.5),
+                      ("A", 4, 0.3, 1 / 3, 1.0), ("A", 5, 0.05, 1.0, 1.0), ("B", 1, None, 0.0, 0.0), ("B", 2, 0.2, 1.0, 1.0)]
+
+
 def test_action_type_all_pending_sorts_last(spark):
     rows = [(1, "c", "Escalation", dt.date(2025, 1, 1), None, "Pending", None),
             (2, "c", "Discount Offer", dt.date(2025, 1, 1), None, "Retained", None)]

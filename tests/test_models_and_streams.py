@@ -216,6 +216,16 @@ def test_train_and_compare_logs_and_saves(spark, tmp_path):
     assert [r.perf_id for r in logged] == [19, 20, 21] and {r.model_version for r in logged} == {"v9.9"}
     loaded, _ = mo.load_scoring_model(spark, model)
     assert loaded.stages[-1].getNumTrees == 100
+    report = {(r.model_name, r["class"]): r for r in
+              modelling.evaluate_trained_models(spark, base, str(tmp_path / "pred")).collect()}
+    curves = modelling.trained_model_roc_curves(spark, base, str(tmp_path / "pred")).collect()
+    for r in out:
+        churned = report[r.model_name, "Churned"]
+        assert round(churned.f1, 4) == r.f1_score and round(churned.precision, 4) == r.precision_score
+        assert churned.support + report[r.model_name, "Not Churned"].support == r.test_samples
+        own = [(p.fpr, p.tpr) for p in curves if p.model_name == r.model_name]
+        area = sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(own, own[1:]))
+        assert own[0] == (0, 0) and own[-1] == (1, 1) and abs(area - r.roc_auc) < 1e-4
 
 
 def test_nightly_run_writes_every_step(spark, tmp_path):
