@@ -17,6 +17,7 @@ import os
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -143,6 +144,11 @@ class LanguageModel:
     def index(self) -> PieceIndex:
         return PieceIndex(self.pieces)
 
+    @cached_property
+    def scorer(self) -> _Scorer:
+        """Kept with the model, so that a Python worker's later tasks know the tokens of its earlier ones."""
+        return _Scorer(self)
+
 
 def _chances(counts: np.ndarray) -> np.ndarray:
     """Smoothed shares per language, with the rows for no piece and for an unknown letter in front."""
@@ -250,10 +256,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the language's probability among the learned ones. A text that
     is null or has no letter gets ``und`` and 0, as does any if nothing was learned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.pieces, model.languages, model.chances))
+    shared = docs.sparkSession.sparkContext.broadcast(LanguageModel(model.pieces, model.languages, model.chances))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = _Scorer(LanguageModel(*shared.value))
+        scorer = shared.value.scorer
         for batch in batches:
             names, chance = scorer(batch["text"].tolist())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": names, "score": chance})
