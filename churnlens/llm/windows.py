@@ -152,6 +152,11 @@ def _all_keys(table: pa.Table, kind: int | None = None) -> list[np.ndarray]:
     return [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
 
 
+def _filled(answers: pa.Table, column: str) -> pa.Table:
+    """Only answers that say something, so that their number follows the repeats, not tasks times shards."""
+    return answers.filter(pc.greater(pc.binary_length(answers[column]), 0))
+
+
 def later(keys: np.ndarray) -> np.ndarray:
     """Which values occurred before in the array."""
     out = np.ones(len(keys), bool)
@@ -222,7 +227,7 @@ def find_repeats(docs: DataFrame, length: int, seed: int, symbols: Symbols, sett
                 replies.append((COPY, [k[c] for k, c in zip(keys, np.split(later(np.concatenate(keys)), cuts))]))
             out += [pa.table({"shard": own["shard"], "keys": pa.array([k.tobytes() for k in found], pa.binary()),
                               "kind": pa.array([reply] * len(own), pa.int32())}) for reply, found in replies]
-        return pa.concat_tables(out)
+        return _filled(pa.concat_tables(out), "keys")
 
     def compare(table: pa.Table, answers: pa.Table) -> pa.Table:
         known, copies, shared = (np.sort(np.concatenate([np.zeros(0, np.uint64), *_all_keys(answers, kind)]))
@@ -254,7 +259,7 @@ def find_repeats(docs: DataFrame, length: int, seed: int, symbols: Symbols, sett
         keys = _all_keys(table)
         hits = np.split(answer(np.concatenate(keys)), np.cumsum([len(k) for k in keys])[:-1])
         places = [p if not len(k) else pack(unpack(p)[h]) for p, k, h in zip(table["places"].to_pylist(), keys, hits)]
-        return pa.table({"shard": table["shard"], "places": pa.array(places, pa.binary())})
+        return _filled(pa.table({"shard": table["shard"], "places": pa.array(places, pa.binary())}), "places")
 
     def result(table: pa.Table, answers: pa.Table) -> pa.Table:
         places = [unpack(p) for p in answers["places"].to_pylist()]
