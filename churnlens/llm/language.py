@@ -31,6 +31,8 @@ LONGEST_WORD = 24
 LONGEST_PIECE = 12
 UNKNOWN = 1e-7
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: Turns every ASCII character but the letters into a blank.
+_BLANKS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
 
 def vocabulary(path: str | None = None) -> list[str]:
@@ -45,10 +47,17 @@ def vocabulary(path: str | None = None) -> list[str]:
     return sorted(pieces)
 
 
-def word_parts(token: str) -> list[str]:
-    """The letter runs of a lower-case token, each with a blank before it, in parts of bounded length."""
+def tokens_of(text: str | None) -> list[bytes]:
+    """The lower-case text in UTF-8, cut at everything in ASCII that is no letter."""
+    return (text or "").lower().encode().translate(_BLANKS).split()
+
+
+def word_parts(token: bytes) -> list[str]:
+    """The letter runs of a token, each with a blank before it, in parts of bounded length."""
+    if len(token) < LONGEST_WORD and token.isalpha():
+        return [" " + token.decode()]
     found = []
-    for run in _LETTERS.findall(token):
+    for run in _LETTERS.findall(token.decode()):
         run = " " + "".join(filter(str.isalpha, run))
         if len(run) > 1:
             found += [run[i:i + LONGEST_WORD] for i in range(0, len(run), LONGEST_WORD)]
@@ -67,6 +76,9 @@ class PieceIndex:
             hashes[places] = self.sums(same)[:, -1]
         order = np.argsort(hashes)
         self.hashes, self.numbers = hashes[order], (order + 2).astype(np.int32)
+        # Most parts of a word are no piece, which the upper bits of their hashes tell at once.
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[hashes >> np.uint64(44)] = True
 
     @staticmethod
     def sums(words: list[str]) -> np.ndarray:
@@ -75,27 +87,30 @@ class PieceIndex:
         np.cumsum(codes * powers(codes.shape[1])[0][:codes.shape[1]], axis=1, out=sums[:, 1:])
         return sums
 
-    def steps(self, words: list[str]) -> list[tuple[int, int, np.ndarray]]:
-        """For words of one length: (start, end, piece number in each word)."""
+    def steps(self, words: list[str]) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For words of one length: (start, end, words with a piece there, its number in each of them)."""
         sums, steps = self.sums(words), []
         inverse = powers(sums.shape[1])[1]
         for end in range(1, sums.shape[1]):
             for start in range(max(0, end - LONGEST_PIECE), end):
                 found = np.full(len(words), int(end - start == 1), np.int32)
-                if len(self.hashes):
-                    wanted = (sums[:, end] - sums[:, start]) * inverse[start]
+                wanted = (sums[:, end] - sums[:, start]) * inverse[start]
+                likely = np.flatnonzero(self.seen[wanted >> np.uint64(44)])
+                if len(likely):
+                    wanted = wanted[likely]
                     place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-                    found = np.where(self.hashes[place] == wanted, self.numbers[place], found)
-                if found.any():
-                    steps.append((start, end, found))
+                    found[likely] = np.where(self.hashes[place] == wanted, self.numbers[place], found[likely])
+                rows = np.flatnonzero(found)
+                if len(rows):
+                    steps.append((start, end, rows, found[rows]))
         return steps
 
 
 def _forward(steps: list, chances: np.ndarray, count: int, length: int) -> np.ndarray:
     sums = np.zeros((length + 1, count, chances.shape[1]))
     sums[0] = 1.0
-    for start, end, piece in steps:
-        sums[end] += sums[start] * chances[piece]
+    for start, end, rows, piece in steps:
+        sums[end, rows] += sums[start, rows] * chances[piece]
     return sums
 
 
@@ -125,11 +140,11 @@ def _expected(words: list[str], counts: np.ndarray, index: PieceIndex, chances:
         ahead = _forward(steps, chances, len(same), length)
         behind = np.zeros_like(ahead)
         behind[length] = 1.0
-        for start, end, piece in reversed(steps):
-            behind[start] += behind[end] * chances[piece]
+        for start, end, rows, piece in reversed(steps):
+            behind[start, rows] += behind[end, rows] * chances[piece]
         weight = counts[places] / ahead[length][:, 0]
-        for start, end, piece in steps:
-            share = ahead[start][:, 0] * chances[piece, 0] * behind[end][:, 0] * weight
+        for start, end, rows, piece in steps:
+            share = ahead[start, rows, 0] * chances[piece, 0] * behind[end, rows, 0] * weight[rows]
             total += np.bincount(piece, share, len(total))
     return total
 
@@ -173,7 +188,7 @@ def learn(labelled: DataFrame, pieces: list[str], per_language: int = 2_000, tur
         for batch in batches:
             found = Counter()
             for lang, text in zip(batch["lang"], batch["text"]):
-                for token, n in Counter(text.lower().split()).items():
+                for token, n in Counter(tokens_of(text)).items():
                     for part in word_parts(token):
                         found[lang, part] += n
             yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["lang", "word", "n"])
@@ -205,15 +220,15 @@ def learn(labelled: DataFrame, pieces: list[str], per_language: int = 2_000, tur
 class _Scorer:
     """Scores texts, remembering the scores of up to ``limit`` tokens."""
 
-    def __init__(self, model: LanguageModel, limit: int = 300_000):
+    def __init__(self, model: LanguageModel, limit: int = 600_000):
         self.model, self.index, self.limit = model, model.index, limit
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[bytes, int] = {}
         self.scores = np.zeros((0, len(self.model.languages) + 1))
 
-    def learn_tokens(self, tokens: set[str]) -> None:
+    def learn_tokens(self, tokens: set[bytes]) -> None:
         fresh = [t for t in tokens if t not in self.known]
         if not fresh:
             return
@@ -221,19 +236,20 @@ class _Scorer:
         flat = sorted({p for ps in parts for p in ps})
         place = {p: i for i, p in enumerate(flat)}
         scores = word_scores(flat, self.index, self.model.chances)
-        rows = np.zeros((len(fresh), scores.shape[1] + 1))
-        owner = np.repeat(np.arange(len(fresh)), [len(ps) for ps in parts])
+        owner = np.repeat(np.arange(len(fresh)), [len(ps) for ps in parts]) + len(self.known)
         which = [place[p] for ps in parts for p in ps]
-        np.add.at(rows[:, :-1], owner, scores[which])
-        np.add.at(rows[:, -1], owner, 1.0)
-        self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
-        self.scores = np.concatenate((self.scores, rows))
+        end = len(self.known) + len(fresh)
+        if end > len(self.scores):
+            self.scores = np.concatenate((self.scores, np.zeros((end, self.scores.shape[1]))))
+        np.add.at(self.scores[:, :-1], owner, scores[which])
+        np.add.at(self.scores[:, -1], owner, 1.0)
+        self.known.update(zip(fresh, range(len(self.known), end)))
 
     def __call__(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and its probability among the learned ones for each text."""
         sums = np.zeros((len(texts), len(self.model.languages) + 1))
         for at in range(0, len(texts), 500):
-            tokens = [(t or "").lower().split() for t in texts[at:at + 500]]
+            tokens = [tokens_of(t) for t in texts[at:at + 500]]
             if len(self.known) > self.limit:
                 self.forget()
             self.learn_tokens(set().union(*tokens))
