@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -35,6 +36,17 @@ _SPLIT = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-
 _PROBE = ["Don't", "we'll,", "it's.", "a1b22%%", "'sad", "Äpfel-Mus", "(Été)", "re''re", "STRASSE", "œuvre", "x_y"]
 
 
+class _Spelling(dict):
+    """Byte-level spelling of each character (by code point), for ``str.translate``."""
+
+    def __init__(self):
+        self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        found = self[code] = "".join(s for s, _ in self.spell.pre_tokenize_str(chr(code)))
+        return found
+
+
 class WordEncoder:
     """Ids of a text, word by word, with the ids of words seen before kept in memory.
 
@@ -48,7 +60,7 @@ class WordEncoder:
         self.model, self.limit = self.tokenizer.model, limit
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letter, self.spelling = "H" if self.kind.itemsize == 2 else "I", _Spelling()
         self.parts: dict[str, bytes] = {}
         encoder = self
 
@@ -69,11 +81,14 @@ class WordEncoder:
         found = self.parts.get(part)
         if found is None:
             # Byte-level spelling leaves printable ASCII as it is.
-            spelled = part if part.isascii() else "".join(s for s, _ in self.spell.pre_tokenize_str(part))
-            found = self.parts[part] = np.array([t.id for t in self.model.tokenize(spelled)], self.kind).tobytes()
+            spelled = part if part.isascii() else part.translate(self.spelling)
+            ids = [t.id for t in self.model.tokenize(spelled)]
+            found = self.parts[part] = struct.pack(f"<{len(ids)}{self.letter}", *ids)
         return found
 
     def word(self, word: str) -> bytes:
+        if self.quick and word.isascii() and word.isalpha():
+            return self.part(word.lower())
         if self.quick and _PLAIN.fullmatch(word):
             return b"".join(map(self.part, _SPLIT.findall(word.lower())))
         return self.slow(word)
