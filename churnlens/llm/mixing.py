@@ -3,8 +3,10 @@
 Each source gets a share of the mix by weight, at most a fixed multiple of its
 own size. A source's documents lie in a random order fixed by a seed, cut into
 blocks. A source with a target of 2.3 times its size gives every block twice and
-the first 0.3 of them once more; the last block taken is cut where the target is
-reached, and a few more documents of about the missing size close the gap.
+the first 0.3 of them once more; the last block taken is cut where the next document
+would exceed the target. That document is passed over, and the later ones that
+still fit are taken in the same way, until none fits. One more document is added
+if that comes nearer to the target.
 
 Those exact block quotas are divided among the mix's output shards by a
 splitting tree: each node deals its quotas to its two halves with a multivariate
@@ -14,7 +16,7 @@ is dealt twice. Within a shard, documents are ordered by a seeded hash.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -23,12 +25,12 @@ from pyspark.sql import functions as F
 from churnlens.llm.common import WORD_PATTERN
 from churnlens.session import ensure_checkpoint_dir
 
-PLAN_SCHEMA = ("_source string, source_size long, target double, _whole int, _bits int, _last long, _cut long, "
-               "_more array<long>, _splits array<long>")
+RUNS = "_runs array<struct<after: long, upto: long, most: double>>"
+PLAN_SCHEMA = ("_source string, source_size long, target double, _whole int, _bits int, _last long, "
+               f"{RUNS}, _splits array<long>")
 
-
-#: Documents added one by one to a source after its last block, to come nearer its target.
-MORE_DOCUMENTS = 3
+#: The last place in a source's order.
+END = (1 << 63) - 1
 
 
 @dataclass
@@ -40,11 +42,10 @@ class Share:
     whole: int = 0
     bits: int = 0
     last: int = -1
-    cut: int = -1
-
-    @property
-    def rest(self) -> float:
-        return self.target - self.whole * self.size
+    #: What is still missing to the target.
+    gap: float = 0.0
+    #: (after, upto, most): documents of up to ``most`` words between two places of the order are taken once more.
+    runs: list[tuple[int, int, float]] = field(default_factory=list)
 
 
 def targets(sizes: list[int], weights: list[float], most: float) -> list[float]:
@@ -103,6 +104,62 @@ def _block() -> Column:
     return F.expr("shiftright(_order, 63 - _bits)")
 
 
+def _in_runs() -> Column:
+    return F.exists("_runs", lambda run: (F.col("_order") > run["after"]) & (F.col("_order") <= run["upto"])
+                    & (F.col("size") <= run["most"]))
+
+
+def _fill(placed: DataFrame, shares: list[Share]) -> None:
+    """Choose the documents that close each share's gap, first come first served in the order.
+
+    Each turn ends at a document that exceeds the gap, and later turns look only
+    at smaller ones, so that their number grows with the logarithm of the sizes.
+    """
+    spark, after = placed.sparkSession, {s.source: -1 for s in shares}
+    still_open = shares
+    while still_open:
+        part = spark.createDataFrame([(s.source, s.bits, after[s.source], s.gap) for s in still_open],
+                                     "_source string, _bits int, _after long, _gap double")
+        fitting = placed.join(F.broadcast(part), F.col("source").eqNullSafe(F.col("_source")) & (
+            F.col("_order") > F.col("_after")) & (F.col("size") <= F.col("_gap"))).withColumn("_block", _block())
+        # Find the block, then the document, that exceeds the gap.
+        blocks = fitting.groupBy("_source", "_gap", "_block").agg(F.sum("size").alias("words"))
+        upto = F.sum("words").over(Window.partitionBy("_source").orderBy("_block"))
+        reached = {r["_source"]: r for r in blocks.withColumn("upto", upto).groupBy("_source").agg(
+            F.sum("words").alias("words"), F.max("_block").alias("end"),
+            F.min(F.when(F.col("upto") > F.col("_gap"), F.struct("_block", (F.col("upto") - F.col("words")).alias("before"))))
+            .alias("full")).collect()}
+        full = spark.createDataFrame([(k, *r["full"]) for k, r in reached.items() if r["full"]],
+                                     "_at string, _full long, _before long")
+        got = F.col("_before") + F.sum("size").over(Window.partitionBy("_source").orderBy("_order"))
+        stops = {} if all(r["full"] is None for r in reached.values()) else {r["_source"]: r for r in fitting.join(
+            F.broadcast(full), F.col("_source").eqNullSafe(F.col("_at")) & (F.col("_block") == F.col("_full")))
+            .withColumn("got", got).groupBy("_source").agg(
+                F.min(F.when(F.col("got") > F.col("_gap"), F.col("_order"))).alias("stop"),
+                F.max(F.when(F.col("got") <= F.col("_gap"), F.col("got"))).alias("got")).collect()}
+        for share in still_open:
+            if r := reached.get(share.source):
+                stop = stops.get(share.source)
+                # What is less than a block counts as part of the last one.
+                if share.last < 0 or share.gap * 2 ** share.bits >= share.size:
+                    share.last = r["full"]["_block"] if stop else r["end"]
+                share.runs.append((after[share.source], stop["stop"] - 1 if stop else END, share.gap))
+                share.gap -= (stop["got"] or r["full"]["before"]) if stop else r["words"]
+                after[share.source] = stop["stop"] if stop else END
+        still_open = [s for s in still_open if s.source in stops and s.gap > 0]
+    part = spark.createDataFrame([(s.source, s.gap, s.runs) for s in shares if s.gap > 0],
+                                 f"_source string, _gap double, {RUNS}")
+    size = F.sum("size").alias("size")
+    nearer = {r["_source"]: r["best"] for r in placed.join(
+        F.broadcast(part), F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") < 2 * F.col("_gap")))
+        .where(~_in_runs()).groupBy("_source", "_gap", "_order").agg(size).where(F.col("size") < 2 * F.col("_gap"))
+        .groupBy("_source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("_gap")), "_order")).alias("best")).collect()}
+    for share in shares:
+        if best := nearer.get(share.source):
+            share.last = max(0, share.last)
+            share.runs.append((best["_order"] - 1, best["_order"], 2 * share.gap))
+
+
 def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, shards: int = 8,
              block_words: int = 50_000, seed: int = 17) -> DataFrame:
     """One row per source saying which of its documents the mix takes, and how often.
@@ -119,58 +176,23 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int
         share = shares[i]
         share.target = target
         share.whole = min(most, int(target // share.size)) if share.size else 0
+        share.gap = target - share.whole * share.size
         share.bits = max(0, (share.size // block_words).bit_length())
-
-    # Find the block, then the document, up to which each source's last part stays within its target.
-    part = spark.createDataFrame([(s.source, s.bits, s.rest) for s in shares if s.rest > 0],
-                                 "_source string, _bits int, _rest double")
-    placed = (sized.join(F.broadcast(part), F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("_order", _order(seed)).withColumn("_block", _block()))
-    blocks = placed.groupBy("_source", "_rest", "_block").agg(F.sum("size").alias("words"))
-    so_far = F.sum("words").over(Window.partitionBy("_source").orderBy("_block"))
-    reached = {r["_source"]: r for r in blocks.withColumn("before", so_far - F.col("words")).where(
-        (F.col("before") <= F.col("_rest")) & (F.col("before") + F.col("words") > F.col("_rest"))).collect()}
-    last = spark.createDataFrame([(k, r["_block"], r["before"]) for k, r in reached.items()],
-                                 "_at string, _last long, _before long")
-    inside = Window.partitionBy("_source").orderBy("_order")
-    within = {r["_source"]: r for r in placed.join(
-        F.broadcast(last), F.col("_source").eqNullSafe(F.col("_at")) & (F.col("_block") == F.col("_last")))
-        .withColumn("got", F.col("_before") + F.sum("size").over(inside)).where("got <= _rest")
-        .groupBy("_source").agg(F.max("_order").alias("cut"), F.max("got").alias("got")).collect()}
-    gaps = []
-    for share in shares:
-        if r := reached.get(share.source):
-            share.last = r["_block"]
-            w = within.get(share.source)
-            share.cut = w["cut"] if w else (share.last << (63 - share.bits)) - 1
-            gaps.append((share.source, share.cut, share.rest - (w["got"] if w else r["before"])))
-    # A few more documents, each the one whose size comes nearest what is still missing.
-    more: dict[str | None, list[int]] = {source: [] for source, _, _ in gaps}
-    for _ in range(MORE_DOCUMENTS):
-        gap = spark.createDataFrame([(k, cut, left, more[k]) for k, cut, left in gaps if left > 0],
-                                    "_at string, _cut long, _gap double, _more array<long>")
-        miss = F.abs(F.col("size") - F.col("_gap"))
-        best = {r["_at"]: r for r in sized.withColumn("_order", _order(seed)).join(
-            F.broadcast(gap), F.col("source").eqNullSafe(F.col("_at")) & (F.col("_order") > F.col("_cut")))
-            .where((miss < F.col("_gap")) & ~F.array_contains("_more", F.col("_order")))
-            .groupBy("_at").agg(F.min(F.struct(miss.alias("miss"), "_order", "size")).alias("best")).collect()}
-        for i, (source, cut, left) in enumerate(gaps):
-            if source in best:
-                found = best[source]["best"]
-                more[source].append(found["_order"])
-                gaps[i] = (source, cut, left - found["size"])
+    _fill(sized.where("size > 0").withColumn("_order", _order(seed)), [s for s in shares if s.gap > 0])
     splits = split_quotas([(s.whole << s.bits) + s.last + 1 for s in shares], shards, seed)
     return F.broadcast(spark.createDataFrame(
-        [(s.source, s.size, s.target, s.whole, s.bits, s.last, s.cut, more.get(s.source, []), splits[i])
+        [(s.source, s.size, s.target, s.whole, s.bits, s.last, s.runs, splits[i])
          for i, s in enumerate(shares)], PLAN_SCHEMA))
 
 
 def draw(docs: DataFrame, plan: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame:
-    """Add to each document its source's figures and ``draws``, one (shard, place) for each time it is taken."""
+    """Add to each document its source's figures and ``draws``, one (shard, place) for each time it is taken.
+
+    ``docs`` has doc_id, source and size, as the plan's documents had.
+    """
     joined = (docs.join(plan, F.col("source").eqNullSafe(F.col("_source")))
               .withColumn("_order", _order(seed)).withColumn("_block", _block()))
-    partly = (F.col("_order") <= F.col("_cut")) | F.array_contains("_more", F.col("_order"))
-    taken = F.col("_whole") + partly.cast("int")
+    taken = F.col("_whole") + _in_runs().cast("int")
     blocks = F.pow(F.lit(2), F.col("_bits")).cast("long")
 
     def one(turn: Column) -> Column:
@@ -182,7 +204,7 @@ def draw(docs: DataFrame, plan: DataFrame, shards: int = 8, seed: int = 17) -> D
 
     draws = F.when(taken > 0, F.transform(F.sequence(F.lit(0), taken - 1), one)).otherwise(F.array())
     return (joined.withColumn("draws", draws)
-            .drop("_source", "_whole", "_bits", "_last", "_cut", "_more", "_splits", "_order", "_block"))
+            .drop("_source", "_whole", "_bits", "_last", "_runs", "_splits", "_order", "_block"))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
@@ -190,11 +212,11 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
 
     Documents of no words are never needed for a target; they come along with
     the part of their source that is taken. Null sources form one source. Rows
-    that repeat a doc_id are taken together. An empty table gives an empty mix.
+    that repeat a doc_id share a place in the order. An empty table gives an empty mix.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     plan = plan_mix(docs.select("doc_id", "source", word_count().alias("size")).checkpoint(), **options)
-    drawn = draw(docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "source"), plan)
+    drawn = draw(docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "source", word_count().alias("size")), plan)
     return drawn.select("_doc", F.explode("draws")).select("_doc.*")
 
 

@@ -212,6 +212,19 @@ def test_mix_comes_near_its_targets(docs, empty):
     assert mixing.mixed(docs).columns == docs.columns and mixing.mixed(empty).count() == 0
 
 
+def test_a_long_document_does_not_end_a_source_early(spark):
+    # One document holds a third of source "a"; its place in the order depends on the seed.
+    sizes = [(i, "a", 40 + i % 23) for i in range(200)]
+    sizes += [(500, "a", sum(r[2] for r in sizes) // 2), *((1000 + i, "b", 100) for i in range(110))]
+    sized = spark.createDataFrame(sizes, "doc_id long, source string, size long").coalesce(1).cache()
+    for seed in (1, 4):
+        plan = mixing.plan_mix(sized, weights=(1, 3), seed=seed, block_words=1000)
+        found = mixing.draw(sized, plan, seed=seed).where("source = 'a'").collect()
+        taken = sum(r.size * len(r.draws) for r in found)
+        assert 0.2 < found[0].target / found[0].source_size < 0.5
+        assert abs(taken - found[0].target) <= 31
+
+
 def test_targets_share_the_excess():
     assert mixing.targets([10, 100, 0], [5, 1, 2], 3) == [30.0, 80.0, 0.0]
 
