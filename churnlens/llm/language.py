@@ -21,7 +21,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import stored
@@ -284,6 +284,18 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         score, "doc_id long, lang_pred string, score double")
 
 
+def certain(spark: SparkSession, model: LanguageModel, least: float):
+    """A function on text columns: whether a text has a letter and a language of at least that probability."""
+    shared = spark.sparkContext.broadcast(LanguageModel(model.pieces, model.languages, model.chances))
+
+    @F.pandas_udf("boolean")
+    def check(texts: pd.Series) -> pd.Series:
+        names, chance = shared.value.scorer(texts.tolist())
+        return pd.Series((np.array(names, object) != "und") & (chance >= least))
+
+    return check
+
+
 def held_out():
     """A fixed quarter of documents that never serves for learning."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2

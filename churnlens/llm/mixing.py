@@ -207,16 +207,17 @@ def draw(docs: DataFrame, plan: DataFrame, shards: int = 8, seed: int = 17) -> D
             .drop("_source", "_whole", "_bits", "_last", "_runs", "_splits", "_order", "_block"))
 
 
-def mixed(docs: DataFrame, **options) -> DataFrame:
+def mixed(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The mix itself: ``docs`` with each row as often as it is taken; columns stay as they are.
 
     Documents of no words are never needed for a target; they come along with
     the part of their source that is taken. Null sources form one source. Rows
-    that repeat a doc_id share a place in the order. An empty table gives an empty mix.
+    that repeat a ``key`` share a place in the order. An empty table gives an empty mix.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    plan = plan_mix(docs.select("doc_id", "source", word_count().alias("size")).checkpoint(), **options)
-    drawn = draw(docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "source", word_count().alias("size")), plan)
+    sized = [F.col(key).alias("doc_id"), "source", word_count().alias("size")]
+    plan = plan_mix(docs.select(*sized).checkpoint(), **options)
+    drawn = draw(docs.select(F.struct(*docs.columns).alias("_doc"), *sized), plan)
     return drawn.select("_doc", F.explode("draws")).select("_doc.*")
 
 

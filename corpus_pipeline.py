@@ -1,7 +1,9 @@
 """From raw documents to training shards, as a chain of stages.
 
 Each stage is written to shared storage and read again by the next one, so a
-lost executor never repeats more than the stage at hand.
+lost executor never repeats more than the stage at hand. The first stage numbers
+the rows it keeps. Later ones decide by that number, since a doc_id may be null
+or repeated, and the last one drops it.
 """
 
 from __future__ import annotations
@@ -15,40 +17,43 @@ from churnlens.llm.common import stored
 #: The least probability of its language at which a text is kept.
 LEAST_SCORE = 0.5
 
+#: The column that holds each row's own number between the stages.
+ROW = "_row"
 
-def _marked(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is among ``ids`` (left_semi) or not (left_anti); null matches null."""
-    return docs.join(ids.select(F.col("doc_id").alias("_id")), docs["doc_id"].eqNullSafe(F.col("_id")), how)
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Each row's text under its number, for operators that name documents by doc_id."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without a letter and those that no language fits better than the others together."""
     model = language.learn(docs.where(~language.held_out()), language.vocabulary())
-    found = language.identify(docs, model)
-    rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_SCORE))
-    return _marked(docs, rejected, "left_anti")
+    return docs.where(language.certain(spark, model, LEAST_SCORE)("text")).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates."""
-    found = simhash.near_duplicates(docs)
-    return _marked(docs, found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))), "left_anti")
+    """Keep one row of every group of near duplicates, the first of those with the smallest doc_id."""
+    found = simhash.near_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
+    kept = docs.select(ROW, "doc_id").join(found, ROW).groupBy("component_id").agg(first.alias("first"))
+    return docs.join(kept.select(f"first.{ROW}"), ROW, "left_semi")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
-    found = decontamination.leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _marked(docs, found.select("doc_id").distinct(), "left_anti")
+    found = decontamination.leaks(_by_row(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return docs.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents until each source has its share of the words."""
-    return mixing.mixed(docs)
+    return mixing.mixed(docs, key=ROW)
 
 
 def into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give each document its shard and its place there; equal texts stay together."""
-    return sharding.into_shards(docs)
+    return sharding.into_shards(docs.drop(ROW))
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from churnlens.llm import (decontamination, huffman, language, merkle, mixing, passages, sharding, simhash, suffixes,
                            token_files, warc)
 
@@ -248,6 +249,28 @@ def test_edited_benchmark_items_are_found(spark):
     assert all(r.edits <= r.item_words * 0.2 for r in found)
 
 
+def test_stages_decide_row_by_row(spark, tmp_path):
+    """Repeated rows leave one; a rejected row without a doc_id takes no other one along."""
+    texts = [_text("xx" if i % 2 else "yy", 60) for i in range(30)]
+    rows = [(i, text, "xx" if i % 2 else "yy", "s") for i, text in enumerate(texts)]
+    rows += [rows[3]] * 4 + [(None, texts[5], "xx", "s"), (None, "12 !", None, "s"), (None, None, None, None)]
+    clean = [_text("xx", 60) for _ in range(3)]
+    item = _text("yy", 20)
+    rows += [(None, text, "xx", "s") for text in clean] + [(None, f"{_text('yy', 30)} {item} {_text('yy', 30)}", "yy", "s")]
+    folder = str(tmp_path)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for i, stage in enumerate((corpus_pipeline.known_language, corpus_pipeline.one_of_each, corpus_pipeline.without_benchmark)):
+        stage(spark, docs, folder).write.parquet(f"{folder}/{i}")
+        docs = spark.read.parquet(f"{folder}/{i}")
+    found = sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
+    assert found == sorted([*enumerate(texts), *((None, text) for text in clean)], key=str)
+    for stage in (corpus_pipeline.mixed_sources, corpus_pipeline.into_shards):
+        docs = stage(spark, docs, folder)
+    assert docs.columns[-2:] == ["shard", "slot"] and corpus_pipeline.ROW not in docs.columns
+    assert {r.text for r in docs.collect()} == {*texts, *clean}
+
+
 def test_warc_derivatives_link_to_their_response(spark):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T</title><p>One&amp;two<script>x</script><p><a href='/b'>three</a>"
     record = warc.join_record([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:uuid:made-up>"),
