@@ -27,9 +27,16 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a letter and those that no language fits better than the others together."""
+    """Drop texts without a letter and those that no language fits better than the others together.
+
+    Where no label serves for learning, every text with a letter stays.
+    """
     model = language.learn(docs.where(~language.held_out()), language.vocabulary())
-    return docs.where(language.certain(spark, model, LEAST_SCORE)("text")).withColumn(ROW, F.monotonically_increasing_id())
+    if model.languages:
+        kept = language.certain(spark, model, LEAST_SCORE)("text")
+    else:
+        kept = F.col("text").rlike(r"\p{L}")
+    return docs.where(kept).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

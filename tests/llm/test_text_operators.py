@@ -271,6 +271,12 @@ def test_stages_decide_row_by_row(spark, tmp_path):
     assert {r.text for r in docs.collect()} == {*texts, *clean}
 
 
+def test_texts_stay_where_no_language_is_learned(spark):
+    rows = [(1, "korva tumel", None), (2, "12 !", None), (3, None, None), (4, "\u00e9", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
+
+
 def test_warc_derivatives_link_to_their_response(spark):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T</title><p>One&amp;two<script>x</script><p><a href='/b'>three</a>"
     record = warc.join_record([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:uuid:made-up>"),
