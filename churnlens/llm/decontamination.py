@@ -11,7 +11,8 @@ one falls below a hundredth. Colliding windows are confirmed by their exact edit
 distance, so nothing is reported by chance.
 
 Windows of an item's length are taken at every word where the document has
-enough of the item's word triples for a match to be possible at all.
+enough of the item's word triples for a match to be possible at all. Items so
+short that the allowed edits can break every triple are found by single words.
 """
 
 from __future__ import annotations
@@ -55,9 +56,11 @@ class Items:
         self.words = [np.array([self.known[w] for w in words], np.int64) for _, words in split]
         self.length = np.array([len(w) for w in self.words], np.int64)
         self.edits = np.floor(self.length * (1 - search.similarity) + 1e-9).astype(np.int64)
-        # An edit breaks at most three triples; a match keeps the others.
-        self.least = np.maximum(1, self.length - 2 - 3 * self.edits)
-        pairs = [(code, i) for i, w in enumerate(self.words) for code in self.triples(w)[1].tolist()]
+        # An edit breaks at most three triples, or one single word; a match keeps the others.
+        self.width = np.where(self.length - 2 - 3 * self.edits < 1, 1, 3)
+        self.least = np.maximum(1, self.length - self.width + 1 - self.width * self.edits)
+        pairs = [(code, i) for i, w in enumerate(self.words)
+                 for code in (self.triples(w)[1] if self.width[i] == 3 else w).tolist()]
         pairs = np.array(sorted(set(pairs)), np.int64).reshape(-1, 2)
         self.codes, self.first = np.unique(pairs[:, 0], return_index=True)
         self.owners, self.first = pairs[:, 1], np.append(self.first, len(pairs))
@@ -92,8 +95,12 @@ class Items:
         return out
 
     def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(item, start) of every window that has enough of its item's triples for a match."""
+        """(item, start) of every window that has enough of its item's triples, or single words, for a match."""
         at, code = self.triples(words)
+        if (self.width == 1).any():
+            # A word's number is less than any triple's code.
+            single = np.flatnonzero(words)
+            at, code = np.append(at, single), np.append(code, words[single])
         place = np.searchsorted(self.codes, code)
         hit = np.flatnonzero(self.codes[np.minimum(place, len(self.codes) - 1)] == code)
         at, place = at[hit], place[hit]
@@ -106,9 +113,10 @@ class Items:
         i = np.flatnonzero(ok)
         end = end[i]
         room = self.length[item[i]] + self.edits[item[i]]
-        good = (item[end] == item[i]) & (at[end] + 3 - at[i] <= room)
-        i, end, room = i[good], end[good], room[good]
-        low = np.maximum(0, at[end] + 3 - room)
+        width = self.width[item[i]]
+        good = (item[end] == item[i]) & (at[end] + width - at[i] <= room)
+        i, end, room, width = i[good], end[good], room[good], width[good]
+        low = np.maximum(0, at[end] + width - room)
         n = at[i] - low + 1
         starts = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
         found = np.unique(np.repeat(item[i], n) * (len(words) + 1) + starts)

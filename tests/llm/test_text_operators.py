@@ -249,6 +249,14 @@ def test_edited_benchmark_items_are_found(spark):
     assert all(r.edits <= r.item_words * 0.2 for r in found)
 
 
+def test_short_benchmark_items_are_found_with_their_middle_word_changed(spark):
+    benchmark = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(5))) for i in range(30)], "item_id long, text string")
+    rows = [(i, f"some words w{i}x0 w{i}x1 changed w{i}x3 w{i}x4 and others") for i in range(30)]
+    rows += [(100 + i, f"some words w{i}x0 w{i}x1 changed twice w{i}x4 and others") for i in range(30)]
+    found = decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(i, i, 1) for i in range(30)]
+
+
 def test_stages_decide_row_by_row(spark, tmp_path):
     """Repeated rows leave one; a rejected row without a doc_id takes no other one along."""
     texts = [_text("xx" if i % 2 else "yy", 60) for i in range(30)]
