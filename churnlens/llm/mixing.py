@@ -208,7 +208,7 @@ def draw(docs: DataFrame, plan: DataFrame, shards: int = 8, seed: int = 17) -> D
 
 
 def mixed(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: ``docs`` with each row as often as it is taken; columns stay as they are.
+    """The mix itself: ``docs`` with each row as often as it is taken, by shard and place; columns stay as they are.
 
     Documents of no words are never needed for a target; they come along with
     the part of their source that is taken. Null sources form one source. Rows
@@ -218,7 +218,7 @@ def mixed(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     sized = [F.col(key).alias("doc_id"), "source", word_count().alias("size")]
     plan = plan_mix(docs.select(*sized).checkpoint(), **options)
     drawn = draw(docs.select(F.struct(*docs.columns).alias("_doc"), *sized), plan)
-    return drawn.select("_doc", F.explode("draws")).select("_doc.*")
+    return drawn.select("_doc", F.explode("draws").alias("_draw")).orderBy("_draw").select("_doc.*")
 
 
 def mix_documents(spark, folder: str) -> DataFrame:

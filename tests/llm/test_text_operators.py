@@ -210,7 +210,9 @@ def test_mix_comes_near_its_targets(docs, empty):
         most[r.source] = max(most.get(r.source, 0), r.size)
     assert sum(target.values()) == pytest.approx(sum(r.size for r in found))
     assert all(abs(taken[s] - target[s]) <= most[s] for s in target)
-    assert mixing.mixed(docs).columns == docs.columns and mixing.mixed(empty).count() == 0
+    mix = mixing.mixed(docs)
+    assert [r.doc_id for r in mix.collect()] == [key for _, key in sorted((d, r.doc_id) for r in found for d in r.draws)]
+    assert mix.columns == docs.columns and mixing.mixed(empty).count() == 0
 
 
 def test_a_long_document_does_not_end_a_source_early(spark):
