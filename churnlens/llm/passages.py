@@ -1,9 +1,9 @@
-"""Removing repeated passages of words, by seed and extension.
+"""Removing repeated passages of words, by seeds and window hashes.
 
 Any two equal passages of 20 words share a seed of 10 words, the one with the
-least hash (winnowing). Documents meet on shared seeds; from there matches are
-extended both ways to whole windows of 20 words, and overlapping windows join
-into the longest repeated passage. The first occurrence of a window, by doc_id
+least hash (winnowing). Only windows whose seed occurs again can repeat; these are
+compared by a hash of all their 20 words, and overlapping windows join into the
+longest repeated passage. The first occurrence of a window, by doc_id
 and then by position, stays; every later one goes.
 """
 
