@@ -7,7 +7,7 @@ which every feature is a lookup. No Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import NUMERIC_TEXT
@@ -32,15 +32,18 @@ FEATURE_NAMES = [
 PAYLOAD_CLASSES = ["unparseable", "not_object", "bad_value", "no_features", "complete", "partial"]
 UNUSABLE = ["unparseable", "not_object", "bad_value"]
 
-def parsed(payload: str = "payload") -> Column:
-    """The payload text parsed as a VARIANT, null when the whole text is not one JSON value.
+def with_parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``_v``, the payload as a VARIANT, null when its text is not exactly one JSON value.
 
-    The parser stops after the first value. Inside brackets, text after it is an
-    error or a second element.
+    The parser stops after the first value, so the text is read once inside a list
+    and once as an object's value. After a value, only a comma can go on in both,
+    and then one needs a value and the other a key. Of repeated keys the last counts.
     """
-    listed = f"try_parse_json(concat('[', {payload}, ']'))"
-    return F.expr(f"CASE WHEN try_variant_get({listed}, '$[1]', 'variant') IS NULL "
-                  f"THEN try_variant_get({listed}, '$[0]', 'variant') END")
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return (df.withColumn("_list", F.expr(f"try_parse_json(concat('[', {payload}, ']'))"))
+            .withColumn("_member", F.expr(f"try_parse_json(concat('{{\"a\":', {payload}, '}}'))"))
+            .withColumn("_v", F.expr("CASE WHEN _list IS NOT NULL THEN try_variant_get(_member, '$.a', 'variant') END"))
+            .drop("_list", "_member"))
 
 
 def as_text_map(v: str = "_v") -> Column:
@@ -52,27 +55,16 @@ def as_text_map(v: str = "_v") -> Column:
     return F.expr(f"try_variant_get({v}, '$', 'map<string,string>')")
 
 
-def feature_value(m: str, name: str) -> tuple[Column, Column]:
-    """(present, value) of one named feature in the text map column ``m``.
-
-    value is the number as a double, also when sent as numeric text; it is null
-    when absent, JSON null, or not a number.
-    """
-    text = F.trim(F.element_at(F.col(m), F.lit(name)))
-    present = F.map_contains_key(F.col(m), F.lit(name))
-    return present, F.when(text.rlike(NUMERIC_TEXT), text.cast("double"))
-
-
 def with_features(df, payload: str = "payload", names: list[str] = FEATURE_NAMES):
     """Add ``_v`` (parsed) and ``_m`` (text map), per-feature values in columns named
     like the features, ``features_supplied``, ``payload_class`` and ``with_unknown_keys``.
 
-    The payload is parsed once per row. The features are read as one array by a
+    The payload is parsed once per row in each of two settings. The features are read as one array by a
     higher-order ``transform`` over the name list, so each lookup and numeric
     check is written once and the generated code stays small.
     """
     known = F.array(*[F.lit(n) for n in names])
-    out = (df.withColumn("_v", parsed(payload)).withColumn("_m", as_text_map("_v"))
+    out = (with_parsed(df, payload).withColumn("_m", as_text_map("_v"))
            .withColumn("_x", F.transform(known, lambda n: F.trim(F.element_at(F.col("_m"), n))))
            .withColumn("_p", F.transform(known, lambda n: F.map_contains_key(F.col("_m"), n))))
     out = out.withColumn("_x", F.transform("_x", lambda t: F.when(t.rlike(NUMERIC_TEXT), t.cast("double"))))

@@ -2,7 +2,7 @@
 
 ``fit_feature_spec`` learns the few statistics preprocessing needs (medians
 to fill missing tenure and charges, the 75th charge percentile behind
-HighValue) in one aggregate. ``build_features`` then turns customers into the
+HighValue) from exact counts. ``build_features`` then turns customers into the
 36 named model features with a single projection: label-encoded binaries,
 raw numbers, the three derived features and the one-hot indicators (the first
 sorted level of each column dropped). Values that are not one of a column's
@@ -71,24 +71,31 @@ def fit_feature_spec(customers: DataFrame) -> FeatureSpec:
     return FeatureSpec(*[None if v is None else float(v) for v in (tenure, monthly_median, total, monthly_p75)])
 
 
-def _fill(c, value):
-    return F.coalesce(c.cast("double"), F.lit(value).cast("double"), F.lit(0.0))
+def _fill(c, *values):
+    return F.coalesce(c.cast("double"), *[F.lit(v).cast("double") for v in values])
 
 
-def build_features(customers: DataFrame, spec: FeatureSpec, keep: list[str] | None = None) -> DataFrame:
-    """customer_id, the 36 features (doubles, model order) and label (churn exactly Yes)."""
-    tenure = _fill(F.col("tenure"), spec.tenure_median)
-    monthly = _fill(F.col("monthly_charges"), spec.monthly_median)
-    total = _fill(parse_number("total_charges"), spec.total_median)
+def build_features(customers: DataFrame, spec: FeatureSpec, keep: list[str] | None = None,
+                   complete: bool = False) -> DataFrame:
+    """customer_id, the 36 features (doubles, model order) and label (churn exactly Yes).
+
+    Missing total charges take the median. Other missing values stay null, and so do
+    features made from them, unless ``complete`` asks for what the models need: a
+    number everywhere, the median for tenure and monthly charge and 0 for the rest.
+    """
+    rest = (0.0,) if complete else ()
+    tenure = _fill(F.col("tenure"), *((spec.tenure_median, 0.0) if complete else ()))
+    monthly = _fill(F.col("monthly_charges"), *((spec.monthly_median, 0.0) if complete else ()))
+    total = _fill(parse_number("total_charges"), spec.total_median, *rest)
     cols = {}
     for src, name, positive in BINARY_FEATURES:
-        cols[name] = is_exactly(src, positive).cast("double")
-    cols["SeniorCitizen"] = F.coalesce(F.col("senior_citizen"), F.lit(0)).cast("double")
+        cols[name] = _fill(F.col(src) == positive, *rest)
+    cols["SeniorCitizen"] = _fill(F.col("senior_citizen"), *rest)
     cols["tenure"], cols["MonthlyCharges"], cols["TotalCharges"] = tenure, monthly, total
-    cols["ChargePerTenure"] = F.coalesce(round_even(F.try_divide(monthly, tenure + 1), 2), F.lit(0.0))
+    cols["ChargePerTenure"] = _fill(round_even(F.try_divide(monthly, tenure + 1), 2), *rest)
     cols["NumServices"] = num_services_col(ADDONS).cast("double")
     p75 = spec.monthly_p75
-    cols["HighValue"] = (monthly > F.lit(p75 if p75 is not None else math.inf)).cast("double")
+    cols["HighValue"] = _fill(monthly > F.lit(p75 if p75 is not None else math.inf), 0.0)
     staged = customers.withColumn("tenure_group", tenure_group_col())
     for src, prefix, levels in ONE_HOT_LEVELS:
         for level in levels[1:]:
@@ -98,11 +105,12 @@ def build_features(customers: DataFrame, spec: FeatureSpec, keep: list[str] | No
     return staged.select("customer_id", *extra, *[cols[n].alias(n) for n in FEATURE_NAMES], label)
 
 
-def build_feature_table(subscribers: DataFrame, spec: FeatureSpec | None = None) -> tuple[DataFrame, FeatureSpec]:
+def build_feature_table(subscribers: DataFrame, spec: FeatureSpec | None = None,
+                        complete: bool = False) -> tuple[DataFrame, FeatureSpec]:
     """Deduplicate customers, fit the spec (unless given) and build the features."""
     d = distinct_customers(subscribers)
     s = spec or fit_feature_spec(d)
-    return build_features(d, s), s
+    return build_features(d, s, complete=complete), s
 
 
 def label_frame(subscribers: DataFrame) -> DataFrame:
@@ -120,9 +128,14 @@ class Standardizer:
     def transform(self, df: DataFrame, names: list[str] = FEATURE_NAMES) -> DataFrame:
         return df.withColumns({n: (F.col(n) - F.lit(self.means[n])) / F.lit(self.scales[n]) for n in names})
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([(n, self.means[n], self.scales[n]) for n in self.means],
-                                     "feature string, mean double, scale double")
+    def save(self, spark: SparkSession, path: str) -> None:
+        rows = [(n, self.means[n], self.scales[n]) for n in self.means]
+        spark.createDataFrame(rows, "feature string, mean double, scale double").coalesce(1).write.parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "Standardizer":
+        rows = spark.read.parquet(path).collect()
+        return Standardizer({r.feature: r["mean"] for r in rows}, {r.feature: r["scale"] for r in rows})
 
 
 def fit_standardizer(df: DataFrame, names: list[str] = FEATURE_NAMES) -> Standardizer:

@@ -400,11 +400,17 @@ def _features(spark, base):
     return build_feature_table(_subs(spark, base))[0]
 
 
-def standardize_features(spark, base):
-    """Every feature centred and scaled by its mean and population deviation, in long form."""
+def standardize_features(spark, base, out_path=None):
+    """Every feature centred and scaled by its mean and population deviation, in long form.
+
+    The means and scales are kept at ``out_path``, from where ``Standardizer.load`` applies them to new rows.
+    """
     from churnlens.operators.features import fit_standardizer, standardize_long
+    from churnlens.session import work_path
     feats = _features(spark, base)
-    return standardize_long(feats, fit_standardizer(feats))
+    fitted = fit_standardizer(feats)
+    fitted.save(spark, out_path or work_path(spark, "standardizer", fresh=True))
+    return standardize_long(feats, fitted)
 
 
 def correlation_matrix(spark, base):

@@ -25,31 +25,30 @@ def _key(base: str) -> str:
 
 
 def _rows(spark: SparkSession, base: str, balance_before_split: bool = True):
-    feats, spec = build_feature_table(read_table(spark, base, "subscribers"))
+    feats, spec = build_feature_table(read_table(spark, base, "subscribers"), complete=True)
     return mo.training_rows(feats, balance_before_split=balance_before_split), spec
 
 
-def _test_predictions(spark, base, kind):
-    rows, _ = _rows(spark, base)
-    return mo.fit_and_predict(rows, kind).predictions
+def _train(spark, base, kind, model_path):
+    rows, spec = _rows(spark, base)
+    fitted = mo.fit_and_predict(rows, kind)
+    mo.save_scoring_model(spark, fitted.model, spec, model_path or default_model_path(spark, base, kind))
+    return fitted.predictions
 
 
-def train_logistic(spark, base):
-    """Test-part predictions of the standardized L2 logistic regression."""
-    return _test_predictions(spark, base, "logistic")
+def train_logistic(spark, base, model_path=None):
+    """Test-part predictions of the L2 logistic regression, which is saved with its scaler."""
+    return _train(spark, base, "logistic", model_path)
 
 
-def train_forest(spark, base):
-    """Test-part predictions of the 150-tree random forest."""
-    return _test_predictions(spark, base, "forest")
+def train_forest(spark, base, model_path=None):
+    """Test-part predictions of the 150-tree random forest, which is saved."""
+    return _train(spark, base, "forest", model_path)
 
 
 def train_boosted(spark, base, model_path=None):
     """Test-part predictions of the boosted model, which is saved for the scoring jobs."""
-    rows, spec = _rows(spark, base)
-    fitted = mo.fit_and_predict(rows, "boosted")
-    mo.save_scoring_model(spark, fitted.model, spec, model_path or default_model_path(spark, base))
-    return fitted.predictions
+    return _train(spark, base, "boosted", model_path)
 
 
 def cross_validate_boosted(spark, base, k=5, seed=42):
@@ -71,9 +70,9 @@ def models_root(spark: SparkSession, base: str) -> str:
     return work_path(spark, "models", _key(base), "boosted")
 
 
-def default_model_path(spark: SparkSession, base: str) -> str:
+def default_model_path(spark: SparkSession, base: str, kind: str = "boosted") -> str:
     """A new model folder; saved models are never replaced, the newest complete one is used."""
-    return work_path(spark, "models", _key(base), "boosted", fresh=True)
+    return work_path(spark, "models", _key(base), kind, fresh=True)
 
 
 def latest_model_path(spark: SparkSession, base: str) -> str | None:

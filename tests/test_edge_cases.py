@@ -245,7 +245,10 @@ def test_payloads_must_be_one_json_value(spark):
     """Made-up bodies with text after the value, a second value, or a missing end."""
     from churnlens.functions.payload import with_features
     bodies = {'{"tenure": 1}': "partial", '{"tenure": 1} xyz': "unparseable", '{"tenure": 1}, {"tenure": 2}': "unparseable",
-              '{"tenure": 1': "unparseable", "": "unparseable", "null": "not_object", "[1]": "not_object"}
+              '{"tenure": 1}]': "unparseable", '{"tenure": 1}] xyz': "unparseable", '{"tenure": 1}}': "unparseable",
+              '{"tenure": 1}, "b": 2': "unparseable", "1], [2": "unparseable", '{"tenure": NaN}': "unparseable",
+              ' {"tenure": 1, "tenure": 2} ': "partial", '{"tenure": "x", "tenure": 2}': "partial",
+              '{"tenure": 2, "tenure": null}': "bad_value", '{"tenure": 1': "unparseable", "": "unparseable", "null": "not_object", "[1]": "not_object"}
     rows = with_features(spark.createDataFrame([(b,) for b in bodies], "payload string")).collect()
     assert {r.payload: r.payload_class for r in rows} == bodies
 

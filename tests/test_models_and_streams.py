@@ -29,7 +29,7 @@ SMALL = data_dir("sf0.01")
 
 @pytest.fixture(scope="module")
 def small_model(spark, tmp_path_factory):
-    feats, spec = fe.build_feature_table(read_table(spark, SMALL, "subscribers"))
+    feats, spec = fe.build_feature_table(read_table(spark, SMALL, "subscribers"), complete=True)
     rows = mo.training_rows(feats)
     model = mo.boosted_pipeline(max_iter=5).fit(rows.where("split = 'train'"))
     path = str(tmp_path_factory.mktemp("model"))
@@ -64,9 +64,9 @@ def test_scores_follow_their_probability(spark, small_model):
                                "High Risk" if s < 75 else "Critical Risk")
 
 
-def test_logistic_auc_band_on_ten_thousand_customers(spark):
+def test_logistic_auc_band_on_ten_thousand_customers(spark, tmp_path):
     base = data_dir("sf0.1")
-    pred = modelling.train_logistic(spark, base)
+    pred = modelling.train_logistic(spark, base, str(tmp_path / "logistic")).cache()
     auc = roc_auc_distributed(pred)
     assert 0.65 <= auc <= 1.0
     assert pred.where((F.col("prediction") == 1) != (F.col("probability") > 0.5)).count() == 0
@@ -205,7 +205,7 @@ def test_train_and_compare_logs_and_saves(spark, tmp_path):
     out = modelling.train_and_compare_models(spark, base, "v9.9", log_path=log, model_path=model,
                                              predictions_path=str(tmp_path / "pred")).collect()
     assert [r.model_name for r in out] == ["Logistic Regression", "Random Forest", "Gradient Boosting"]
-    feats = fe.build_feature_table(read_table(spark, base, "subscribers"))[0]
+    feats = fe.build_feature_table(read_table(spark, base, "subscribers"), complete=True)[0]
     major = max(r["count"] for r in feats.groupBy("label").count().collect())
     for r in out:
         for m in (r.precision_score, r.recall_score, r.f1_score, r.roc_auc):

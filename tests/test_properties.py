@@ -74,6 +74,18 @@ def test_resample_and_balance_laws(spark, feats):
     assert Counter(r.label for r in bal) == {0: major, 1: major}
 
 
+def test_missing_values_stay_missing(spark, feats, tmp_path):
+    raw = read_table(spark, BASE, "subscribers").distinct()
+    for column, feature in (("tenure", "tenure"), ("monthly_charges", "MonthlyCharges"), ("senior_citizen", "SeniorCitizen")):
+        missing = raw.where(F.col(column).isNull()).count()
+        assert feats.where(F.col(feature).isNull()).count() == missing > 0
+    assert feats.where("TotalCharges IS NULL").count() == 0
+    scaled = jobs.standardize_features(spark, BASE, str(tmp_path / "scales"))
+    assert scaled.where("feature = 'tenure' AND scaled IS NULL").count() == feats.where("tenure IS NULL").count()
+    kept = fe.Standardizer.load(spark, str(tmp_path / "scales"))
+    assert kept == fe.fit_standardizer(feats)
+
+
 def test_standardized_features_have_zero_mean_unit_deviation(spark, feats):
     std = fe.fit_standardizer(feats)
     long = fe.standardize_long(feats, std)
@@ -86,9 +98,10 @@ def test_standardized_features_have_zero_mean_unit_deviation(spark, feats):
 def test_correlations_match_numpy(spark, feats):
     pdf = feats.select(*fe.CORRELATION_VARIABLES).toPandas().astype(float)
     for r in fe.correlation_matrix(feats).collect():
-        x, y = pdf[r.var_a].to_numpy(), pdf[r.var_b].to_numpy()
+        both = pdf[[r.var_a, r.var_b]].dropna()
+        x, y = both[r.var_a].to_numpy(), both[r.var_b].to_numpy()
         expected = np.corrcoef(x, y)[0, 1] if x.std() > 0 and y.std() > 0 else None
-        assert r.pairs == len(pdf)
+        assert r.pairs == len(both)
         if expected is None:
             assert r.correlation is None
         else:
