@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import parse_money_text
@@ -50,15 +50,23 @@ def base_events(subscribers: DataFrame) -> DataFrame:
                     F.lit("upsert").alias("op"), F.lit(None).cast("long").alias("change_id"), *UPDATABLE)
 
 
-def fold(events: DataFrame) -> DataFrame:
-    """Fold events into one state row per customer (see module notes)."""
+def state_parts(columns: list[str] = UPDATABLE) -> dict[str, Column]:
+    """What one event adds to a customer's state, by state column; the state is the greatest of each.
+
+    Events that are neither upsert nor delete add nothing.
+    """
     is_up = F.col("op") == "upsert"
-    aggs = [F.max(F.when(F.col("op") == "delete", F.col("pos"))).alias("del_pos"),
-            F.max(F.struct(F.col("pos").alias("p"), F.col("op").alias("op"), F.col("change_id").alias("id"))).alias("last")]
-    for c in UPDATABLE:
-        aggs.append(F.max(F.when(is_up & F.col(c).isNotNull(),
-                                 F.struct(F.col("pos").alias("p"), F.col(c).alias("v")))).alias(f"s_{c}"))
-    return events.groupBy("customer_id").agg(*aggs)
+    parts = {"del_pos": F.when(F.col("op") == "delete", F.col("pos")),
+             "last": F.when(F.col("op").isin("upsert", "delete"),
+                            F.struct(F.col("pos").alias("p"), F.col("op").alias("op"), F.col("change_id").alias("id")))}
+    for c in columns:
+        parts[f"s_{c}"] = F.when(is_up & F.col(c).isNotNull(), F.struct(F.col("pos").alias("p"), F.col(c).alias("v")))
+    return parts
+
+
+def fold(events: DataFrame, *keys: str) -> DataFrame:
+    """Fold events into one state row per customer, or per ``keys`` (see module notes)."""
+    return events.groupBy(*keys or ["customer_id"]).agg(*[F.max(part).alias(c) for c, part in state_parts().items()])
 
 
 def combine(*states: DataFrame) -> DataFrame:
@@ -70,14 +78,20 @@ def combine(*states: DataFrame) -> DataFrame:
     return u.groupBy("customer_id").agg(*[F.max(c).alias(c) for c in cols])
 
 
+def present() -> Column:
+    """Whether a state row's customer exists."""
+    return F.coalesce(F.col("last.op") == "upsert", F.lit(False))
+
+
+def value(c: str) -> Column:
+    """A column's value in a state row; what was set before the last delete is gone."""
+    return F.when(F.col("del_pos").isNull() | (F.col(f"s_{c}.p") > F.col("del_pos")), F.col(f"s_{c}.v"))
+
+
 def materialize(state: DataFrame) -> DataFrame:
     """Customers present after the fold, with their column values and last change id."""
-    alive = F.col("last.op") == "upsert"
-    after_delete = {c: F.when(F.col("del_pos").isNull() | (F.col(f"s_{c}.p") > F.col("del_pos")), F.col(f"s_{c}.v"))
-                    for c in UPDATABLE}
-    return (state.where(alive)
-            .select("customer_id", *[after_delete[c].alias(c) for c in UPDATABLE],
-                    F.col("last.id").alias("last_change_id")))
+    return state.where(present()).select("customer_id", *[value(c).alias(c) for c in UPDATABLE],
+                                         F.col("last.id").alias("last_change_id"))
 
 
 def merge_updates(subscribers: DataFrame, updates: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ is called; the rest stays lazy until the caller collects, writes or explains.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ def _actions(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "retention_actions")
 
 
+def _updates(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "subscriber_updates")
+
+
 def _perf(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "model_performance")
 
@@ -342,7 +348,7 @@ def orphan_rows(spark, base):
 
 def late_change_audit(spark, base):
     """How late changes arrive per month of the change."""
-    return qa.late_change_audit(read_table(spark, base, "subscriber_updates"))
+    return qa.late_change_audit(_updates(spark, base))
 
 
 def request_payload_audit(spark, base):
@@ -362,19 +368,58 @@ def merge_subscriber_updates(spark, base, state_root=None):
 
 def subscriber_snapshot_as_of(spark, base, as_of=None):
     """Customer state as it stood at ``as_of`` (default: the middle of the delivered range)."""
-    import datetime as dt
     from churnlens.operators.changes import merge_updates
     when = as_of or dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     return merge_updates(_subs(spark, base), read_table(spark, base, "subscriber_updates"), when)
 
 
+def subscriber_history(spark, base, out_path=None):
+    """Write every customer's dated states to a history table and return it."""
+    from churnlens.operators import history
+    from churnlens.session import work_path
+    path = out_path or work_path(spark, "subscriber_history", fresh=True)
+    history.subscriber_history(_subs(spark, base), _updates(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def monthly_retention_trend(spark, base):
+    """Active customers, revenue, gains, losses and churn rate per calendar month."""
+    from churnlens.operators import history
+    return history.monthly_trend(_subs(spark, base), _updates(spark, base))
+
+
+def score_backtest(spark, base, horizon_days=90):
+    """Share of scored customers who left within the horizon, per model version and tier."""
+    from churnlens.operators import history
+    return history.score_backtest(_subs(spark, base), _updates(spark, base), _scores(spark, base),
+                                  dt.timedelta(days=horizon_days))
+
+
+def retention_action_lift(spark, base, window_days=30, horizon_days=90):
+    """Who left after a score, contacted or not, per risk tier."""
+    from churnlens.operators import history
+    return history.action_lift(_subs(spark, base), _updates(spark, base), _scores(spark, base), _actions(spark, base),
+                               dt.timedelta(days=window_days), dt.timedelta(days=horizon_days))
+
+
+def point_in_time_examples(spark, base, horizon_days=90):
+    """Customers as known at past month starts, and whether they left within the horizon."""
+    from churnlens.operators import history
+    return history.examples(_subs(spark, base), _updates(spark, base), dt.timedelta(days=horizon_days))
+
+
+def retention_survival_curve(spark, base):
+    """Share of customers still subscribed after each month of tenure, per contract."""
+    from churnlens.operators import history
+    return history.survival_curve(_subs(spark, base))
+
+
 def ingest_subscribers(spark, base, out_root=None, load_time=None):
     """Load the extract into the typed customer table with a quarantine; return the loaded rows.
 
     Writes ``customers``, ``quarantine`` and a one-row ``report`` (rows read,
     written and quarantined) under ``out_root``.
     """
-    import datetime as dt
     from churnlens.operators.changes import ingest
     from churnlens.session import work_path
     from churnlens.sources.files import conform
