@@ -415,27 +415,9 @@ def retention_survival_curve(spark, base):
 
 
 def ingest_subscribers(spark, base, out_root=None, load_time=None):
-    """Load the extract into the typed customer table with a quarantine; return the loaded rows.
-
-    Writes ``customers``, ``quarantine`` and a one-row ``report`` (rows read,
-    written and quarantined) under ``out_root``.
-    """
-    from churnlens.operators.changes import ingest
-    from churnlens.session import work_path
-    from churnlens.sources.files import conform
-    root = out_root or work_path(spark, "ingest", fresh=True)
-    when = load_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    raw = _subs(spark, base)
-    valid, quarantine = ingest(raw, when)
-    typed = conform(valid, "subscribers", when).withColumn("total_charges", F.col("total_charges").cast("decimal(10,2)"))
-    typed.write.parquet(f"{root}/customers")
-    quarantine.write.parquet(f"{root}/quarantine")
-    loaded = spark.read.parquet(f"{root}/customers")
-    report = raw.agg(F.count("*").alias("rows_read")).crossJoin(
-        loaded.agg(F.count("*").alias("rows_written"))).crossJoin(
-        spark.read.parquet(f"{root}/quarantine").agg(F.count("*").alias("rows_quarantined")))
-    report.write.parquet(f"{root}/report")
-    return loaded
+    """Load the delivered extract into the typed customer table with a quarantine; return the loaded rows."""
+    from churnlens.plans.loading import ingest_extract
+    return ingest_extract(spark, _subs(spark, base), None, out_root, load_time)
 
 
 # --- features, sampling and splits ---------------------------------------------

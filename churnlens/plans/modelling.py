@@ -222,3 +222,14 @@ def export_scored_extract(spark, base, out_path=None):
     path = out_path or work_path(spark, "scored_extract", _key(base), fresh=True)
     export_csv(df, path)
     return read_csv(spark, path, df.schema)
+
+
+def scored_extract_round_trip(spark, base, out_path=None):
+    """Write the dashboard extract, check that it reads back unchanged, and return the text of each record."""
+    from churnlens.sources.files import csv_record
+    written = scored_extract(read_table(spark, base, "subscribers"), read_table(spark, base, "customer_risk_scores"))
+    read = export_scored_extract(spark, base, out_path)
+    sums = [df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in (written, read)]
+    if sums[0] != sums[1]:
+        raise ValueError(f"the extract reads back as other rows than were written: {sums}")
+    return read.select("customer_id", csv_record(read).alias("record"))

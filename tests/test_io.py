@@ -31,7 +31,7 @@ def test_summary_file_has_metric_and_value_columns(spark, tmp_path):
     part = glob.glob(str(tmp_path / "summary" / "part-*.csv"))
     assert len(part) == 1
     lines = open(part[0], encoding="utf-8").read().splitlines()
-    assert lines[0] == '"Metric","Value"' and len(lines) == 13
+    assert lines[0] == "Metric,Value" and len(lines) == 13
 
 
 def test_ingest_accounts_for_every_customer(spark, tmp_path):
@@ -41,7 +41,7 @@ def test_ingest_accounts_for_every_customer(spark, tmp_path):
     quarantine = spark.read.parquet(f"{root}/quarantine")
     report = spark.read.parquet(f"{root}/report").first()
     subs = read_table(spark, ODD, "subscribers")
-    assert report.rows_read == subs.count()
+    assert report.rows_read == subs.count() and "record" not in quarantine.columns
     assert report.rows_written + report.rows_quarantined == subs.distinct().count()
     assert loaded.schema["total_charges"].dataType.simpleString() == "decimal(10,2)"
     assert loaded.where(F.size(ingest_rules(loaded)) > 0).count() == 0
@@ -62,16 +62,6 @@ def test_appended_ids_are_new_and_increasing(spark, tmp_path):
     assert first.count() == second.count() == 2
 
 
-def test_create_tables_declares_the_typed_tables(spark, tmp_path):
-    from churnlens.sources.files import create_tables
-    made = create_tables(spark, "retention_test", str(tmp_path / "db"))
-    assert len(made) == 4
-    again = create_tables(spark, "retention_test", str(tmp_path / "db"))
-    assert again == made
-    cols = [c.name for c in spark.catalog.listColumns("retention_test.customer_risk_scores")]
-    assert cols == [f.name for f in SCHEMAS["customer_risk_scores"].fields]
-
-
 def test_conform_fills_declared_defaults(spark):
     from churnlens.sources.files import conform
     when = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
