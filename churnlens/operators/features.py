@@ -64,11 +64,10 @@ class FeatureSpec:
 
 def fit_feature_spec(customers: DataFrame) -> FeatureSpec:
     """Medians of tenure, monthly and total charges and the 75th monthly percentile, in one pass."""
-    from churnlens.operators.quantiles import exact_quantiles
-    tenure = exact_quantiles(customers, "tenure", [0.5])[0]
-    monthly_median, monthly_p75 = exact_quantiles(customers, "monthly_charges", [0.5, 0.75])
-    total = exact_quantiles(customers, parse_number("total_charges"), [0.5])[0]
-    return FeatureSpec(*[None if v is None else float(v) for v in (tenure, monthly_median, total, monthly_p75)])
+    from churnlens.operators.quantiles import column_quantiles
+    found = column_quantiles(customers, {"tenure": "tenure", "monthly": "monthly_charges", "total": parse_number("total_charges")},
+                             {"tenure": [0.5], "monthly": [0.5, 0.75], "total": [0.5]})
+    return FeatureSpec(found["tenure"][0], found["monthly"][0], found["total"][0], found["monthly"][1])
 
 
 def _fill(c, *values):
@@ -109,7 +108,7 @@ def build_feature_table(subscribers: DataFrame, spec: FeatureSpec | None = None,
                         complete: bool = False) -> tuple[DataFrame, FeatureSpec]:
     """Deduplicate customers, fit the spec (unless given) and build the features."""
     d = distinct_customers(subscribers)
-    s = spec or fit_feature_spec(d)
+    s = spec or fit_feature_spec(distinct_customers(subscribers, ["tenure", "monthly_charges", "total_charges"]))
     return build_features(d, s, complete=complete), s
 
 

@@ -247,15 +247,16 @@ def describe_numeric(subscribers: DataFrame, cols=("senior_citizen", "tenure", "
     """count, mean, sample std, min, quartiles and max per column, 2 decimals half to even.
 
     Every delivered row counts. Moments and extremes come from one aggregate;
-    the exact quartiles from ``quantiles.exact_quantiles``.
+    the exact quartiles of all columns from one more read.
     """
-    from churnlens.operators.quantiles import exact_quantiles
+    from churnlens.operators.quantiles import column_quantiles
+    quartiles = column_quantiles(subscribers, {c: c for c in cols}, {c: [0.25, 0.5, 0.75] for c in cols})
     aggs, entries = [], []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"a{i}"), F.stddev_samp(x).alias(f"s{i}"),
                  F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-        q1, q2, q3 = (F.lit(v).cast("double") for v in exact_quantiles(subscribers, c, [0.25, 0.5, 0.75]))
+        q1, q2, q3 = (F.lit(v).cast("double") for v in quartiles[c])
         entries.append(F.struct(
             F.lit(i).alias("_ord"), F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
             round_even(f"a{i}").alias("mean"), round_even(f"s{i}").alias("std"), round_even(f"lo{i}").alias("min"),

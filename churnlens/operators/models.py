@@ -43,9 +43,8 @@ def training_rows(features: DataFrame, test: float = 0.2, seed: int = 42,
     ensure_checkpoint_dir(features.sparkSession)
     if balance_before_split:
         bal = balance_classes(features.select("customer_id", "label"), seed=seed)
-        rows = (bal.withColumn("_draw", F.coalesce("draw_id", F.lit(-1)))
-                .join(features.drop("label"), "customer_id").drop("draw_id"))
-        return stratified_split(rows, "label", ROW_KEYS, test, seed)
+        drawn = bal.withColumn("_draw", F.coalesce("draw_id", F.lit(-1))).drop("draw_id")
+        rows = stratified_split(drawn, "label", ROW_KEYS, test, seed).join(features.drop("label"), "customer_id")
     else:
         split = stratified_split(features.select("customer_id", "label"), "label", ["customer_id"], test, seed)
         train_ids = split.where("split = 'train'").select("customer_id", "label")

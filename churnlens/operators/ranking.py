@@ -16,10 +16,13 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators.quantiles import at_ranks
 from churnlens.session import ensure_checkpoint_dir
 
 
@@ -29,14 +32,13 @@ def _order(cols) -> list[Column]:
 
 def global_rank(df: DataFrame, order: list, rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
-    """Add a 1-based ``rank_col`` numbering rows in ``order`` (make it total)."""
+    """Add a 1-based ``rank_col`` numbering rows in ``order`` (make it total), or as they lie if it is empty."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _order(order)
-    tagged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    sorted_rows = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys) if keys else df
+    tagged = sorted_rows.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     pid = F.shiftright("_rid", 33)
     counts = tagged.groupBy(pid.alias("_pid")).agg(F.count("*").alias("n")).collect()
     offsets, run = [], 0
@@ -75,14 +77,32 @@ def _label_counts(df: DataFrame, label: str) -> dict:
     return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
 
 
-def _within_label_rank(df: DataFrame, label: str, keys: list[str], seed: int, counts: dict) -> DataFrame:
-    ranked = global_rank(df.withColumn("_h", seeded_hash(seed, *keys)), [label, "_h", *keys], "_grank")
-    offsets, run = {}, 0
-    for lab in sorted(counts):
-        offsets[lab] = run
-        run += counts[lab]
-    off = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
-    return ranked.withColumn("_lrank", F.col("_grank") - F.element_at(off, F.col(label))).drop("_h", "_grank")
+def _parts(df: DataFrame, label: str, keys: list[str], seed: int, cuts) -> DataFrame:
+    """Add ``_part``: how many of its label's ranks in ``cuts`` a row has reached in seeded random order.
+
+    The hashes at those ranks are looked up, so rows are only compared, never sorted.
+    Rows of equal hash go by their keys. ``cuts`` gives ranks from 0 by label, from the labels' sizes.
+    """
+    wanted = {}
+
+    def ranks(sizes: dict) -> dict:
+        wanted.update(cuts(sizes))
+        return {lab: [c for c in wanted[lab] if c < sizes[lab]] for lab in sizes}
+
+    hashed = df.withColumn("_h", seeded_hash(seed, *keys))
+    found = at_ranks(hashed.select(F.col(label).alias("g"), F.col("_h").alias("x")), ranks)
+    tied = [(F.col(label) == lab) & (F.col("_h") == f.value) for (lab, _), f in found.items() if f.count > 1]
+    if tied:
+        among = reduce(or_, tied)
+        place = F.row_number().over(Window.partitionBy(label, "_h").orderBy(*keys))
+        hashed = hashed.where(~among).withColumn("_tie", F.lit(1)).unionByName(hashed.where(among).withColumn("_tie", place))
+    else:
+        hashed = hashed.withColumn("_tie", F.lit(1))
+    part = F.lit(0)
+    for (lab, rank), f in found.items():
+        reached = (F.col("_h") > f.value) | ((F.col("_h") == f.value) & (F.col("_tie") + f.below > rank))
+        part = part + ((F.col(label) == lab) & reached).cast("int")
+    return hashed.withColumn("_part", part).drop("_h", "_tie")
 
 
 def split_quotas(counts: dict, test: float) -> dict:
@@ -102,21 +122,16 @@ def stratified_split(df: DataFrame, label: str = "label", keys: list[str] | None
                      test: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split`` (train/test) keeping each label's share; exact sizes."""
     keys = keys or ["customer_id"]
-    counts = _label_counts(df, label)
-    quota = split_quotas(counts, test)
-    qmap = F.create_map(*[F.lit(x) for kv in quota.items() for x in kv])
-    ranked = _within_label_rank(df, label, keys, seed, counts)
-    is_test = F.col("_lrank") <= F.element_at(qmap, F.col(label))
-    return ranked.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_lrank")
+    parts = _parts(df, label, keys, seed, lambda sizes: {lab: [quota] for lab, quota in split_quotas(sizes, test).items()})
+    return parts.withColumn("split", F.when(F.col("_part") == 0, "test").otherwise("train")).drop("_part")
 
 
 def stratified_folds(df: DataFrame, label: str = "label", keys: list[str] | None = None,
                      k: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold`` 0..k-1; within each label fold sizes differ by at most one."""
     keys = keys or ["customer_id"]
-    counts = _label_counts(df, label)
-    ranked = _within_label_rank(df, label, keys, seed, counts)
-    return ranked.withColumn("fold", ((F.col("_lrank") - 1) % k).cast("int")).drop("_lrank")
+    return _parts(df, label, keys, seed, lambda sizes: {
+        lab: [-(-n * fold // k) for fold in range(1, k)] for lab, n in sizes.items()}).withColumnRenamed("_part", "fold")
 
 
 def resample(df: DataFrame, n: int, seed: int = 42, key: str = "customer_id",

@@ -198,6 +198,35 @@ def test_exact_quantiles_match_numpy(spark):
     assert exact_quantiles(df.where("v < 0"), "v", [0.5]) == [None]
 
 
+def test_ranks_are_found_among_many_values_and_ties(spark):
+    from churnlens.operators.quantiles import at_ranks
+    rows = (spark.range(60_000).selectExpr("CAST(id % 3 AS int) AS g", "CAST(pow(1.001, id % 20000) * (id % 7 - 3) AS double) AS x")
+            .union(spark.range(30_000).selectExpr("1 AS g", "2.5D AS x")))
+    groups = {}
+    for g, x in rows.collect():
+        groups.setdefault(g, []).append(x)
+    found = at_ranks(rows, lambda sizes: {g: [0, n // 3, n // 2, n - 1] for g, n in sizes.items()})
+    for (g, rank), f in found.items():
+        groups[g].sort()
+        assert f.value == groups[g][rank] and f.count == groups[g].count(f.value) and f.below == groups[g].index(f.value)
+    assert len(found) == 12
+
+
+def test_splits_and_folds_follow_the_hash_order(spark):
+    rows = spark.range(5_000).selectExpr("CAST(id % 900 AS string) AS customer_id", "id AS draw", "CAST(id % 5 = 0 AS int) AS label")
+    for keys in (["customer_id", "draw"], ["customer_id"]):  # the second gives equal hashes
+        hashed = rows.withColumn("h", ranking.seeded_hash(42, *keys))
+        order = {lab: [r.h for r in hashed.where(F.col("label") == lab).orderBy("h").collect()] for lab in (0, 1)}
+        split = ranking.stratified_split(hashed, "label", keys).collect()
+        folds = ranking.stratified_folds(hashed, "label", keys).collect()
+        for lab, n_test in ((0, 800), (1, 200)):
+            assert sorted(r.h for r in split if r.label == lab and r.split == "test") == order[lab][:n_test]
+            sizes = Counter(r.fold for r in folds if r.label == lab)
+            assert sizes.keys() == set(range(5)) and max(sizes.values()) - min(sizes.values()) <= 1
+    plan = _plan(ranking.stratified_split(hashed, "label", ["customer_id", "draw"]))
+    assert "Sort" not in plan and "rangepartitioning" not in plan
+
+
 def test_request_filters_never_carry_the_payload_parse(spark):
     from churnlens.operators.scoring import request_errors
     from churnlens.functions.payload import distinct_requests
