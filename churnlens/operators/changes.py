@@ -14,12 +14,15 @@ so a customer with a third of all changes is collapsed map-side.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import parse_money_text
 from churnlens.operators.customers import distinct_customers
+from churnlens.session import ensure_checkpoint_dir, run_id
+from churnlens.sources.fs import child_dirs, committed
 from churnlens.sources.tables import SCHEMAS, VALUE_DOMAINS
 
 UPDATABLE = ["tenure", "contract", "internet_service", "payment_method", "monthly_charges", "total_charges", "churn"]
@@ -43,10 +46,10 @@ def change_events(updates: DataFrame, as_of: _dt.datetime | None = None) -> Data
                     "op", "change_id", *UPDATABLE)
 
 
-def base_events(subscribers: DataFrame) -> DataFrame:
-    """The extract as upserts positioned before every change."""
+def base_events(subscribers: DataFrame, place: int = _BEFORE_ALL) -> DataFrame:
+    """The extract as upserts positioned before every change, and among extracts by ``place``."""
     d = distinct_customers(subscribers, UPDATABLE)
-    return d.select("customer_id", _position(F.lit(_BEFORE_ALL), F.lit(_BEFORE_ALL).cast("long")).alias("pos"),
+    return d.select("customer_id", _position(F.lit(_BEFORE_ALL), F.lit(place).cast("long")).alias("pos"),
                     F.lit("upsert").alias("op"), F.lit(None).cast("long").alias("change_id"), *UPDATABLE)
 
 
@@ -69,15 +72,6 @@ def fold(events: DataFrame, *keys: str) -> DataFrame:
     return events.groupBy(*keys or ["customer_id"]).agg(*[F.max(part).alias(c) for c, part in state_parts().items()])
 
 
-def combine(*states: DataFrame) -> DataFrame:
-    """Merge folded states; the same max-fold, so it is idempotent."""
-    u = states[0]
-    for s in states[1:]:
-        u = u.unionByName(s)
-    cols = [c for c in u.columns if c != "customer_id"]
-    return u.groupBy("customer_id").agg(*[F.max(c).alias(c) for c in cols])
-
-
 def present() -> Column:
     """Whether a state row's customer exists."""
     return F.coalesce(F.col("last.op") == "upsert", F.lit(False))
@@ -103,33 +97,66 @@ def merge_updates(subscribers: DataFrame, updates: DataFrame, as_of: _dt.datetim
 # ---------------------------------------------------------------------------
 # A stored state table that absorbs change batches in place.
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed state folders ``v<n>-<run>`` under ``root``, oldest first."""
-    from churnlens.sources.fs import child_dirs, committed
-    names = [d for d in child_dirs(spark, root) if d.startswith("v") and d[1:7].isdigit()]
-    return sorted((d for d in names if committed(spark, f"{root}/{d}")), key=lambda d: (int(d[1:7]), d))
+@dataclass
+class Applied:
+    """What a stored state has absorbed, and the folder that holds each bucket of customers."""
+    last_change_id: int
+    buckets: int
+    folders: dict[int, str]
+
+
+def last_applied(spark: SparkSession, root: str) -> tuple[int, Applied | None]:
+    """Number and content of the last complete version of the state at ``root``; 0 if there is none."""
+    done = [d for d in child_dirs(spark, root) if d.startswith("v") and committed(spark, f"{root}/{d}/applied")]
+    if not done:
+        return 0, None
+    return int(done[-1][1:7]), Applied(*spark.read.parquet(f"{root}/{done[-1]}/applied").first())
+
+
+def _buckets(spark: SparkSession, root: str, folders: list[str], like: DataFrame) -> DataFrame:
+    return spark.read.schema(like.schema).parquet(*[f"{root}/{f}" for f in folders]) if folders else like.limit(0)
 
 
-def apply_changes(spark: SparkSession, state_root: str, subscribers: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge a change batch into the stored state at ``state_root``; return the customer table.
+def apply_changes(spark: SparkSession, root: str, subscribers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge the extract and the change feed into the state stored at ``root``; return the customer table.
 
-    The first run seeds the state from the extract. Every run writes a new
-    version folder and never touches earlier ones; a run stopped part-way
-    leaves no committed folder, and re-running with the same batch yields the
-    same state because the fold is idempotent.
+    Customers are stored in buckets. A run takes only changes with ids above the last
+    one applied and extract rows that are new or differ from the last extract, and
+    rewrites only the buckets they fall into. Values of a newer extract replace those of
+    an older one and give way to any change. Nothing is overwritten: a run writes a new
+    version that refers to earlier folders for its other buckets, and which counts once
+    its ``applied`` record is there. So a run that stopped half-way is simply repeated.
     """
-    from churnlens.session import run_id
-    versions = committed_versions(spark, state_root)
-    if versions:
-        current = spark.read.parquet(f"{state_root}/{versions[-1]}")
-        number = int(versions[-1][1:7]) + 1
-    else:
-        current = fold(base_events(subscribers))
-        number = 1
-    new_state = combine(current, fold(change_events(updates)))
-    target = f"{state_root}/v{number:06d}-{run_id()}"
-    new_state.write.parquet(target)
-    return materialize(spark.read.parquet(target))
+    ensure_checkpoint_dir(spark)
+    number, before = last_applied(spark, root)
+    before = before or Applied(-1, int(spark.conf.get("spark.sql.shuffle.partitions")), {})
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(before.buckets)).cast("int")
+    digest = F.struct(F.lit(number).alias("extract"), F.xxhash64(*UPDATABLE).alias("digest"))
+    like = fold(base_events(subscribers)).withColumn("source", F.struct(F.lit(0).alias("extract"), F.lit(0).cast("long").alias("digest")))
+    stored = _buckets(spark, root, sorted(before.folders.values()), like)
+
+    rows = base_events(subscribers, _BEFORE_ALL + number).withColumn("source", digest)
+    known = stored.select("customer_id", F.col("source.digest").alias("digest"))
+    rows = rows.withColumn("digest", F.col("source.digest")).join(known, ["customer_id", "digest"], "left_anti").drop("digest")
+    changes = change_events(updates.where(F.col("change_id") > before.last_change_id))
+    events = rows.unionByName(changes, allowMissingColumns=True)
+    aggregates = {**state_parts(), "source": F.col("source")}
+    news = events.groupBy("customer_id").agg(*[F.max(part).alias(c) for c, part in aggregates.items()]).checkpoint()
+
+    touched = [r[0] for r in news.select(bucket.alias("b")).distinct().collect()]
+    if touched:
+        version = f"v{number + 1:06d}-{run_id()}"
+        held = _buckets(spark, root, [before.folders[b] for b in touched if b in before.folders], like)
+        merged = held.unionByName(news).withColumn("bucket", bucket).repartition(len(touched), "bucket")
+        columns = [c for c in news.columns if c != "customer_id"]
+        (merged.groupBy("bucket", "customer_id").agg(*[F.max(c).alias(c) for c in columns])
+         .write.partitionBy("bucket").parquet(f"{root}/{version}/state"))
+        last = updates.agg(F.max("change_id")).first()[0]
+        before = Applied(max(before.last_change_id, -1 if last is None else last), before.buckets,
+                         before.folders | {b: f"{version}/state/bucket={b}" for b in touched})
+        spark.createDataFrame([astuple(before)], "last_change_id long, buckets int, folders map<int,string>").coalesce(1).write.parquet(
+            f"{root}/{version}/applied")
+    return materialize(_buckets(spark, root, sorted(before.folders.values()), like))
 
 
 # ---------------------------------------------------------------------------

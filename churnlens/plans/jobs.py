@@ -359,11 +359,11 @@ def request_payload_audit(spark, base):
 # --- change feed and ingest -----------------------------------------------------
 
 def merge_subscriber_updates(spark, base, state_root=None):
-    """Merge the change feed into a stored customer state table and return the customers."""
+    """Merge what is new in the extract and the change feed into the stored customer table and return it."""
     from churnlens.operators.changes import apply_changes
-    from churnlens.session import work_path
-    root = state_root or work_path(spark, "customer_state", fresh=True)
-    return apply_changes(spark, root, _subs(spark, base), read_table(spark, base, "subscriber_updates"))
+    from churnlens.session import folder_key, work_path
+    root = state_root or work_path(spark, "customer_state", folder_key(base))
+    return apply_changes(spark, root, _subs(spark, base), _updates(spark, base))
 
 
 def subscriber_snapshot_as_of(spark, base, as_of=None):

@@ -8,7 +8,6 @@ the caller passes in.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +15,10 @@ from pyspark.sql import functions as F
 from churnlens.operators import models as mo
 from churnlens.operators.evaluation import binary_metrics, report_by_model, roc_auc_distributed, roc_curves
 from churnlens.operators.features import build_feature_table
-from churnlens.session import work_path
+from churnlens.session import folder_key, work_path
 from churnlens.sources.tables import read_table
 
 
-def _key(base: str) -> str:
-    return hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-
-
 def _rows(spark: SparkSession, base: str, balance_before_split: bool = True):
     feats, spec = build_feature_table(read_table(spark, base, "subscribers"), complete=True)
     return mo.training_rows(feats, balance_before_split=balance_before_split), spec
@@ -67,12 +62,12 @@ def feature_importance(spark, base, k=15):
 
 def models_root(spark: SparkSession, base: str) -> str:
     """Folder holding the saved scoring models for these tables."""
-    return work_path(spark, "models", _key(base), "boosted")
+    return work_path(spark, "models", folder_key(base), "boosted")
 
 
 def default_model_path(spark: SparkSession, base: str, kind: str = "boosted") -> str:
     """A new model folder; saved models are never replaced, the newest complete one is used."""
-    return work_path(spark, "models", _key(base), kind, fresh=True)
+    return work_path(spark, "models", folder_key(base), kind, fresh=True)
 
 
 def latest_model_path(spark: SparkSession, base: str) -> str | None:
@@ -96,8 +91,11 @@ def scoring_model(spark: SparkSession, base: str, model_path: str | None = None)
 
 
 def train_and_compare_models(spark, base, model_version="v2.1", log_path=None, model_path=None,
-                             predictions_path=None, trained_at=None):
-    """Fit the three models on one split, log one model_performance row each, save the boosted one."""
+                             predictions_path=None, trained_at=None, other_models=None):
+    """Fit the three models on one split, log one model_performance row each, save the boosted one.
+
+    The others are saved too, under their kinds' names, if ``other_models`` names a folder.
+    """
     from churnlens.sources.files import append_log
     rows, spec = _rows(spark, base)
     results, preds = [], []
@@ -111,27 +109,45 @@ def train_and_compare_models(spark, base, model_version="v2.1", log_path=None, m
         preds.append(p.withColumn("model_name", F.lit(mo.MODEL_NAMES[kind])))
         if kind == "boosted":
             mo.save_scoring_model(spark, fitted.model, spec, model_path or default_model_path(spark, base))
+        elif other_models:
+            mo.save_scoring_model(spark, fitted.model, spec, f"{other_models}/{kind}")
     out = spark.createDataFrame(results, "model_name string, precision_score double, recall_score double, "
                                          "f1_score double, roc_auc double, training_samples int, test_samples int")
     kept = preds[0].unionByName(preds[1]).unionByName(preds[2])
-    kept.write.parquet(predictions_path or work_path(spark, "test_predictions", _key(base), fresh=True))
+    kept.write.parquet(predictions_path or work_path(spark, "test_predictions", folder_key(base), fresh=True))
     when = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     log_rows = out.withColumn("model_version", F.lit(model_version)).withColumn("trained_at", F.lit(when))
-    append_log(spark, log_rows, "model_performance", log_path or work_path(spark, "model_performance", _key(base)),
-               existing=read_table(spark, base, "model_performance"), order_cols=["model_name"], clock=when)
+    append_log(spark, log_rows, "model_performance", log_path or work_path(spark, "model_performance", folder_key(base)),
+               existing=read_table(spark, base, "model_performance"), order_cols=[F.array_position(F.array(*map(F.lit, mo.MODEL_NAMES.values())), F.col("model_name"))], clock=when)
     return out
 
 
+def model_performance_log(spark, base, model_version="v1.0", log_path=None):
+    """Train and compare the models once and return the rows that this appended to the model log.
+
+    The log starts with the delivered rows, which stay as they are.
+    """
+    from churnlens.sources.fs import exists
+    from churnlens.sources.tables import SCHEMAS
+    path = log_path or work_path(spark, "model_log", folder_key(base))
+    if not exists(spark, path):
+        read_table(spark, base, "model_performance").write.parquet(path)
+    log = spark.read.schema(SCHEMAS["model_performance"]).parquet(path)
+    last = log.agg(F.max("perf_id")).first()[0] or 0
+    train_and_compare_models(spark, base, model_version, log_path=path)
+    return spark.read.schema(SCHEMAS["model_performance"]).parquet(path).where(F.col("perf_id") > last)
+
+
 def stored_test_predictions(spark: SparkSession, base: str, predictions_path: str | None = None) -> DataFrame:
     """What the newest training run over these tables predicted for its test part; trains if there was none."""
     from churnlens.sources.fs import child_dirs, committed
-    root = work_path(spark, "test_predictions", _key(base))
+    root = work_path(spark, "test_predictions", folder_key(base))
     path = predictions_path
     if path is None:
         done = [d for d in child_dirs(spark, root) if committed(spark, f"{root}/{d}")]
         path = f"{root}/{done[-1]}" if done else None
     if path is None:
-        path = work_path(spark, "test_predictions", _key(base), fresh=True)
+        path = work_path(spark, "test_predictions", folder_key(base), fresh=True)
         train_and_compare_models(spark, base, predictions_path=path)
     return spark.read.parquet(path)
 
@@ -154,7 +170,7 @@ def score_customer_base(spark, base, model_version="v2.1", log_path=None, model_
     from churnlens.operators.scoring import append_scores, score_customers
     model, spec = scoring_model(spark, base, model_path)
     scored = score_customers(model, spec, read_table(spark, base, "subscribers"), model_version)
-    path = log_path or work_path(spark, "customer_risk_scores", _key(base))
+    path = log_path or work_path(spark, "customer_risk_scores", folder_key(base))
     appended = append_scores(spark, scored, path, read_table(spark, base, "customer_risk_scores"), run_time)
     return appended.select("customer_id", "churn_probability", "risk_score", "risk_tier", "model_version", "score_id")
 
@@ -172,7 +188,7 @@ def score_request_stream(spark, base, out_root=None, model_path=None, files_per_
     """Score requests continuously (run to the end of the log); return everything emitted."""
     from churnlens.streaming.requests import read_scored, run_score_stream
     model, _ = scoring_model(spark, base, model_path)
-    root = out_root or work_path(spark, "score_stream", _key(base), fresh=True)
+    root = out_root or work_path(spark, "score_stream", folder_key(base), fresh=True)
     run_score_stream(spark, model, base, root, files_per_trigger)
     return read_scored(spark, root).select(
         "request_id", "received_at", "customer_id", "error", "features_supplied", "churn_probability",
@@ -182,7 +198,7 @@ def score_request_stream(spark, base, out_root=None, model_path=None, files_per_
 def request_volume_windows(spark, base, out_root=None, files_per_trigger=None):
     """Hourly request counts per channel from a checkpointed streaming aggregation."""
     from churnlens.streaming.requests import run_volume_windows, volume_windows
-    root = out_root or work_path(spark, "volume_windows", _key(base), fresh=True)
+    root = out_root or work_path(spark, "volume_windows", folder_key(base), fresh=True)
     run_volume_windows(spark, base, root, files_per_trigger)
     return volume_windows(spark, root)
 
@@ -192,9 +208,9 @@ def streaming_tier_counts(spark, base, scored_root=None, out_root=None, model_pa
     from churnlens.streaming.requests import run_score_stream, run_tier_counts, tier_counts
     if scored_root is None:
         model, _ = scoring_model(spark, base, model_path)
-        scored_root = work_path(spark, "score_stream", _key(base), fresh=True)
+        scored_root = work_path(spark, "score_stream", folder_key(base), fresh=True)
         run_score_stream(spark, model, base, scored_root)
-    root = out_root or work_path(spark, "tier_counts", _key(base), fresh=True)
+    root = out_root or work_path(spark, "tier_counts", folder_key(base), fresh=True)
     run_tier_counts(spark, scored_root, root)
     return tier_counts(spark, root)
 
@@ -219,7 +235,7 @@ def export_scored_extract(spark, base, out_path=None):
     """Write the dashboard extract as one headed CSV folder and return it as read back."""
     from churnlens.sources.files import export_csv, read_csv
     df = scored_extract(read_table(spark, base, "subscribers"), read_table(spark, base, "customer_risk_scores"))
-    path = out_path or work_path(spark, "scored_extract", _key(base), fresh=True)
+    path = out_path or work_path(spark, "scored_extract", folder_key(base), fresh=True)
     export_csv(df, path)
     return read_csv(spark, path, df.schema)
 

@@ -8,6 +8,7 @@ the same shared root, so every executor and every restart can see them.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import math
 import tempfile
 import uuid
@@ -89,6 +90,11 @@ def run_id() -> str:
     return f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def folder_key(base: str) -> str:
+    """A short name for what is kept about the tables of a folder."""
+    return hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+
+
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A path under the shared root; ``fresh`` adds a new, time-ordered leaf for one run."""
     root = checkpoint_root(spark)

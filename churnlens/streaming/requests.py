@@ -2,9 +2,9 @@
 
 The log is read as a file stream. A request delivered again is recognised by its
 request_id, however much later it comes: the ids seen so far are kept as state,
-spread over the cluster, and no request is ever too late to count. Scored requests and unusable ones go to two
-append-only file sinks, whose commit log makes every micro-batch land exactly
-once across stops and restarts. Windowed counts run in update mode with no
+spread over the cluster, and no request is ever too late to count. Scored requests
+and unusable ones go to two partitions of an append-only file sink, whose commit
+log makes every micro-batch land exactly once across stops and restarts. Windowed counts run in update mode with no
 event-time watermark, so a late request still updates its hour; each
 micro-batch's updated rows are written to a new attempt folder, and readers
 take one committed attempt per micro-batch and each key's newest version.
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from churnlens.functions.columns import count_where, utc_hour_start
 from churnlens.functions.payload import UNUSABLE, with_features
-from churnlens.operators.scoring import keep_rows, request_errors, response_body, score_requests
+from churnlens.operators.scoring import response_body, score_requests
 from churnlens.session import run_id
 from churnlens.sources.fs import child_dirs, committed, is_dir
 from churnlens.sources.tables import SCHEMAS
@@ -48,6 +48,7 @@ SCORED_SCHEMA = T.StructType([
     T.StructField("risk_tier", T.StringType()), T.StructField("recommended_action", T.StringType()),
     T.StructField("response", T.StringType()),
 ])
+OUTPUT_SCHEMA = T.StructType([*SCORED_SCHEMA.fields, T.StructField("outcome", T.StringType())])
 VOLUME_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("channel", T.StringType()),
     T.StructField("customer_id", T.StringType()), T.StructField("requests", T.LongType()),
@@ -68,37 +69,26 @@ def _update_writer(out_root: str):
     return write
 
 
-def usable_rows(scored: DataFrame) -> DataFrame:
-    """The scored rows without an error, filtered without re-parsing payloads."""
-    return keep_rows(scored, F.struct(*scored.columns), lambda r: r["error"].isNull())
-
-
 def run_score_stream(spark: SparkSession, model: PipelineModel, base_dir: str, out_root: str,
                      files_per_trigger: int | None = None):
-    """Score requests as they arrive; scored rows and errors go to separate outputs."""
-    s = request_stream(spark, base_dir, files_per_trigger)
-    keep = ["received_at", "sent_at"]
-    outputs = {
-        "scored": usable_rows(response_body(score_requests(model, s, keep=keep))),
-        "errors": response_body(request_errors(s, keep=keep)),
-    }
-    for name, rows in outputs.items():
-        q = (_conformed(rows, SCORED_SCHEMA).writeStream.format("parquet").outputMode("append")
-             .option("path", f"{out_root}/{name}").option("checkpointLocation", f"{out_root}/_checkpoint/{name}")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
+    """Score requests as they arrive. One query writes both outputs, so each request is parsed and scored once.
+
+    Scored requests and errors are two partitions of one file sink. Its log knows
+    every micro-batch, so one that is run again adds nothing.
+    """
+    rows = response_body(score_requests(model, request_stream(spark, base_dir, files_per_trigger), keep=["received_at", "sent_at"]))
+    outcome = F.when(F.col("error").isNull(), "scored").otherwise("error")
+    q = (_conformed(rows.withColumn("outcome", outcome), OUTPUT_SCHEMA).writeStream.format("parquet").outputMode("append")
+         .partitionBy("outcome").option("path", f"{out_root}/requests")
+         .option("checkpointLocation", f"{out_root}/_checkpoint/requests").trigger(availableNow=True).start())
+    q.awaitTermination()
 
 
 def read_scored(spark: SparkSession, out_root: str) -> DataFrame:
-    """Everything the scoring stream emitted: scored rows and error rows."""
-    parts = [spark.read.schema(SCORED_SCHEMA).parquet(f"{out_root}/{name}")
-             for name in ("scored", "errors") if is_dir(spark, f"{out_root}/{name}")]
-    if not parts:
-        return spark.createDataFrame([], SCORED_SCHEMA).drop("response")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("response")
+    """Everything the scoring stream emitted; ``outcome`` tells scored requests from errors."""
+    if not is_dir(spark, f"{out_root}/requests"):
+        return spark.createDataFrame([], OUTPUT_SCHEMA).drop("response")
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{out_root}/requests").drop("response")
 
 
 def _latest_updates(spark: SparkSession, out_root: str, keys: list[str], schema: T.StructType) -> DataFrame:
@@ -161,8 +151,7 @@ def volume_windows(spark: SparkSession, out_root: str) -> DataFrame:
 
 def run_tier_counts(spark: SparkSession, scored_root: str, out_root: str):
     """Hourly counts per risk tier over the scoring stream's output, read as a stream."""
-    s = spark.readStream.schema(SCORED_SCHEMA).parquet(f"{scored_root}/scored").unionByName(
-        spark.readStream.schema(SCORED_SCHEMA).parquet(f"{scored_root}/errors"))
+    s = spark.readStream.schema(OUTPUT_SCHEMA).parquet(f"{scored_root}/requests")
     event = F.coalesce("sent_at", "received_at")
     tier = F.col("risk_tier")
     agg = (s.groupBy(utc_hour_start(event).alias("window_start"))

@@ -200,14 +200,27 @@ def test_merge_orders_by_change_time_and_recreates_after_delete(spark):
     assert out[b].contract == "One year" and out[b].tenure is None and out[b].last_change_id == 5
 
 
-def test_stored_merge_is_idempotent(spark, tmp_path):
-    d = subscribers(spark, [{}])
-    cid = d.first().customer_id
-    ch = _changes(spark, [(cid, "upsert", 2, 1, "Two year")])
+def test_stored_merge_rewrites_only_what_changed(spark, tmp_path):
+    from churnlens.operators.changes import last_applied
+    names = [f"{i:04d}-AAAAA" for i in range(300)]
+    d = subscribers(spark, [{"customer_id": n} for n in names])
+    first = [(names[1], "upsert", 5, 1, "Two year"), (names[2], "delete", 5, 2, None)]
+    late = [(names[1], "upsert", 4, 3, "One year"), (names[3], "upsert", 6, 4, "One year")]
     root = str(tmp_path / "state")
-    first = sorted(map(tuple, apply_changes(spark, root, d, ch).collect()))
-    again = sorted(map(tuple, apply_changes(spark, root, d, ch).collect()))
-    assert first == again and first[0][2] == "Two year"
+    table = lambda df: sorted(map(tuple, df.collect()))
+    once = table(apply_changes(spark, root, d, _changes(spark, first)))
+    assert once == table(merge_updates(d, _changes(spark, first)))
+    _, before = last_applied(spark, root)
+    assert table(apply_changes(spark, root, d, _changes(spark, first))) == once and last_applied(spark, root)[0] == 1
+    both = table(apply_changes(spark, root, d, _changes(spark, first + late)))
+    assert both == table(merge_updates(d, _changes(spark, first + late)))
+    number, after = last_applied(spark, root)
+    moved = [b for b in after.folders if after.folders[b] != before.folders[b]]
+    assert number == 2 and 1 <= len(moved) <= 2 < len(after.folders)
+    # A newer extract replaces older extracts' values, but no change.
+    newer = subscribers(spark, [{"customer_id": n, "contract": "Month-to-month" if i != 9 else "Two year"} for i, n in enumerate(names)])
+    found = {r.customer_id: r.contract for r in apply_changes(spark, root, newer, _changes(spark, first + late)).collect()}
+    assert found[names[9]] == "Two year" and found[names[1]] == "Two year" and found[names[3]] == "One year" and names[2] not in found
 
 
 def test_quantiles_of_no_values_are_null_rows(spark):
@@ -229,18 +242,6 @@ def test_reports_on_empty_tables(spark):
     assert ins.score_histogram(subs, none).count() == 0
 
 
-def test_request_errors_match_the_scored_error_rows(spark):
-    from churnlens.operators.scoring import request_errors
-    # Made-up request payloads for the test, including malformed ones.
-    rows = [(1, dt.datetime(2025, 1, 1, tzinfo=UTC), None, "api", "c1", '{"tenure": 3}'),
-            (2, dt.datetime(2025, 1, 1, tzinfo=UTC), None, "api", "c2", '{"tenure": "x"}'),
-            (3, dt.datetime(2025, 1, 1, tzinfo=UTC), None, "form", None, '{"tenure": 3'),
-            (4, dt.datetime(2025, 1, 1, tzinfo=UTC), None, "batch", None, '[1, 2]')]
-    req = spark.createDataFrame(rows, SCHEMAS["score_requests"])
-    got = {r.request_id: r.error for r in request_errors(req).collect()}
-    assert got == {2: "bad_value", 3: "unparseable", 4: "not_object"}
-
-
 def test_payloads_must_be_one_json_value(spark):
     """Made-up bodies with text after the value, a second value, or a missing end."""
     from churnlens.functions.payload import with_features

@@ -105,7 +105,7 @@ def test_stream_scores_equal_batch_and_survive_restart(spark, small_model, split
     cols = batch.columns
     assert first.count() == again.count() == first.select("request_id").distinct().count()
     assert sorted(map(tuple, first.select(*cols).collect())) == sorted(map(tuple, batch.collect()))
-    errors = spark.read.parquet(f"{out}/errors")
+    errors = spark.read.parquet(f"{out}/requests").where("outcome = 'error'")
     assert errors.where(F.col("error").isNull()).count() == 0 and errors.count() > 0
 
 
