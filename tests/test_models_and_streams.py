@@ -6,6 +6,7 @@ exercised by the jobs themselves.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from collections import defaultdict
@@ -199,6 +200,19 @@ def test_requests_delivered_newest_first_all_count_once(spark, split_log, tmp_pa
     assert counted == log.request_id.nunique()
 
 
+def test_a_training_run_adds_three_rows_to_the_log(spark, tmp_path):
+    base, log = data_dir("sf0.001"), str(tmp_path / "log")
+    before = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    rows = sorted(modelling.model_performance_log(spark, base, log_path=log).collect())
+    delivered = read_table(spark, base, "model_performance")
+    top = delivered.agg(F.max("perf_id")).first()[0]
+    assert [(r.perf_id, r.model_name) for r in rows] == [
+        (top + 1, "Logistic Regression"), (top + 2, "Random Forest"), (top + 3, "Gradient Boosting")]
+    assert all(None not in r and r.model_version == "v1.0" and r.trained_at >= before for r in rows)
+    kept = spark.read.parquet(log).where(F.col("perf_id") <= top)
+    assert kept.count() == delivered.count() and kept.exceptAll(delivered).count() == 0
+
+
 def test_train_and_compare_logs_and_saves(spark, tmp_path):
     base = data_dir("sf0.001")
     log, model = str(tmp_path / "perf"), str(tmp_path / "model")
@@ -228,14 +242,24 @@ def test_train_and_compare_logs_and_saves(spark, tmp_path):
         assert own[0] == (0, 0) and own[-1] == (1, 1) and abs(area - r.roc_auc) < 1e-4
 
 
-def test_nightly_run_writes_every_step(spark, tmp_path):
-    from churnlens.plans.nightly import nightly_retention_run
-    root = str(tmp_path / "run")
-    manifest = {r.step: r.rows for r in nightly_retention_run(spark, data_dir("sf0.001"), root).collect()}
-    for step in ("ingest", "quarantine", "violations", "model_metrics", "scores", "summary", "extract"):
-        assert step in manifest
-    assert manifest["model_metrics"] == 3 and manifest["summary"] == 12
-    assert manifest["scores"] == manifest["extract"]
+def test_nightly_run_is_one_chain(spark, tmp_path):
+    from churnlens.plans.loading import quarantine, typed_table
+    from churnlens.plans.nightly import current_customers, nightly_retention_run
+    base, root = data_dir("odd"), str(tmp_path / "run")
+    manifest = {r.step: r.rows for r in nightly_retention_run(spark, base, root).collect()}
+    assert manifest["load"] == 4 and manifest["model_metrics"] == 3 and manifest["summary"] == 12 and manifest["violations"] > 0
+    assert manifest["scores"] == manifest["extract"] == manifest["customers"] == manifest["cleaned"] > 0
+    for chart in ("model_reports", "roc_curves", "feature_importance", "tenure_scores"):
+        assert manifest[f"chart:{chart}"] > 0
+    tables = f"{root}/store/tables"
+    typed, kept_out = typed_table(spark, tables, "customers"), quarantine(spark, tables, "customers")
+    bad = {r[0] for r in kept_out.select("customer_id").collect()} - {r[0] for r in typed.select("customer_id").collect()}
+    assert bad
+    for path in ("customer_risk_scores", "test_predictions", "cleaned", "balanced"):
+        assert not bad & {r[0] for r in spark.read.parquet(f"{root}/{path}").select("customer_id").distinct().collect()}
+    again = current_customers(typed, read_table(spark, base, "subscriber_updates"), kept_out, spark, f"{root}/store/customers")
+    before = spark.read.parquet(f"{root}/clean/subscribers.parquet")
+    assert again.exceptAll(before).count() == before.exceptAll(again).count() == 0
 
 
 def test_volume_windows_with_a_lateness_bound(spark, split_log, tmp_path):
