@@ -31,7 +31,8 @@ def lowest_linked(links: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(links.sparkSession)
 
     def smallest(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("u").agg(F.min("v").alias("m"))
+        # Checkpointed, or the join would reuse the grouping's partitions, which Spark can't split.
+        return pairs.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
 
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").checkpoint()
     before = None

@@ -5,14 +5,16 @@ a fifth of the item's words. Edit distance is hard to hash, Hamming distance is
 not: the CGK embedding walks over a word sequence, copying the current word to
 the output at each step and moving on or staying by a random bit that depends on
 the step and the word. Two sequences with few edits soon walk in step again and
-give mostly equal outputs. Sampling a few output places then makes a hash under
-which near sequences collide; with repeated walks and samples the chance to miss
-one falls below a hundredth. Colliding windows are confirmed by their exact edit
+give mostly equal outputs. Sampling a few output places, all from before the item's
+own walk ends, then makes a hash under which near sequences collide and others
+hardly ever; with repeated walks and samples the chance to miss a near one falls
+below a hundredth. Colliding windows are confirmed by their exact edit
 distance, so nothing is reported by chance.
 
 Windows of an item's length are taken at every word where the document has
 enough of the item's word triples for a match to be possible at all. Items so
-short that the allowed edits can break every triple are found by single words.
+short that the allowed edits can break every triple are found by single words, and
+those of up to four words only as they are.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 #: Lower-cases A-Z; with ASCII punctuation deleted, words compare by their letters and digits.
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+_STEP = 0x9E3779B97F4A7C15
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -38,19 +41,26 @@ def words_of(text: str | None) -> list[bytes]:
 class Search:
     """What counts as a leak, and how often windows are embedded."""
     similarity: float = 0.8
-    least_words: int = 5
+    least_words: int = 1
     repeats: int = 16
     places: int = 2
     seed: int = 5
 
 
+def moves_on(words: np.ndarray, step: int, key: np.uint64) -> np.ndarray:
+    """A random bit for each word at a step of the walk with that key."""
+    x = (words.astype(np.uint64) + np.uint64(step * _STEP % (1 << 64)) + key) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0x94D049BB133111EB)
+    return (x >> np.uint64(63)).astype(np.int64)
+
+
 class Items:
     """Benchmark items as word numbers, with their triples and embeddings. 0 is any other word."""
 
     def __init__(self, texts: list[tuple[int, str]], search: Search):
         self.search = search
         split = [(key, words_of(text)) for key, text in texts]
-        split = [(key, words) for key, words in split if len(words) >= search.least_words]
+        split = [(key, words) for key, words in split if len(words) >= max(1, search.least_words)]
         self.keys = [key for key, _ in split]
         self.known = {w: i + 1 for i, w in enumerate(sorted({w for _, words in split for w in words}))}
         self.words = [np.array([self.known[w] for w in words], np.int64) for _, words in split]
@@ -69,10 +79,12 @@ class Items:
         for i, w in enumerate(self.words):
             padded[i, :len(w)] = w
         draw = np.random.default_rng(search.seed)
-        self.walks = [(draw.integers(0, 2, (3 * longest, len(self.known) + 2), np.uint8), draw.random(search.places))
-                      for _ in range(search.repeats)]
         rows = np.arange(len(self.words))
-        self.hashes = [self.embed(padded, rows, walk) for walk in self.walks] if self.words else []
+        self.walks, self.hashes = [], []
+        for _ in range(search.repeats if self.words else 0):
+            key, places = draw.integers(0, 1 << 63, dtype=np.uint64), draw.random(search.places)
+            self.walks.append((key, (self.steps_taken(padded, key)[:, None] * places).astype(np.int64)))
+            self.hashes.append(self.embed(padded, rows, self.walks[-1]))
 
     def triples(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and code of each run of three known words."""
@@ -81,17 +93,27 @@ class Items:
         size = len(self.known) + 1
         return at, (a[at] * size + b[at]) * size + c[at]
 
-    def embed(self, windows: np.ndarray, item: np.ndarray, walk: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """The sampled places of each window's walk; ``item`` gives the length that places scale with."""
-        bits, places = walk
+    def steps_taken(self, padded: np.ndarray, key: np.uint64) -> np.ndarray:
+        """How many steps the walk takes to read each item."""
+        at, steps = np.zeros(len(padded), np.int64), np.zeros(len(padded), np.int64)
+        step = 0
+        while (reading := np.flatnonzero(at < self.length)).size:
+            at[reading] += moves_on(padded[reading, at[reading]], step, key)
+            steps[reading] += 1
+            step += 1
+        return steps
+
+    def embed(self, windows: np.ndarray, item: np.ndarray, walk: tuple[np.uint64, np.ndarray]) -> np.ndarray:
+        """The words at the places of each window's walk that are sampled for its item."""
+        key, places = walk
         at, rows = np.zeros(len(windows), np.int64), np.arange(len(windows))
         padded = np.concatenate((windows, np.full((len(windows), 1), len(self.known) + 1)), axis=1)
-        sampled = (3 * self.length[item][:, None] * places).astype(np.int64)
+        sampled = places[item]
         out = np.zeros(sampled.shape, np.int64)
         for step in range(int(sampled.max(initial=-1)) + 1):
             word = padded[rows, at]
             out = np.where(sampled == step, word[:, None], out)
-            at = np.minimum(at + bits[step, word], windows.shape[1])
+            at = np.minimum(at + moves_on(word, step, key), windows.shape[1])
         return out
 
     def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,8 +213,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search(), item
     """One row per document and benchmark item that a passage of it repeats, with the fewest edits.
 
     All items are searched in all documents, ``items_at_once`` at a time, which
-    bounds what each task holds. Items under ``least_words`` words are no evidence
-    and match nothing; null texts have no words. Rows that repeat a doc_id give rows each.
+    bounds what each task holds. Items without a word, or with fewer than
+    ``search.least_words``, match nothing; null texts have no words. Rows that repeat a doc_id give rows each.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     benchmark = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")

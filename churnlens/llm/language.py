@@ -6,8 +6,9 @@ maximisation from labelled texts. A word's probability in a language is the sum
 over all its segmentations, which the forward algorithm finds; a text's is the
 product over its words. No segmentation is ever chosen.
 
-Words longer than 24 letters are read in parts of 24. Letters outside the
-vocabulary weigh the same in every language.
+Words of up to 24 letters are scored together, by length. Longer ones, up to a whole
+text in scripts without blanks, are scored one by one in logarithms, which hold out
+at any length. Letters outside the vocabulary weigh the same in every language.
 """
 
 from __future__ import annotations
@@ -27,8 +28,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.common import stored
 from churnlens.llm.windows import powers
 
-LONGEST_WORD = 24
-LONGEST_PIECE = 12
+TOGETHER = 24  # letters, with the blank before them, up to which words are scored together
 UNKNOWN = 1e-7
 _LETTERS = re.compile(r"[^\W\d_]+")
 #: Turns every ASCII character but the letters into a blank.
@@ -42,7 +42,7 @@ def vocabulary(path: str | None = None) -> list[str]:
     with open(path, "rb") as lines:
         for line in lines:
             piece = base64.b64decode(line.split()[0]).decode("utf-8", "replace").lower()
-            if piece.removeprefix(" ").isalpha() and len(piece) <= LONGEST_PIECE:
+            if piece.removeprefix(" ").isalpha():
                 pieces.add(piece)
     return sorted(pieces)
 
@@ -53,15 +53,11 @@ def tokens_of(text: str | None) -> list[bytes]:
 
 
 def word_parts(token: bytes) -> list[str]:
-    """The letter runs of a token, each with a blank before it, in parts of bounded length."""
-    if len(token) < LONGEST_WORD and token.isalpha():
+    """The letter runs of a token, each with a blank before it."""
+    if token.isalpha():
         return [" " + token.decode()]
-    found = []
-    for run in _LETTERS.findall(token.decode()):
-        run = " " + "".join(filter(str.isalpha, run))
-        if len(run) > 1:
-            found += [run[i:i + LONGEST_WORD] for i in range(0, len(run), LONGEST_WORD)]
-    return found
+    runs = ("".join(filter(str.isalpha, run)) for run in _LETTERS.findall(token.decode()))
+    return [" " + run for run in runs if run]
 
 
 class PieceIndex:
@@ -74,6 +70,7 @@ class PieceIndex:
         hashes = np.zeros(len(pieces), np.uint64)
         for places, same in _by_length(pieces):
             hashes[places] = self.sums(same)[:, -1]
+        self.longest = max(map(len, pieces), default=1)
         order = np.argsort(hashes)
         self.hashes, self.numbers = hashes[order], (order + 2).astype(np.int32)
         # Most parts of a word are no piece, which the upper bits of their hashes tell at once.
@@ -92,7 +89,7 @@ class PieceIndex:
         sums, steps = self.sums(words), []
         inverse = powers(sums.shape[1])[1]
         for end in range(1, sums.shape[1]):
-            for start in range(max(0, end - LONGEST_PIECE), end):
+            for start in range(max(0, end - self.longest), end):
                 found = np.full(len(words), int(end - start == 1), np.int32)
                 wanted = (sums[:, end] - sums[:, start]) * inverse[start]
                 likely = np.flatnonzero(self.seen[wanted >> np.uint64(44)])
@@ -106,6 +103,32 @@ class PieceIndex:
         return steps
 
 
+    def spans(self, word: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and number of every piece in one word of any length, by end."""
+        sums, found = self.sums([word])[0], []
+        inverse = powers(len(sums))[1]
+        for size in range(1, min(self.longest, len(word)) + 1):
+            wanted = (sums[size:] - sums[:-size]) * inverse[:len(sums) - size]
+            place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            number = np.where(self.hashes[place] == wanted, self.numbers[place], int(size == 1))
+            start = np.flatnonzero(number)
+            found.append((start, start + size, number[start]))
+        start, end, number = map(np.concatenate, zip(*found))
+        order = np.argsort(end, kind="stable")
+        return start[order], end[order], number[order]
+
+
+def _log_sums(into: np.ndarray, out_of: np.ndarray, logs: np.ndarray, length: int) -> np.ndarray:
+    """Log sum over all ways from place 0 to each place, by steps that are sorted by ``into``."""
+    sums = np.full((length + 1, logs.shape[1]), -np.inf)
+    sums[0] = 0.0
+    cuts = np.searchsorted(into, np.arange(1, length + 2))
+    for place in range(1, length + 1):
+        own = slice(cuts[place - 1], cuts[place])
+        sums[place] = np.logaddexp.reduce(sums[out_of[own]] + logs[own], axis=0)
+    return sums
+
+
 def _forward(steps: list, chances: np.ndarray, count: int, length: int) -> np.ndarray:
     sums = np.zeros((length + 1, count, chances.shape[1]))
     sums[0] = 1.0
@@ -128,6 +151,11 @@ def word_scores(words: list[str], index: PieceIndex, chances: np.ndarray) -> np.
     out = np.zeros((len(words), chances.shape[1]))
     for places, same in _by_length(words):
         length = len(same[0])
+        if length > TOGETHER:
+            for place, word in zip(places, same):
+                start, end, piece = index.spans(word)
+                out[place] = _log_sums(end, start, np.log(chances[piece]), length)[length]
+            continue
         out[places] = np.log(_forward(index.steps(same), chances, len(same), length)[length])
     return out
 
@@ -136,7 +164,18 @@ def _expected(words: list[str], counts: np.ndarray, index: PieceIndex, chances:
     """How often each piece occurs in ``words``, over all segmentations by their probability (one language)."""
     total = np.zeros(len(chances))
     for places, same in _by_length(words):
-        length, steps = len(same[0]), index.steps(same)
+        length = len(same[0])
+        if length > TOGETHER:
+            for n, word in zip(counts[places], same):
+                start, end, piece = index.spans(word)
+                logs = np.log(chances[piece])
+                ahead = _log_sums(end, start, logs, length)
+                back = np.argsort(-start, kind="stable")
+                behind = _log_sums(length - start[back], length - end[back], logs[back], length)[::-1]
+                share = np.exp(ahead[start] + logs + behind[end] - ahead[length])[:, 0]
+                total += np.bincount(piece, share * n, len(total))
+            continue
+        steps = index.steps(same)
         ahead = _forward(steps, chances, len(same), length)
         behind = np.zeros_like(ahead)
         behind[length] = 1.0
@@ -181,7 +220,7 @@ def learn(labelled: DataFrame, pieces: list[str], per_language: int = 2_000, tur
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    unit = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    unit = F.pmod(F.xxhash64(F.lit(3), "doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     chosen = labelled.join(F.broadcast(share), "lang").where(unit < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -29,6 +29,9 @@ RUNS = "_runs array<struct<after: long, upto: long, most: double>>"
 PLAN_SCHEMA = ("_source string, source_size long, target double, _whole int, _bits int, _last long, "
                f"{RUNS}, _splits array<long>")
 
+#: Each source has from two to the first to two to the second power of blocks.
+LEAST_BITS, MOST_BITS = 8, 20
+
 #: The last place in a source's order.
 END = (1 << 63) - 1
 
@@ -170,6 +173,8 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int
     """
     spark = sized.sparkSession
     rows = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
+    # Enough blocks for even shards, and few enough to count: they grow with the largest sources.
+    finest = min(MOST_BITS, 28 - len(rows).bit_length())
     shares = [Share(r.source, r["size"]) for r in sorted(rows, key=lambda r: (r.source is None, r.source or ""))]
     for i, target in enumerate(targets([s.size for s in shares], [weights[i % len(weights)] for i in range(len(shares))],
                                        most)):
@@ -177,7 +182,7 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int
         share.target = target
         share.whole = min(most, int(target // share.size)) if share.size else 0
         share.gap = target - share.whole * share.size
-        share.bits = max(0, (share.size // block_words).bit_length())
+        share.bits = max(0, min(finest, max(LEAST_BITS, (share.size // block_words).bit_length())))
     _fill(sized.where("size > 0").withColumn("_order", _order(seed)), [s for s in shares if s.gap > 0])
     splits = split_quotas([(s.whole << s.bits) + s.last + 1 for s in shares], shards, seed)
     return F.broadcast(spark.createDataFrame(

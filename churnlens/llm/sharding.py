@@ -134,20 +134,21 @@ def into_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = docs.drop("shard", "slot")
-    sizes = (docs.select(F.xxhash64("text").alias("_group"), text_size().alias("_size"))
+    # The callers' columns travel in one, so that no name of theirs can clash.
+    packed = docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "text")
+    sizes = (packed.select(F.xxhash64("text").alias("_group"), text_size().alias("_size"))
              .groupBy("_group").agg(F.sum("_size").alias("_size")).checkpoint())
     cuts = cut_points(sizes, shards)
     # Slots are numbered within (shard, bin). Bins come from doc_id, so that a
     # large group of copies spreads over all bins of its shard.
-    placed = (docs.withColumn("shard", _shard_of(F.xxhash64("text"), cuts).cast("int"))
-              .withColumn("_bin", F.pmod(F.xxhash64("doc_id"), F.lit(4 * shuffle_width(spark)))))
-    counts = placed.groupBy("shard", "_bin").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("shard").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("shard", "_bin", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("shard", "_bin").orderBy("doc_id")
-    return (placed.withColumn("slot", F.row_number().over(inside).cast("long"))
-            .join(offsets, ["shard", "_bin"])
-            .select(*docs.columns, "shard", (F.col("_before") + F.col("slot") - 1).alias("slot")))
+    placed = packed.select("_doc", "doc_id", _shard_of(F.xxhash64("text"), cuts).cast("int").alias("shard"),
+                           F.pmod(F.xxhash64("doc_id"), F.lit(4 * shuffle_width(spark))).alias("bin"))
+    counts = placed.groupBy("shard", "bin").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("shard", "bin", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("shard", "bin").orderBy("doc_id")
+    return (placed.withColumn("slot", F.row_number().over(inside).cast("long")).join(offsets, ["shard", "bin"])
+            .select("_doc.*", "shard", (F.col("before") + F.col("slot") - 1).alias("slot")))
 
 
 def shard_documents(spark, folder: str, shards: int = 8) -> DataFrame:

@@ -161,7 +161,8 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, distance: int =
     roots = lowest_linked(links)
     member = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root"))
-    component = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored, so that the join below deals the members anew and can split a very large group.
+    component = stored(member.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
     named = member.join(component, "root").select("print", "component_id")
     return prints.join(named, "print").select("doc_id", "print", "component_id")
 

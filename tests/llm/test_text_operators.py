@@ -134,6 +134,25 @@ def test_a_words_chance_sums_over_all_segmentations():
     assert np.exp(language.word_scores(["ab"], language.PieceIndex(pieces), chances)[0, 0]) == pytest.approx(0.5 * 0.2 + 0.3)
 
 
+def test_long_words_sum_over_all_segmentations_too():
+    pieces = ["a", "ab", "b", "ba", "abababababababa"]
+    counts = np.array([[0.0], [1e-7], [0.3], [0.2], [0.3], [0.1], [0.1]])
+    index, chance = language.PieceIndex(pieces), dict(zip(pieces, counts[2:, 0]))
+
+    def total(word):
+        sums = [1.0]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[i] * chance.get(word[i:end], 1e-7 if end - i == 1 else 0) for i in range(end)))
+        return sums[-1]
+
+    for word in ("ab" * 30, "abba" * 20 + "x", "ab" * 12):
+        assert language.word_scores([word], index, counts)[0, 0] == pytest.approx(np.log(total(word)))
+        found = language._expected([word], np.array([2.0]), index, counts)
+        letters = sum(found[i + 2] * len(p) for i, p in enumerate(pieces)) + found[1]
+        assert letters == pytest.approx(2 * len(word))
+    assert np.isfinite(language.word_scores(["ab" * 20_000], index, counts)).all()
+
+
 def test_fingerprints_and_splices(docs, rows, empty):
     found = {r.doc_id: r for r in merkle.compare_with_next(docs).collect()}
     order = sorted(((k, t or "") for k, t, *_ in rows), reverse=True)
@@ -194,6 +213,14 @@ def test_shards_are_even_and_keep_copies_together(docs, rows, empty):
     assert sharding.into_shards(empty).count() == 0
 
 
+def test_sharding_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 7}", i * 3, "b", 1.5) for i in range(40)],
+                                 "doc_id long, text string, _bin long, _before string, _doc double")
+    found = sharding.into_shards(docs)
+    assert found.columns == [*docs.columns, "shard", "slot"]
+    assert sorted(map(tuple, found.drop("shard", "slot").collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_smallest_capacity_is_smallest():
     assert sharding.smallest_capacity([3, 1, 4, 1, 5, 9, 2, 6], 3) == (14, [5, 7])
     assert sharding.smallest_capacity([7], 4) == (7, [])
@@ -251,6 +278,23 @@ def test_edited_benchmark_items_are_found(spark):
     assert all(r.edits <= r.item_words * 0.2 for r in found)
 
 
+def test_phrases_of_few_words_are_found_as_they_are(spark):
+    benchmark = spark.createDataFrame([(1, "one"), (2, "two three"), (3, "four five six"), (4, "a b c d"), (5, "?!")], "item_id long, text string")
+    rows = [(10, "x One, y"), (20, "two x three"), (21, "x two three"), (30, "four five six"), (31, "four five x six"), (40, "A b c d."), (41, "a b c e")]
+    found = decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(10, 1), (21, 2), (30, 3), (40, 4)]
+    assert decontamination.leaks(spark.createDataFrame([], "doc_id long, text string"), benchmark).count() == 0
+    assert decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark.limit(0)).count() == 0
+
+
+def test_unrelated_windows_hardly_ever_collide():
+    draw = np.random.default_rng(2)
+    items = decontamination.Items([(i, " ".join(f"w{n}" for n in draw.integers(0, 2000, 30))) for i in range(200)], decontamination.Search())
+    windows = draw.integers(0, 2000, (2000, 30)) + 1
+    words, starts = np.append(windows.ravel(), np.zeros(8, np.int64)), np.arange(2000) * 30
+    assert items.collide(words, draw.integers(0, 200, 2000), starts).mean() < 0.01
+
+
 def test_short_benchmark_items_are_found_with_their_middle_word_changed(spark):
     benchmark = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(5))) for i in range(30)], "item_id long, text string")
     rows = [(i, f"some words w{i}x0 w{i}x1 changed w{i}x3 w{i}x4 and others") for i in range(30)]
@@ -269,7 +313,7 @@ def test_stages_decide_row_by_row(spark, tmp_path):
     rows += [(None, text, "xx", "s") for text in clean] + [(None, f"{_text('yy', 30)} {item} {_text('yy', 30)}", "yy", "s")]
     folder = str(tmp_path)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, lang string, source string, _row string")
     for i, stage in enumerate((corpus_pipeline.known_language, corpus_pipeline.one_of_each, corpus_pipeline.without_benchmark)):
         stage(spark, docs, folder).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
@@ -278,7 +322,7 @@ def test_stages_decide_row_by_row(spark, tmp_path):
     for stage in (corpus_pipeline.mixed_sources, corpus_pipeline.into_shards):
         docs = stage(spark, docs, folder)
     assert docs.columns[-2:] == ["shard", "slot"] and corpus_pipeline.ROW not in docs.columns
-    assert {r.text for r in docs.collect()} == {*texts, *clean}
+    assert {(r.text, r["_row"]) for r in docs.collect()} == {(t, "kept") for t in (*texts, *clean)}
 
 
 def test_texts_stay_where_no_language_is_learned(spark):
