@@ -17,8 +17,8 @@ from churnlens.llm.common import stored
 #: The least probability of its language at which a text is kept.
 LEAST_SCORE = 0.5
 
-#: The column that holds each row's own number between the stages.
-ROW = "_row"
+#: The column that holds each row's own number between the stages; no other column may have that name.
+ROW = "corpus pipeline row"
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
@@ -48,8 +48,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that repeat a benchmark item."""
-    found = decontamination.leaks(_by_row(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Drop documents that repeat a benchmark item; phrases of under five words are no evidence."""
+    found = decontamination.leaks(_by_row(docs), spark.read.parquet(f"{folder}/benchmark.parquet"),
+                                  decontamination.Search(least_words=5))
     return docs.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti")
 
 
