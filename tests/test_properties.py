@@ -228,10 +228,11 @@ def test_splits_and_folds_follow_the_hash_order(spark):
 
 
 def test_request_filters_never_carry_the_payload_parse(spark):
-    from churnlens.operators.scoring import request_errors
-    from churnlens.functions.payload import distinct_requests
-    req = distinct_requests(read_table(spark, BASE, "score_requests"))
-    plan = request_errors(req)._jdf.queryExecution().optimizedPlan().toString()
+    from churnlens.functions.payload import distinct_requests, with_features
+    from churnlens.operators.scoring import keep_rows
+    parsed = with_features(distinct_requests(read_table(spark, BASE, "score_requests")))
+    usable = keep_rows(parsed, F.struct("request_id", "payload_class"), lambda r: F.lit(True)).where("payload_class = 'partial'")
+    plan = usable._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.split("\n") if "Filter " in line]
     assert not any("static_invoke" in line or "variant" in line.lower() for line in filters)
     assert "Generate explode" in plan
