@@ -40,6 +40,11 @@ def month_start(number: Column) -> Column:
     return F.make_date(F.floor(number / 12).cast("int"), (number % 12 + 1).cast("int"), F.lit(1))
 
 
+def month_micros(number: Column) -> Column:
+    """Start of the month with that number, UTC, in microseconds."""
+    return F.unix_date(month_start(number)).cast("long") * _DAY
+
+
 def timeline(subscribers: DataFrame, updates: DataFrame) -> DataFrame:
     """The extract's customers as events of month 0, then every change in its month."""
     base = base_events(subscribers).withColumn("month", F.lit(0))
@@ -47,27 +52,29 @@ def timeline(subscribers: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def accumulate(events: DataFrame, upto: dict[str, tuple[str, Column]],
-               after: dict[str, tuple[str, Column]] | None = None) -> DataFrame:
+               after: dict[str, tuple[str, Column]] | None = None, stretch: str = "month") -> DataFrame:
     """Add totals over each customer's events in the order of ``pos``.
 
     ``upto`` names totals up to and with each row, ``after`` those of the rows after
-    it, as (max, min or sum; column).
+    it, as (max, min or sum; column). ``stretch`` is a column that rises with ``pos``;
+    a customer's rows are run through one stretch at a time.
     """
     after = after or {}
+    pieces = ["customer_id", stretch]
     dealt = events.select("*", *[part.alias(f"_{c}") for c, (_, part) in (upto | after).items()])
-    sums = dealt.groupBy(*CUSTOMER_MONTH).agg(*[getattr(F, kind)(f"_{c}").alias(c) for c, (kind, _) in (upto | after).items()])
+    sums = dealt.groupBy(*pieces).agg(*[getattr(F, kind)(f"_{c}").alias(c) for c, (kind, _) in (upto | after).items()])
 
     def over(keys: list[str], order: str, last: int) -> dict[str, Column]:
         window = lambda by, end: Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, end)
-        own = "" if order == "month" else "_"
+        own = "" if order == stretch else "_"
         return ({c: getattr(F, kind)(own + c).over(window(F.asc(order), last)) for c, (kind, _) in upto.items()}
                 | {c: getattr(F, kind)(own + c).over(window(F.desc(order), -1)) for c, (kind, _) in after.items()})
 
-    carried = sums.select(*CUSTOMER_MONTH, *[total.alias(f"_carried_{c}") for c, total in over(["customer_id"], "month", -1).items()])
-    joined = dealt.join(carried, CUSTOMER_MONTH)
+    carried = sums.select(*pieces, *[total.alias(f"_carried_{c}") for c, total in over(["customer_id"], stretch, -1).items()])
+    joined = dealt.join(carried, pieces)
     return joined.select(*events.columns, *[
         _JOINED[(upto | after)[c][0]](total, F.col(f"_carried_{c}")).alias(c)
-        for c, total in over(CUSTOMER_MONTH, "pos", 0).items()])
+        for c, total in over(pieces, "pos", 0).items()])
 
 
 def subscriber_history(subscribers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -202,6 +209,12 @@ def action_lift(subscribers: DataFrame, updates: DataFrame, scores: DataFrame, a
     return sums.withColumn("points_saved", round_ratio(gap * 100, a * b))
 
 
+def observed_months(updates: DataFrame, horizon: dt.timedelta) -> tuple[int | None, int | None]:
+    """Numbers of the first and last month whose start has changes before it and the whole horizon after it."""
+    return updates.agg(F.min(month_number(F.unix_micros("changed_at"))) + 1,
+                       F.max(month_number(F.unix_micros("changed_at") - _micros(horizon)))).first()
+
+
 def examples(subscribers: DataFrame, updates: DataFrame, horizon: dt.timedelta = dt.timedelta(days=90)) -> DataFrame:
     """Customers as known at past month starts, labelled by whether they left within the horizon.
 
@@ -209,8 +222,7 @@ def examples(subscribers: DataFrame, updates: DataFrame, horizon: dt.timedelta =
     known one only from when it arrived. Both are carried from month to month, with one
     row per customer and month that brought news, and only then spread over the months.
     """
-    first, last = updates.agg(F.min(month_number(F.unix_micros("changed_at"))) + 1,
-                              F.max(month_number(F.unix_micros("changed_at") - _micros(horizon)))).first()
+    first, last = observed_months(updates, horizon)
     # A change is seen from the first month start at or after it.
     seen = lambda micros: month_number(micros - 1) + 1
     loaded = updates.select("change_id", F.unix_micros("loaded_at").alias("loaded")).distinct()
@@ -239,7 +251,7 @@ def examples(subscribers: DataFrame, updates: DataFrame, horizon: dt.timedelta =
                          *[value(c).alias(f"_{c}") for c in UPDATABLE if c != "churn"]).where(staying())
     start, end = F.greatest("month", F.lit(first)), F.least(F.col("next") - 1, F.lit(last))
     spread = known.where(start <= end).withColumn("month", F.explode(F.sequence(start, end)))
-    at = F.unix_date(month_start(F.col("month"))).cast("long") * _DAY
+    at = month_micros(F.col("month"))
     return spread.select(F.timestamp_micros(at).alias("observed_at"), "customer_id",
                          *[F.col(f"_{c}").alias(c) for c in UPDATABLE if c != "churn"],
                          F.coalesce((F.col("left_at") <= at + _micros(horizon)).cast("int"), F.lit(0)).alias("label"))

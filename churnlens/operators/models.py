@@ -12,21 +12,24 @@ with its feature order and fitted preprocessing statistics.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.functions.columns import NUMERIC_TEXT
 from churnlens.functions.payload import FEATURE_NAMES
 from churnlens.operators.features import FeatureSpec
 from churnlens.operators.ranking import balance_classes, stratified_folds, stratified_split
 from churnlens.session import ensure_checkpoint_dir
+from churnlens.sources.tables import VALUE_DOMAINS
 
 MODEL_NAMES = {"logistic": "Logistic Regression", "forest": "Random Forest", "boosted": "Gradient Boosting"}
 ROW_KEYS = ["customer_id", "_draw"]
@@ -55,8 +58,8 @@ def training_rows(features: DataFrame, test: float = 0.2, seed: int = 42,
     return rows.checkpoint(eager=True)
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=FEATURE_NAMES, outputCol="features", handleInvalid="error")
+def _assembler(names: list[str] = FEATURE_NAMES) -> VectorAssembler:
+    return VectorAssembler(inputCols=names, outputCol="features", handleInvalid="error")
 
 
 def logistic_pipeline(n_train: int, max_iter: int = 1000, c: float = 1.0) -> Pipeline:
@@ -81,9 +84,10 @@ def forest_pipeline(num_trees: int = 150, max_depth: int = 10, seed: int = 42) -
         featureSubsetStrategy="sqrt", bootstrap=True, seed=seed)])
 
 
-def boosted_pipeline(max_iter: int = 100, max_depth: int = 4, step: float = 0.1, seed: int = 42) -> Pipeline:
+def boosted_pipeline(max_iter: int = 100, max_depth: int = 4, step: float = 0.1, seed: int = 42,
+                     names: list[str] = FEATURE_NAMES) -> Pipeline:
     """Assembler then log-loss gradient-boosted trees on unscaled features."""
-    return Pipeline(stages=[_assembler(), GBTClassifier(
+    return Pipeline(stages=[_assembler(names), GBTClassifier(
         featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, stepSize=step,
         lossType="logistic", seed=seed)])
 
@@ -120,6 +124,37 @@ def fit_and_predict(rows: DataFrame, kind: str) -> Fitted:
     return Fitted(kind, model, predict(model, test), n_train, n_test)
 
 
+def state_pipeline(trees: int = 100) -> Pipeline:
+    """Boosted trees on the six columns of a customer's dated state, with their encoding as a stage of its own.
+
+    A missing number is below all others, so that a split can set it apart.
+    """
+    total = "trim(total_charges)"
+    encoded = {"tenure_months": "coalesce(tenure, -1)", "monthly_charge": "coalesce(monthly_charges, -1)",
+               "total_charge": f"coalesce(CASE WHEN {total} RLIKE r'{NUMERIC_TEXT}' THEN CAST({total} AS DOUBLE) END, -1)"}
+    for c in ("contract", "internet_service", "payment_method"):
+        encoded |= {f"{c}_{i}": f"{c} <=> '{level}'" for i, level in enumerate(VALUE_DOMAINS[c])}
+    parts = ", ".join(f"CAST({e} AS DOUBLE) AS {name}" for name, e in encoded.items())
+    return Pipeline(stages=[SQLTransformer(statement=f"SELECT *, {parts} FROM __THIS__"),
+                            *boosted_pipeline(trees, names=list(encoded)).getStages()])
+
+
+def fit_on_states(examples: DataFrame, test_from: Column, horizon: dt.timedelta, path: str, trees: int = 100) -> DataFrame:
+    """Fit ``state_pipeline`` on examples whose outcome was known by ``test_from``, save it, and predict those from then on.
+
+    Without examples of both outcomes there is no model, and predictions are null.
+    """
+    ensure_checkpoint_dir(examples.sparkSession)
+    rows = examples.withColumn("example", F.struct("observed_at", "customer_id")).checkpoint()
+    past, test = rows.where(F.col("observed_at") + F.lit(horizon) <= test_from), rows.where(F.col("observed_at") >= test_from)
+    keep = ["observed_at", "customer_id", "label"]
+    if past.select("label").distinct().count() < 2:
+        return test.select(*keep, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("prediction"))
+    model = state_pipeline(trees).fit(balance_classes(past, key="example").checkpoint())
+    model.write().save(path)
+    return predict(model, test, keep)
+
+
 def cross_validate(train: DataFrame, kind: str = "boosted", k: int = 5, seed: int = 42,
                    make_pipeline=None) -> DataFrame:
     """F1 per stratified fold; each fold is scored by a model fitted on the other folds.

@@ -175,6 +175,59 @@ def score_customer_base(spark, base, model_version="v2.1", log_path=None, model_
     return appended.select("customer_id", "churn_probability", "risk_score", "risk_tier", "model_version", "score_id")
 
 
+def rescore_changed_customers(spark, base, model_version="v2.1", log_path=None, model_path=None, run_at=None):
+    """Score the customers whose data changed since their latest score, append the rows to a score log and return them.
+
+    The log starts where the delivered one ends. ``run_at`` is the moment of the run, by
+    default that of the last load; what was loaded later is left for another run.
+    """
+    from churnlens.operators.scoring import append_scores, customers_to_rescore, score_customers
+    from churnlens.sources.fs import exists
+    from churnlens.sources.tables import SCHEMAS
+    updates, scores = read_table(spark, base, "subscriber_updates"), read_table(spark, base, "customer_risk_scores")
+    path = log_path or work_path(spark, "rescored", folder_key(base))
+    log = scores.unionByName(spark.read.schema(SCHEMAS["customer_risk_scores"]).parquet(path)) if exists(spark, path) else scores
+    when = run_at or updates.agg(F.max("loaded_at")).first()[0] or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    due = customers_to_rescore(read_table(spark, base, "subscribers"), updates, log, when)
+    model, spec = scoring_model(spark, base, model_path)
+    appended = append_scores(spark, score_customers(model, spec, due.drop("previous_score"), model_version), path, log, when)
+    return appended.join(due.select("customer_id", "previous_score"), "customer_id").select(
+        "customer_id", "previous_score", "churn_probability", "risk_score", "risk_tier", "model_version", "score_id")
+
+
+def explain_risk_scores(spark, base, model_path=None):
+    """Up to three attributes per customer that raise its risk most."""
+    from churnlens.operators.scoring import explain_scores
+    model, spec = scoring_model(spark, base, model_path)
+    return explain_scores(model, spec, read_table(spark, base, "subscribers"))
+
+
+def train_on_history(spark, base, horizon_days=90, test_months=6, model_path=None, trees=100):
+    """Train on customers' past states, save the model, and return what it foresees for the last months' states."""
+    from churnlens.operators.history import examples, month_micros, observed_months
+    subscribers, updates = read_table(spark, base, "subscribers"), read_table(spark, base, "subscriber_updates")
+    horizon = dt.timedelta(days=horizon_days)
+    rows = examples(subscribers, updates, horizon)
+    first, last = observed_months(updates, horizon)
+    # Without changes there are no examples, whatever the month.
+    test_from = F.timestamp_micros(month_micros(F.lit(max(first or 0, (last or 0) - test_months + 1))))
+    return mo.fit_on_states(rows, test_from, horizon, model_path or default_model_path(spark, base, "history"), trees)
+
+
+def request_feature_drift(spark, base):
+    """How far the feature values sent with scoring requests are from those of the customer base, per channel."""
+    from churnlens.operators.drift import feature_drift
+    return feature_drift(read_table(spark, base, "score_requests"), build_feature_table(read_table(spark, base, "subscribers"))[0])
+
+
+def risk_alert_stream(spark, base, out_root=None, files_per_trigger=None):
+    """Read the score log as a stream, keep the alert table up to date, and return it."""
+    from churnlens.streaming.alerts import risk_alerts, run_risk_alerts
+    root = out_root or work_path(spark, "risk_alerts", folder_key(base), fresh=True)
+    run_risk_alerts(spark, base, root, files_per_trigger)
+    return risk_alerts(spark, root)
+
+
 def score_request_batch(spark, base, model_path=None):
     """Score the stored requests, each request_id once."""
     from churnlens.operators.scoring import score_requests

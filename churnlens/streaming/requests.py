@@ -23,20 +23,22 @@ from churnlens.functions.payload import UNUSABLE, with_features
 from churnlens.operators.scoring import response_body, score_requests
 from churnlens.session import run_id
 from churnlens.sources.fs import child_dirs, committed, is_dir
-from churnlens.sources.tables import SCHEMAS
+from churnlens.sources.tables import SCHEMAS, table_path
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a stream of its files: a folder's, or all those beside each other that start with its name."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    folder = table_path(base_dir, name)
+    return reader.parquet(folder) if is_dir(spark, folder) else reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)
 
 
 def request_stream(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None,
                    once: bool = True) -> DataFrame:
     """The request log as a stream, each request once (``once=False``: as logged)."""
-    reader = spark.readStream.schema(SCHEMAS["score_requests"])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    folder = f"{base_dir.rstrip('/')}/score_requests.parquet"
-    if is_dir(spark, folder):
-        s = reader.parquet(folder)
-    else:
-        s = reader.option("pathGlobFilter", "score_requests*.parquet").parquet(base_dir)
+    s = table_stream(spark, base_dir, "score_requests", files_per_trigger)
     return s.dropDuplicates(["request_id"]) if once else s
 
 
@@ -91,19 +93,21 @@ def read_scored(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{out_root}/requests").drop("response")
 
 
-def _latest_updates(spark: SparkSession, out_root: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Each key's newest row over one committed attempt per micro-batch."""
+def committed_updates(spark: SparkSession, out_root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of one committed attempt per micro-batch, with ``batch`` and ``attempt``; only batches ``before`` one if given."""
     root = f"{out_root}/updates"
     paths = []
     for b in child_dirs(spark, root):
         done = [a for a in child_dirs(spark, f"{root}/{b}") if committed(spark, f"{root}/{b}/{a}")]
-        if done:
+        if done and (before is None or int(b.removeprefix("batch=")) < before):
             paths.append(f"{root}/{b}/{done[0]}")
-    if not paths:
-        return spark.createDataFrame([], schema)
-    u = spark.read.option("basePath", root).schema(
-        T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
-    ).parquet(*paths)
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+    return spark.read.option("basePath", root).schema(stored).parquet(*paths) if paths else spark.createDataFrame([], stored)
+
+
+def latest_updates(spark: SparkSession, out_root: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Each key's newest row."""
+    u = committed_updates(spark, out_root, schema)
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return u.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch", "attempt")
 
@@ -142,7 +146,7 @@ def run_volume_windows(spark: SparkSession, base_dir: str, out_root: str, files_
 
 def volume_windows(spark: SparkSession, out_root: str) -> DataFrame:
     """Current hourly counts from the stream's sink."""
-    cur = _latest_updates(spark, out_root, ["window_start", "channel", "customer_id"], VOLUME_SCHEMA)
+    cur = latest_updates(spark, out_root, ["window_start", "channel", "customer_id"], VOLUME_SCHEMA)
     return (cur.groupBy("window_start", "channel")
             .agg(F.sum("requests").alias("requests"), F.sum("unusable").alias("unusable"), F.sum("late").alias("late"),
                  F.count("customer_id").alias("distinct_customers"))
@@ -166,4 +170,4 @@ def run_tier_counts(spark: SparkSession, scored_root: str, out_root: str):
 
 def tier_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Current hourly tier counts from the stream's sink."""
-    return _latest_updates(spark, out_root, ["window_start"], TIER_SCHEMA).orderBy("window_start")
+    return latest_updates(spark, out_root, ["window_start"], TIER_SCHEMA).orderBy("window_start")
