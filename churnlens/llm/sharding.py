@@ -127,8 +127,8 @@ def text_size() -> Column:
 def into_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Add ``shard`` (0 up to ``shards`` - 1) and ``slot`` (0, 1, ... within the shard) to every row.
 
-    Equal texts share a shard, null texts too. Existing columns of those names
-    are replaced. Rows that repeat a doc_id get slots of their own. With fewer
+    Equal texts share a shard; null texts share one too, which may be another than
+    that of empty texts. Existing columns of those names are replaced. Rows that repeat a doc_id get slots of their own. With fewer
     groups than shards the last shards stay empty; an empty table stays empty.
     """
     spark = docs.sparkSession

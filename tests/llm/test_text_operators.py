@@ -343,3 +343,20 @@ def test_warc_derivatives_link_to_their_response(spark):
     fields, facts = warc.split_record(bytes(found["metadata"].record))
     assert dict(fields)["WARC-Concurrent-To"] == found["conversion"].record_id
     assert b"source-warc-payload-digest: sha1:X" in facts and b"outlink: http://a.example/b" in facts
+
+
+def test_every_response_has_two_derivatives(spark):
+    """Made-up pages: no header, a broken link, a page said to be in another encoding, repeated rows, and no rows at all."""
+    bodies = {1: b"HTTP/1.1 200 OK\r\n\r\n", 2: b"HTTP/1.1 404 Not Found\r\n\r\n<a href='http://[broken'>x</a>",
+              3: "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<p>caf\u00e9".encode("latin-1")}
+    rows = [(key, bytearray(warc.join_record([("WARC-Type", "response"), ("WARC-Record-ID", f"<urn:uuid:page-{key}>")], body)))
+            for key, body in bodies.items()]
+    responses = spark.createDataFrame(rows + rows[:1], "page_id long, record binary")
+    made = warc.derivatives(responses).collect()
+    assert Counter((r.page_id, r.type) for r in made) == {
+        (key, kind): 1 + (key == 1) for key in bodies for kind in ("metadata", "conversion")}
+    assert all(r.refers_to == f"<urn:uuid:page-{r.page_id}>" for r in made)
+    assert len({r.record_id for r in made}) == 6
+    texts = {r.page_id: warc.split_record(bytes(r.record))[1].decode() for r in made if r.type == "conversion"}
+    assert texts == {1: "", 2: "x", 3: "caf\u00e9"}
+    assert warc.derivatives(responses.limit(0)).count() == 0
