@@ -37,11 +37,6 @@ def latest_scores(subscribers: DataFrame, scores: DataFrame, model_version: str
     return latest_score_per_customer(scores, model_version).join(ids, "customer_id", "inner")
 
 
-def customers_with_latest(subscribers: DataFrame, scores: DataFrame, how: str = "left") -> DataFrame:
-    """Distinct customers with their latest score columns (null when never scored)."""
-    return distinct_customers(subscribers).join(latest_score_per_customer(scores), "customer_id", how)
-
-
 def customer_scores(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
     """Customers joined to every one of their score rows (one row per score)."""
     cust = distinct_customers(subscribers, ["customer_id", "contract", "internet_service",

@@ -94,8 +94,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-
-
-def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables at once, in the order named."""
-    return [read_table(spark, base_dir, n) for n in names]
