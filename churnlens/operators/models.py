@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from churnlens.functions.columns import NUMERIC_TEXT
 from churnlens.functions.payload import FEATURE_NAMES
 from churnlens.operators.features import FeatureSpec
+from churnlens.operators.changes import UPDATABLE
 from churnlens.operators.ranking import balance_classes, stratified_folds, stratified_split
 from churnlens.session import ensure_checkpoint_dir
 from churnlens.sources.tables import VALUE_DOMAINS
 
 MODEL_NAMES = {"logistic": "Logistic Regression", "forest": "Random Forest", "boosted": "Gradient Boosting"}
 ROW_KEYS = ["customer_id", "_draw"]
+STATE = [c for c in UPDATABLE if c != "churn"]
 
 
 def training_rows(features: DataFrame, test: float = 0.2, seed: int = 42,
@@ -127,7 +129,7 @@ def fit_and_predict(rows: DataFrame, kind: str) -> Fitted:
 def state_pipeline(trees: int = 100) -> Pipeline:
     """Boosted trees on the six columns of a customer's dated state, with their encoding as a stage of its own.
 
-    A missing number is below all others, so that a split can set it apart.
+    A missing number is below all others, so that a split can set it apart. Rows to fit on have a ``weight``.
     """
     total = "trim(total_charges)"
     encoded = {"tenure_months": "coalesce(tenure, -1)", "monthly_charge": "coalesce(monthly_charges, -1)",
@@ -135,14 +137,21 @@ def state_pipeline(trees: int = 100) -> Pipeline:
     for c in ("contract", "internet_service", "payment_method"):
         encoded |= {f"{c}_{i}": f"{c} <=> '{level}'" for i, level in enumerate(VALUE_DOMAINS[c])}
     parts = ", ".join(f"CAST({e} AS DOUBLE) AS {name}" for name, e in encoded.items())
-    return Pipeline(stages=[SQLTransformer(statement=f"SELECT *, {parts} FROM __THIS__"),
-                            *boosted_pipeline(trees, names=list(encoded)).getStages()])
+    *assemble, boosted = boosted_pipeline(trees, names=list(encoded)).getStages()
+    return Pipeline(stages=[SQLTransformer(statement=f"SELECT *, {parts} FROM __THIS__"), *assemble, boosted.setWeightCol("weight")])
+
+
+def weighted_states(examples: DataFrame) -> DataFrame:
+    """One row per state and outcome, with the number of such examples as its ``weight``."""
+    return examples.groupBy(*STATE, "label").agg(F.count("*").cast("double").alias("weight"))
 
 
 def fit_on_states(examples: DataFrame, test_from: Column, horizon: dt.timedelta, path: str, trees: int = 100) -> DataFrame:
     """Fit ``state_pipeline`` on examples whose outcome was known by ``test_from``, save it, and predict those from then on.
 
-    Without examples of both outcomes there is no model, and predictions are null.
+    A customer's state stays the same from month to month until it changes, so equal examples
+    are fitted as one row that weighs as many. Without examples of both outcomes there is no
+    model, and predictions are null.
     """
     ensure_checkpoint_dir(examples.sparkSession)
     rows = examples.withColumn("example", F.struct("observed_at", "customer_id")).checkpoint()
@@ -150,7 +159,7 @@ def fit_on_states(examples: DataFrame, test_from: Column, horizon: dt.timedelta,
     keep = ["observed_at", "customer_id", "label"]
     if past.select("label").distinct().count() < 2:
         return test.select(*keep, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("prediction"))
-    model = state_pipeline(trees).fit(balance_classes(past, key="example").checkpoint())
+    model = state_pipeline(trees).fit(weighted_states(balance_classes(past, key="example")).checkpoint())
     model.write().save(path)
     return predict(model, test, keep)
 

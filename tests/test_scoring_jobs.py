@@ -168,6 +168,15 @@ def test_training_on_history_foresees_later_months(spark, tmp_path):
     assert {(r.observed_at, r.customer_id): r.probability for r in again}.items() >= {(r.observed_at, r.customer_id): r.probability for r in got}.items()
 
 
+def test_equal_examples_are_fitted_as_one_row_of_their_weight(spark):
+    state = (5, "One year", "DSL", "Mailed check", Decimal("20.50"), None)
+    columns = "customer_id string, tenure int, contract string, internet_service string, payment_method string, " \
+              "monthly_charges decimal(8,2), total_charges string, label int"
+    rows = spark.createDataFrame([("a", *state, 0)] * 7 + [("b", *state, 0), ("b", *state, 1), ("c", 6, *state[1:], 0)], columns)
+    got = mo.weighted_states(rows).select("tenure", "label", "weight").collect()
+    assert sorted(map(tuple, got)) == [(5, 0, 8.0), (5, 1, 1.0), (6, 0, 1.0)]
+
+
 def test_no_model_where_the_past_has_one_outcome(spark, tmp_path):
     got = modelling.train_on_history(spark, TINY, test_months=100, model_path=str(tmp_path / "model")).collect()
     assert got and all(r.probability is None and r.prediction is None for r in got)
