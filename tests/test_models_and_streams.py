@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import threading
 from collections import defaultdict
 
 import pandas as pd
@@ -167,6 +168,15 @@ def test_cross_validation_laws(spark, small_model):
     assert abs(cv[0].std_f1 - (sum((v - mean) ** 2 for v in f1) / 5) ** 0.5) < 1e-12
 
 
+def test_folds_of_a_small_table_are_fitted_side_by_side(spark, small_model):
+    all_there = threading.Barrier(3, timeout=60)
+
+    def pipeline(n):
+        all_there.wait()
+        return mo.boosted_pipeline(max_iter=1)
+    assert len(mo.cross_validate(small_model[3].where("split = 'train'"), k=3, make_pipeline=pipeline).collect()) == 3
+
+
 def test_base_scores_append_with_new_ids(spark, small_model, tmp_path):
     path = small_model[2]
     log = str(tmp_path / "scores")
