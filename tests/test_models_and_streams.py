@@ -177,6 +177,14 @@ def test_folds_of_a_small_table_are_fitted_side_by_side(spark, small_model):
     assert len(mo.cross_validate(small_model[3].where("split = 'train'"), k=3, make_pipeline=pipeline).collect()) == 3
 
 
+def test_forest_keeps_nodes_of_few_rows_and_stays_the_same(spark, small_model):
+    kept = [mo.pipeline_for("forest", n).getStages()[-1].getCacheNodeIds() for n in (1_000, 10**8)]
+    assert kept == [True, False]
+    rows = small_model[3].where("split = 'train'")
+    found = [mo.forest_pipeline(5, 6, n_train=n).fit(rows).stages[-1].toDebugString.split("\n", 1)[1] for n in (None, 1_000)]
+    assert found[0] == found[1]
+
+
 def test_base_scores_append_with_new_ids(spark, small_model, tmp_path):
     path = small_model[2]
     log = str(tmp_path / "scores")
