@@ -48,6 +48,19 @@ def test_training_rows_balance_then_split(small_model):
     assert counts["test"] == -(-total * 2 // 10)
 
 
+def test_training_rows_read_labels_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def label(i):
+        read.add(1)
+        return int(i % 4 == 0)
+
+    customers = spark.range(2_000, numPartitions=2).select(F.format_string("c%05d", "id").alias("customer_id"), label("id").alias("label"), "id")
+    mo.training_rows(customers)
+    assert read.value <= 2 * 2_000
+
+
 def test_saved_model_scores_the_same(spark, small_model):
     model, spec, path, _ = small_model
     loaded, spec2 = mo.load_scoring_model(spark, path)
