@@ -37,6 +37,7 @@ from churnlens.sources.tables import VALUE_DOMAINS
 MODEL_NAMES = {"logistic": "Logistic Regression", "forest": "Random Forest", "boosted": "Gradient Boosting"}
 ROW_KEYS = ["customer_id", "_draw"]
 ROWS_AT_ONCE = 5_000_000  # folds are fitted side by side up to so many rows in all
+ROWS_A_TASK = 250_000  # of training rows
 KEPT_NODES = 1_000_000_000  # rows x trees, of four bytes each
 STATE = [c for c in UPDATABLE if c != "churn"]
 
@@ -65,7 +66,18 @@ def training_rows(features: DataFrame, test: float = 0.2, seed: int = 42,
         test_ids = split.where("split = 'test'").select("customer_id", "label", F.lit(-1).cast("long").alias("_draw"))
         rows = (bal.withColumn("split", F.lit("train")).unionByName(test_ids.withColumn("split", F.lit("test")))
                 .join(features.drop("label"), "customer_id"))
-    return rows.checkpoint(eager=True)
+    return _dealt_evenly(rows, 2 * labels.count()).checkpoint(eager=True)
+
+
+def _dealt_evenly(rows: DataFrame, at_most: int) -> DataFrame:
+    """Rows in as many equal parts as keep every core busy with no task above ``ROWS_A_TASK``.
+
+    Fits read their rows hundreds of times, and the shuffles before leave fewer and larger
+    parts than that. What fits into one part per core stays as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(at_most / (cores * ROWS_A_TASK))
+    return rows.repartition(cores * waves, *ROW_KEYS) if waves > 1 else rows
 
 
 def _assembler(names: list[str] = FEATURE_NAMES) -> VectorAssembler:

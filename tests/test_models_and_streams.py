@@ -48,7 +48,7 @@ def test_training_rows_balance_then_split(small_model):
     assert counts["test"] == -(-total * 2 // 10)
 
 
-def test_training_rows_read_labels_once(spark):
+def test_training_rows_read_labels_once_and_lie_in_small_equal_parts(spark, monkeypatch):
     read = spark.sparkContext.accumulator(0)
 
     @F.udf("int")
@@ -57,8 +57,12 @@ def test_training_rows_read_labels_once(spark):
         return int(i % 4 == 0)
 
     customers = spark.range(2_000, numPartitions=2).select(F.format_string("c%05d", "id").alias("customer_id"), label("id").alias("label"), "id")
-    mo.training_rows(customers)
+    whole = mo.training_rows(customers)
     assert read.value <= 2 * 2_000
+    monkeypatch.setattr(mo, "ROWS_A_TASK", 50)
+    dealt = mo.training_rows(customers)
+    assert max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()) <= 2 * 50
+    assert sorted(dealt.collect()) == sorted(whole.collect())
 
 
 def test_saved_model_scores_the_same(spark, small_model):
