@@ -112,7 +112,8 @@ def _tier_frame(spark: SparkSession) -> DataFrame:
 
 
 def _scored(subscribers: DataFrame, scores: DataFrame, cols: list[str]) -> DataFrame:
-    cust = distinct_customers(subscribers, cols)
+    # Few columns of a large table look small enough to be sent to every task, through the driver.
+    cust = distinct_customers(subscribers, cols).hint("merge")
     return latest_score_per_customer(scores).join(cust, "customer_id")
 
 
@@ -161,7 +162,7 @@ def tier_profile(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
 def _with_latest_tier(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
     latest = latest_score_per_customer(scores).select("customer_id", "risk_tier")
     cust = distinct_customers(subscribers, ["churn", "tenure", "monthly_charges"])
-    return cust.join(latest, "customer_id", "left")
+    return cust.join(latest.hint("merge"), "customer_id", "left")
 
 
 def dashboard_kpis(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
@@ -184,8 +185,8 @@ def revenue_at_risk(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
 
 def high_value_at_risk(subscribers: DataFrame, scores: DataFrame, q: float = 0.75) -> DataFrame:
     """At-risk customers above the at-risk group's own q-th charge percentile."""
-    rows = _scored(subscribers, scores, ["monthly_charges"]).where(F.col("risk_tier").isin(*AT_RISK_TIERS))
     from churnlens.operators.quantiles import exact_quantile
+    rows = _scored(subscribers, scores, ["monthly_charges"]).where(F.col("risk_tier").isin(*AT_RISK_TIERS))
     threshold = exact_quantile(rows, "monthly_charges", q)
     above = F.col("monthly_charges").cast("double") > F.lit(threshold).cast("double")
     return (rows

@@ -211,7 +211,7 @@ def latest_model_runs(performance: DataFrame) -> DataFrame:
 
 def revenue_at_risk_by_segment(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
     """Monthly revenue at risk per contract and internet service, from latest scores."""
-    cust = distinct_customers(subscribers, ["customer_id", "contract", "internet_service", "monthly_charges"])
+    cust = distinct_customers(subscribers, ["customer_id", "contract", "internet_service", "monthly_charges"]).hint("merge")
     rows = latest_score_per_customer(scores).select("customer_id", "risk_tier").join(cust, "customer_id")
     at_risk = F.col("risk_tier").isin(*AT_RISK_TIERS)
     return (rows.groupBy("contract", "internet_service")

@@ -33,7 +33,8 @@ def latest_score_per_customer(scores: DataFrame, model_version: str | None = Non
 
 def latest_scores(subscribers: DataFrame, scores: DataFrame, model_version: str | None = None) -> DataFrame:
     """Latest score of every customer present in the extract."""
-    ids = distinct_customers(subscribers, [])
+    # One column of a large table looks small enough to be sent to every task, through the driver.
+    ids = distinct_customers(subscribers, []).hint("merge")
     return latest_score_per_customer(scores, model_version).join(ids, "customer_id", "inner")
 
 
@@ -48,7 +49,7 @@ def customer_scores(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
 
 def at_risk_customers(subscribers: DataFrame, scores: DataFrame, tiers=AT_RISK_TIERS) -> DataFrame:
     """Customers whose latest stored tier is High or Critical."""
-    cust = distinct_customers(subscribers, ["customer_id", "monthly_charges"])
+    cust = distinct_customers(subscribers, ["customer_id", "monthly_charges"]).hint("merge")
     latest = latest_score_per_customer(scores).where(F.col("risk_tier").isin(*tiers))
     return latest.join(cust, "customer_id").select(
         "customer_id", "monthly_charges", "churn_probability", "risk_score", "risk_tier", "score_id")

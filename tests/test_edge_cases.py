@@ -170,6 +170,15 @@ def test_empty_tier_is_zero_in_distribution_and_absent_in_revenue(spark):
     assert [r.risk_tier for r in reports.revenue_by_tier(d, s).collect()] == ["Low Risk"]
 
 
+def test_customers_are_not_sent_to_every_task_to_find_their_scores(spark, tmp_path):
+    subs = subscribers(spark, [{"customer_id": "a", "monthly_charges": Decimal("10.00")}, {"customer_id": "b", "monthly_charges": Decimal("30.00")}])
+    scores = score_rows(spark, [(1, "a", Decimal("0.6000"), Decimal("60.0"), "High Risk", "v1", None), (2, "b", Decimal("0.8000"), Decimal("80.0"), "Critical Risk", "v1", None)])
+    subs.write.parquet(f"{tmp_path}/subscribers")  # files have a known size, which is what makes Spark send a table
+    subs = spark.read.parquet(f"{tmp_path}/subscribers")
+    for report in (ins.revenue_at_risk, ins.dashboard_kpis, sc.latest_scores, sc.at_risk_customers, reports.revenue_at_risk_by_segment):
+        assert "Broadcast" not in report(subs, scores)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_action_tier_counts_a_score_at_midnight_ending_the_day(spark):
     acts = spark.createDataFrame([(1, "c", "Escalation", dt.date(2025, 3, 1), None, "Retained", None)],
                                  SCHEMAS["retention_actions"])
