@@ -16,6 +16,7 @@ from churnlens.functions.columns import (AT_RISK_TIERS, TIERS, count_where, idiv
 from churnlens.functions.sqltext import DISTINCT_SUBSCRIBERS as _DS, latest_scores_sql as _latest
 from churnlens.operators.customers import distinct_customers
 from churnlens.operators.scores import latest_score_per_customer
+from churnlens.session import ensure_checkpoint_dir
 
 _UNIT = 1_000_000  # histogram arithmetic unit: a millionth
 
@@ -184,9 +185,14 @@ def revenue_at_risk(subscribers: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def high_value_at_risk(subscribers: DataFrame, scores: DataFrame, q: float = 0.75) -> DataFrame:
-    """At-risk customers above the at-risk group's own q-th charge percentile."""
+    """At-risk customers above the at-risk group's own q-th charge percentile.
+
+    Their charges are kept, since the percentile and the sums both read them.
+    """
     from churnlens.operators.quantiles import exact_quantile
+    ensure_checkpoint_dir(subscribers.sparkSession)
     rows = _scored(subscribers, scores, ["monthly_charges"]).where(F.col("risk_tier").isin(*AT_RISK_TIERS))
+    rows = rows.select("monthly_charges").checkpoint()
     threshold = exact_quantile(rows, "monthly_charges", q)
     above = F.col("monthly_charges").cast("double") > F.lit(threshold).cast("double")
     return (rows

@@ -177,6 +177,7 @@ def test_customers_are_not_sent_to_every_task_to_find_their_scores(spark, tmp_pa
     subs = spark.read.parquet(f"{tmp_path}/subscribers")
     for report in (ins.revenue_at_risk, ins.dashboard_kpis, sc.latest_scores, sc.at_risk_customers, reports.revenue_at_risk_by_segment):
         assert "Broadcast" not in report(subs, scores)._jdf.queryExecution().executedPlan().toString()
+    assert tuple(ins.high_value_at_risk(subs, scores).first()) == (25.0, 1, Decimal("30.00"))
 
 
 def test_action_tier_counts_a_score_at_midnight_ending_the_day(spark):
