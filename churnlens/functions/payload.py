@@ -35,15 +35,16 @@ UNUSABLE = ["unparseable", "not_object", "bad_value"]
 def with_parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_v``, the payload as a VARIANT, null when its text is not exactly one JSON value.
 
-    The parser stops after the first value, so the text is read once inside a list
-    and once as an object's value. After a value, only a comma can go on in both,
-    and then one needs a value and the other a key. Of repeated keys the last counts.
+    The parser stops after the first value, so the text is read as the first item of a
+    list whose second is the text's own hash. Whatever else the text holds, the hash is
+    then missing or in another place. Of repeated keys the last counts.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return (df.withColumn("_list", F.expr(f"try_parse_json(concat('[', {payload}, ']'))"))
-            .withColumn("_member", F.expr(f"try_parse_json(concat('{{\"a\":', {payload}, '}}'))"))
-            .withColumn("_v", F.expr("CASE WHEN _list IS NOT NULL THEN try_variant_get(_member, '$.a', 'variant') END"))
-            .drop("_list", "_member"))
+    return (df.withColumn("_hash", F.xxhash64(payload))
+            .withColumn("_list", F.expr(f"try_parse_json(concat('[', {payload}, ',', _hash, ']'))"))
+            .withColumn("_v", F.expr("CASE WHEN try_variant_get(_list, '$[1]', 'bigint') = _hash "
+                                     "THEN try_variant_get(_list, '$[0]', 'variant') END"))
+            .drop("_hash", "_list"))
 
 
 def as_text_map(v: str = "_v") -> Column:
@@ -59,28 +60,25 @@ def with_features(df, payload: str = "payload", names: list[str] = FEATURE_NAMES
     """Add ``_v`` (parsed) and ``_m`` (text map), per-feature values in columns named
     like the features, ``features_supplied``, ``payload_class`` and ``with_unknown_keys``.
 
-    The payload is parsed once per row in each of two settings. The features are read as one array by a
-    higher-order ``transform`` over the name list, so each lookup and numeric
-    check is written once and the generated code stays small.
+    The payload is parsed once per row. One cast to a struct finds all features, whatever
+    their number, and a second one to a map tells which keys are there, also without a value.
     """
-    known = F.array(*[F.lit(n) for n in names])
+    known = ", ".join(f"`{n}`: string" for n in names)
     out = (with_parsed(df, payload).withColumn("_m", as_text_map("_v"))
-           .withColumn("_x", F.transform(known, lambda n: F.trim(F.element_at(F.col("_m"), n))))
-           .withColumn("_p", F.transform(known, lambda n: F.map_contains_key(F.col("_m"), n))))
-    out = out.withColumn("_x", F.transform("_x", lambda t: F.when(t.rlike(NUMERIC_TEXT), t.cast("double"))))
+           .withColumn("_f", F.expr(f"try_variant_get(_v, '$', 'struct<{known}>')"))
+           .withColumn("_x", F.when(F.col("_m").isNotNull(), F.array(*[F.col(f"_f.`{n}`") for n in names])))
+           .withColumn("_x", F.transform("_x", lambda t: F.when(F.trim(t).rlike(NUMERIC_TEXT), F.trim(t).cast("double")))))
     is_object = F.col("_m").isNotNull()
-    supplied = F.size(F.filter("_p", lambda p: p))
-    any_bad = F.exists(F.arrays_zip(F.col("_p").alias("p"), F.col("_x").alias("x")),
-                       lambda z: z["p"] & z["x"].isNull())
+    supplied = F.size(F.filter(F.map_keys("_m"), lambda k: k.isin(names)))
     out = (out.withColumn("features_supplied", F.when(is_object, supplied).cast("int"))
-           .withColumn("_bad", F.coalesce(any_bad, F.lit(False))))
+           .withColumn("_numbers", F.size(F.array_compact("_x"))))
     cls = (F.when(F.col("_v").isNull(), "unparseable").when(~is_object, "not_object")
-           .when(F.col("_bad"), "bad_value").when(F.col("features_supplied") == 0, "no_features")
+           .when(F.col("_numbers") < F.col("features_supplied"), "bad_value").when(F.col("features_supplied") == 0, "no_features")
            .when(F.col("features_supplied") == len(names), "complete").otherwise("partial"))
-    unknown = F.coalesce(is_object & (F.size(F.array_except(F.map_keys("_m"), known)) > 0), F.lit(False))
+    unknown = F.coalesce(F.size("_m") > F.col("features_supplied"), F.lit(False))
     return (out.withColumn("payload_class", cls).withColumn("with_unknown_keys", unknown)
             .withColumns({n: F.col("_x")[i] for i, n in enumerate(names)})
-            .drop("_p", "_bad"))
+            .drop("_f", "_numbers"))
 
 
 def distinct_requests(requests, partitions: int | None = None):

@@ -264,6 +264,14 @@ def test_payloads_must_be_one_json_value(spark):
     assert {r.payload: r.payload_class for r in rows} == bodies
 
 
+def test_payloads_are_parsed_once(spark):
+    from churnlens.functions.payload import with_features
+    rows = with_features(spark.createDataFrame([('{"tenure": 1, "gender": null, "other": 2}',)], "payload string"))  # made up
+    assert rows._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1
+    row = rows.first()
+    assert (row.features_supplied, row.payload_class, row.with_unknown_keys, row.tenure) == (2, "bad_value", True, 1.0)
+
+
 def test_oversized_amounts_are_no_numbers(spark):
     from churnlens.functions.columns import parse_money_text, round_ratio
     df = spark.createDataFrame([("123456789.00",), (" 12.5 ",)], "t string")
