@@ -9,11 +9,15 @@ No score is ever paired with a change.
 Running totals are taken in two steps. Every customer's months are summed up first
 and the sums carried from month to month; then each month's rows are run through on
 their own. So a customer with very many changes is spread over its months.
+
+Rows with states grow as they are sorted, so they lie in parts by their number rather
+than by the size of what was shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +27,7 @@ from churnlens.operators.changes import UPDATABLE, base_events, change_events, p
 from churnlens.operators.customers import distinct_customers
 
 CUSTOMER_MONTH = ["customer_id", "month"]
+EVENTS_A_TASK = 100_000
 _DAY = 86_400_000_000  # microseconds
 _AFTER_CHANGES = (1 << 63) - 1  # place of other events among changes of the same moment
 _JOINED = {"max": F.greatest, "min": F.least,
@@ -51,18 +56,26 @@ def timeline(subscribers: DataFrame, updates: DataFrame) -> DataFrame:
     return base.unionByName(change_events(updates).withColumn("month", month_number("pos.t")))
 
 
-def accumulate(events: DataFrame, upto: dict[str, tuple[str, Column]],
-               after: dict[str, tuple[str, Column]] | None = None, stretch: str = "month") -> DataFrame:
+def parts_for(*tables: DataFrame) -> int:
+    """In how many parts the rows of these tables lie as events, with some ``EVENTS_A_TASK`` in each."""
+    width = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(width, math.ceil(sum(t.count() for t in tables) / EVENTS_A_TASK))
+
+
+def accumulate(events: DataFrame, upto: dict[str, tuple[str, Column]], after: dict[str, tuple[str, Column]] | None = None,
+               stretch: str = "month", parts: int | None = None) -> DataFrame:
     """Add totals over each customer's events in the order of ``pos``.
 
     ``upto`` names totals up to and with each row, ``after`` those of the rows after
     it, as (max, min or sum; column). ``stretch`` is a column that rises with ``pos``;
-    a customer's rows are run through one stretch at a time.
+    a customer's rows are run through one stretch at a time. The sums of the stretches
+    lie in ``parts`` parts, if given.
     """
     after = after or {}
     pieces = ["customer_id", stretch]
     dealt = events.select("*", *[part.alias(f"_{c}") for c, (_, part) in (upto | after).items()])
     sums = dealt.groupBy(*pieces).agg(*[getattr(F, kind)(f"_{c}").alias(c) for c, (kind, _) in (upto | after).items()])
+    sums = sums.repartition(parts, "customer_id") if parts else sums
 
     def over(keys: list[str], order: str, last: int) -> dict[str, Column]:
         window = lambda by, end: Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, end)
@@ -144,16 +157,16 @@ def monthly_trend(subscribers: DataFrame, updates: DataFrame) -> DataFrame:
         pct_half_up(F.col("lost"), previous).alias("churn_pct")).orderBy("month")
 
 
-def _left_after(events: DataFrame, moments: DataFrame, upto: dict | None = None) -> DataFrame:
+def _left_after(events: DataFrame, moments: DataFrame, parts: int, upto: dict | None = None) -> DataFrame:
     """Events ``moments`` (customer_id, t, other columns) with their customer's state and ``left_at``, when it next left."""
     others = [c for c in moments.columns if c not in ("customer_id", "t")]
     probes = moments.select(
         "customer_id", F.struct("t", F.lit(_AFTER_CHANGES).alias("i")).alias("pos"), month_number("t").alias("month"),
         F.lit("probe").alias("op"), *others)
-    rows = events.unionByName(probes, allowMissingColumns=True).repartition(*CUSTOMER_MONTH)
+    rows = events.unionByName(probes, allowMissingColumns=True).repartition(parts, *CUSTOMER_MONTH)
     left = F.when((F.col("op") == "upsert") & is_exactly("churn", "Yes") & F.col("change_id").isNotNull(), F.col("pos.t"))
     states = {c: ("max", part) for c, part in state_parts(["churn"]).items()}
-    return accumulate(rows, states | (upto or {}), {"left_at": ("min", left)}).where("op = 'probe'")
+    return accumulate(rows, states | (upto or {}), {"left_at": ("min", left)}, parts=parts).where("op = 'probe'")
 
 
 def _micros(span: dt.timedelta) -> int:
@@ -174,7 +187,7 @@ def score_backtest(subscribers: DataFrame, updates: DataFrame, scores: DataFrame
     events = timeline(subscribers, updates).select("customer_id", "pos", "month", "op", "change_id", "churn")
     moments = scores.where(F.unix_micros("scored_at") + _micros(horizon) <= _last_change(updates)).select(
         "customer_id", F.unix_micros("scored_at").alias("t"), "model_version", "risk_tier", "churn_probability")
-    counted = _left_after(events, moments).where(staying())
+    counted = _left_after(events, moments, parts_for(subscribers, updates, scores)).where(staying())
     left = F.coalesce(F.col("left_at") <= F.col("pos.t") + _micros(horizon), F.lit(False))
     sums = counted.groupBy("model_version", "risk_tier").agg(
         F.count("*").alias("scores"), F.count_if(left).alias("churned"), F.sum("churn_probability").alias("p"))
@@ -198,7 +211,7 @@ def action_lift(subscribers: DataFrame, updates: DataFrame, scores: DataFrame, a
         "customer_id", (F.unix_micros("scored_at") + _micros(window)).alias("t"), "risk_tier",
         F.floor(F.unix_micros("scored_at") / _DAY).alias("scored_day"))
     counted = _left_after(events.unionByName(contacts, allowMissingColumns=True), moments,
-                          {"contacted_on": ("max", F.col("day"))}).where(staying())
+                          parts_for(subscribers, updates, scores, actions), {"contacted_on": ("max", F.col("day"))}).where(staying())
     contacted = F.coalesce(F.col("contacted_on") >= F.col("scored_day"), F.lit(False))
     left = F.coalesce(F.col("left_at") <= F.col("pos.t") + _micros(horizon), F.lit(False))
     sums = counted.groupBy("risk_tier").agg(

@@ -183,3 +183,20 @@ def test_no_changes(spark, tables):
     for made in (history.monthly_trend(tables["subscribers"], none), history.examples(tables["subscribers"], none),
                  history.score_backtest(tables["subscribers"], none, tables["score_rows"])):
         assert made.count() == 0
+
+
+@pytest.mark.parametrize("job", ["score_backtest"])
+def test_scores_lie_in_parts_by_their_number(tables, monkeypatch, job):
+    parts, left_after = [], history._left_after
+
+    def counted(*args):
+        rows = left_after(*args)
+        parts.append(rows.rdd.getNumPartitions())
+        return rows
+
+    monkeypatch.setattr(history, "EVENTS_A_TASK", 50)
+    monkeypatch.setattr(history, "_left_after", counted)
+    logs = [tables["score_rows"], tables["action_rows"]][:2 if job == "action_lift" else 1]
+    getattr(history, job)(tables["subscribers"], tables["updates"], *logs)
+    rows = sum(t.count() for t in (tables["subscribers"], tables["updates"], *logs))
+    assert parts == [-(-rows // 50)]
