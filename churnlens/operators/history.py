@@ -96,11 +96,12 @@ def subscriber_history(subscribers: DataFrame, updates: DataFrame) -> DataFrame:
     Of changes at the same moment only the state after the last one shows. A deleted
     customer has no row until an upsert creates it again.
     """
-    events = timeline(subscribers, updates).repartition(*CUSTOMER_MONTH)
+    parts = parts_for(subscribers, updates)
+    events = timeline(subscribers, updates).repartition(parts, *CUSTOMER_MONTH)
     following = F.lead("pos.t").over(Window.partitionBy(*CUSTOMER_MONTH).orderBy("pos"))
     events = events.withColumn("_shown", (F.col("op") == "upsert") & (F.coalesce(following > F.col("pos.t"), F.lit(True))))
     states = accumulate(events, {c: ("max", part) for c, part in state_parts().items()}
-                        | {"version": ("sum", F.col("_shown").cast("int"))}, {"next": ("min", F.col("pos.t"))})
+                        | {"version": ("sum", F.col("_shown").cast("int"))}, {"next": ("min", F.col("pos.t"))}, parts=parts)
     return states.where("_shown").select(
         "customer_id", F.col("version").cast("int").alias("version"),
         F.when(F.col("change_id").isNotNull(), F.timestamp_micros("pos.t")).alias("valid_from"),

@@ -200,3 +200,9 @@ def test_scores_lie_in_parts_by_their_number(tables, monkeypatch, job):
     getattr(history, job)(tables["subscribers"], tables["updates"], *logs)
     rows = sum(t.count() for t in (tables["subscribers"], tables["updates"], *logs))
     assert parts == [-(-rows // 50)]
+
+
+def test_periods_lie_in_parts_by_their_number(tables, monkeypatch):
+    monkeypatch.setattr(history, "EVENTS_A_TASK", 20)
+    rows = tables["subscribers"].count() + tables["updates"].count()
+    assert history.subscriber_history(tables["subscribers"], tables["updates"]).rdd.getNumPartitions() == -(-rows // 20)
