@@ -185,7 +185,7 @@ def test_no_changes(spark, tables):
         assert made.count() == 0
 
 
-@pytest.mark.parametrize("job", ["score_backtest"])
+@pytest.mark.parametrize("job", ["score_backtest", "action_lift"])
 def test_scores_lie_in_parts_by_their_number(tables, monkeypatch, job):
     parts, left_after = [], history._left_after
 
