@@ -52,21 +52,28 @@ def training_rows(features: DataFrame, test: float = 0.2, seed: int = 42,
 
     Balancing and splitting read the labels several times. They are kept, so that the
     features are worked out once for them and once for the rows.
+
+    A customer's draws in the same part are kept as one row and told apart on reading. The
+    first of them has their number as its ``weight`` and the others have 0.
     """
     ensure_checkpoint_dir(features.sparkSession)
     labels = features.select("customer_id", "label").checkpoint()
     if balance_before_split:
         bal = balance_classes(labels, seed=seed)
         drawn = bal.withColumn("_draw", F.coalesce("draw_id", F.lit(-1))).drop("draw_id")
-        rows = stratified_split(drawn, "label", ROW_KEYS, test, seed).join(features.drop("label"), "customer_id")
+        rows = stratified_split(drawn, "label", ROW_KEYS, test, seed)
     else:
         split = stratified_split(labels, "label", ["customer_id"], test, seed)
         train_ids = split.where("split = 'train'").select("customer_id", "label")
         bal = balance_classes(train_ids, seed=seed).withColumn("_draw", F.coalesce("draw_id", F.lit(-1))).drop("draw_id")
         test_ids = split.where("split = 'test'").select("customer_id", "label", F.lit(-1).cast("long").alias("_draw"))
-        rows = (bal.withColumn("split", F.lit("train")).unionByName(test_ids.withColumn("split", F.lit("test")))
-                .join(features.drop("label"), "customer_id"))
-    return _dealt_evenly(rows, 2 * labels.count()).checkpoint(eager=True)
+        rows = bal.withColumn("split", F.lit("train")).unionByName(test_ids.withColumn("split", F.lit("test")))
+    drawn_once = (rows.repartition("customer_id").groupBy("customer_id", "label", "split")
+                  .agg(F.array_sort(F.collect_list("_draw")).alias("_draws")).join(features.drop("label"), "customer_id"))
+    kept = _dealt_evenly(drawn_once, 2 * labels.count()).checkpoint(eager=True)
+    weight = F.when(F.col("_place") == 0, F.size("_draws")).otherwise(0).cast("double")
+    return (kept.select("*", F.posexplode("_draws").alias("_place", "_draw")).withColumn("weight", weight)
+            .drop("_draws", "_place"))
 
 
 def _dealt_evenly(rows: DataFrame, at_most: int) -> DataFrame:
@@ -77,7 +84,7 @@ def _dealt_evenly(rows: DataFrame, at_most: int) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(at_most / (cores * ROWS_A_TASK))
-    return rows.repartition(cores * waves, *ROW_KEYS) if waves > 1 else rows
+    return rows.repartition(cores * waves, "customer_id") if waves > 1 else rows
 
 
 def _assembler(names: list[str] = FEATURE_NAMES) -> VectorAssembler:
@@ -143,11 +150,19 @@ class Fitted:
 
 
 def fit_and_predict(rows: DataFrame, kind: str) -> Fitted:
-    """Fit on the train part and predict the test part."""
+    """Fit on the train part and predict the test part.
+
+    Boosting reads every row for every tree, so it gets a customer's draws as one row that
+    weighs as many. A forest draws its own samples of the rows and needs each by itself.
+    """
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     n_train, n_test = train.count(), test.count()
-    model = pipeline_for(kind, n_train).fit(train)
+    pipeline = pipeline_for(kind, n_train)
+    if kind == "boosted":
+        pipeline.getStages()[-1].setWeightCol("weight")
+        train = train.where("weight > 0")
+    model = pipeline.fit(train)
     return Fitted(kind, model, predict(model, test), n_train, n_test)
 
 

@@ -65,6 +65,24 @@ def test_training_rows_read_labels_once_and_lie_in_small_equal_parts(spark, monk
     assert sorted(dealt.collect()) == sorted(whole.collect())
 
 
+def test_boosting_reads_the_draws_of_a_customer_as_one_weighted_row(spark, monkeypatch):
+    values = [F.pmod(F.xxhash64("id", F.lit(i)), F.lit(5)).cast("double").alias(n) for i, n in enumerate(mo.FEATURE_NAMES)]
+    left = (F.pmod(F.xxhash64("id", F.lit(0)), F.lit(5)) + F.pmod("id", F.lit(3)) > 4).cast("int")
+    rows = mo.training_rows(spark.range(900).select(F.format_string("c%04d", "id").alias("customer_id"), *values, left.alias("label")))
+    train = rows.where("split = 'train'")
+    drawn = train.groupBy("customer_id").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), F.count_if(F.col("weight") > 0).alias("read"))
+    assert drawn.where("weight <> n OR read <> 1").count() == 0 < drawn.where("n > 1").count()
+
+    few_trees = mo.boosted_pipeline
+    monkeypatch.setattr(mo, "boosted_pipeline", lambda: few_trees(3))
+    fitted = mo.fit_and_predict(rows, "boosted")
+    assert fitted.model.stages[-1].getWeightCol() == "weight" and fitted.train_rows == train.count()
+    each = mo.predict(few_trees(3).fit(train), rows.where("split = 'test'"))
+    order = ["customer_id", "probability"]
+    assert [r.customer_id for r in fitted.predictions.orderBy(order).collect()] == [r.customer_id for r in each.orderBy(order).collect()]
+    assert [r.probability for r in fitted.predictions.orderBy(order).collect()] == pytest.approx([r.probability for r in each.orderBy(order).collect()])
+
+
 def test_saved_model_scores_the_same(spark, small_model):
     model, spec, path, _ = small_model
     loaded, spec2 = mo.load_scoring_model(spark, path)
