@@ -8,7 +8,9 @@ No score is ever paired with a change.
 
 Running totals are taken in two steps. Every customer's months are summed up first
 and the sums carried from month to month; then each month's rows are run through on
-their own. So a customer with very many changes is spread over its months.
+their own. So a customer with very many changes is spread over its months. Where the
+customers with that many rows are known, only they take both steps: the rows of all
+others are shuffled once and run through in one go.
 
 Rows with states grow as they are sorted, so they lie in parts by their number rather
 than by the size of what was shuffled.
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,20 +65,43 @@ def parts_for(*tables: DataFrame) -> int:
     return max(width, math.ceil(sum(t.count() for t in tables) / EVENTS_A_TASK))
 
 
+def busy_customers(*tables: DataFrame) -> list[str]:
+    """Customers with more than ``EVENTS_A_TASK`` rows in these tables together.
+
+    Those with less than a thousandth of all rows may be left out, so the list stays
+    short however large the tables are.
+    """
+    ids = reduce(DataFrame.unionByName, [t.select("customer_id") for t in tables]).where("customer_id IS NOT NULL")
+    most = ids.agg(F.expr("approx_top_k(customer_id, 5000, 10000)")).first()[0]
+    return [r["item"] for r in most or [] if r["count"] > EVENTS_A_TASK]
+
+
 def accumulate(events: DataFrame, upto: dict[str, tuple[str, Column]], after: dict[str, tuple[str, Column]] | None = None,
-               stretch: str = "month", parts: int | None = None) -> DataFrame:
+               stretch: str = "month", parts: int | None = None, busy: list[str] | None = None) -> DataFrame:
     """Add totals over each customer's events in the order of ``pos``.
 
     ``upto`` names totals up to and with each row, ``after`` those of the rows after
     it, as (max, min or sum; column). ``stretch`` is a column that rises with ``pos``;
-    a customer's rows are run through one stretch at a time. The sums of the stretches
-    lie in ``parts`` parts, if given.
+    a customer's rows are run through one stretch at a time. If ``busy`` customers are
+    named, only theirs are, and the rows of others all at once. What is shuffled here
+    lies in ``parts`` parts, if given. Events without customer or stretch are left out.
     """
     after = after or {}
+    totals = upto | after
+    valued = lambda rows: rows.select("*", *[part.alias(f"_{c}") for c, (_, part) in totals.items()])
     pieces = ["customer_id", stretch]
-    dealt = events.select("*", *[part.alias(f"_{c}") for c, (_, part) in (upto | after).items()])
-    sums = dealt.groupBy(*pieces).agg(*[getattr(F, kind)(f"_{c}").alias(c) for c, (kind, _) in (upto | after).items()])
-    sums = sums.repartition(parts, "customer_id") if parts else sums
+    if busy is None:
+        dealt = stretched = valued(events)
+    else:
+        placed = events.where(F.col("customer_id").isNotNull() & F.col(stretch).isNotNull())
+        if busy:
+            is_busy = F.col("customer_id").isin(busy)
+            placed = placed.withColumn("_stretch", F.when(is_busy, F.col(stretch)))
+            pieces, stretch = ["customer_id", "_stretch"], "_stretch"
+            stretched = valued(placed.where(is_busy))
+        else:
+            pieces, stretched = ["customer_id"], None
+        dealt = valued(placed.repartition(*[parts] if parts else [], *pieces))
 
     def over(keys: list[str], order: str, last: int) -> dict[str, Column]:
         window = lambda by, end: Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, end)
@@ -83,11 +109,14 @@ def accumulate(events: DataFrame, upto: dict[str, tuple[str, Column]], after: di
         return ({c: getattr(F, kind)(own + c).over(window(F.asc(order), last)) for c, (kind, _) in upto.items()}
                 | {c: getattr(F, kind)(own + c).over(window(F.desc(order), -1)) for c, (kind, _) in after.items()})
 
-    carried = sums.select(*pieces, *[total.alias(f"_carried_{c}") for c, total in over(["customer_id"], stretch, -1).items()])
-    joined = dealt.join(carried, pieces)
-    return joined.select(*events.columns, *[
-        _JOINED[(upto | after)[c][0]](total, F.col(f"_carried_{c}")).alias(c)
-        for c, total in over(pieces, "pos", 0).items()])
+    if stretched is not None:
+        sums = stretched.groupBy(*pieces).agg(*[getattr(F, kind)(f"_{c}").alias(c) for c, (kind, _) in totals.items()])
+        sums = sums.repartition(parts, "customer_id") if parts else sums
+        carried = sums.select(*pieces, *[total.alias(f"_carried_{c}") for c, total in over(["customer_id"], stretch, -1).items()])
+        dealt = dealt.join(carried, pieces, "inner" if busy is None else "left")
+    carried_in = lambda c: F.col(f"_carried_{c}") if stretched is not None else F.lit(None)
+    return dealt.select(*events.columns, *[
+        _JOINED[totals[c][0]](total, carried_in(c)).alias(c) for c, total in over(pieces, "pos", 0).items()])
 
 
 def subscriber_history(subscribers: DataFrame, updates: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.columns import AT_RISK_TIERS, tier_order
-from churnlens.operators.history import accumulate
+from churnlens.operators.history import accumulate, busy_customers
 from churnlens.session import ensure_checkpoint_dir, run_id
 from churnlens.sources.tables import SCHEMAS
 from churnlens.streaming.requests import committed_updates, latest_updates, table_stream
@@ -29,12 +29,15 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("alert", T.BooleanType()), T.StructField("new", T.BooleanType()), T.StructField("bucket", T.IntegerType())])
 
 
-def alert_changes(known: DataFrame, new: DataFrame) -> DataFrame:
-    """The new scores, and the known ones that follow directly on a new one, with whether they raise an alert."""
+def alert_changes(known: DataFrame, new: DataFrame, busy: list[str] | None = None) -> DataFrame:
+    """The new scores, and the known ones that follow directly on a new one, with whether they raise an alert.
+
+    The scores of ``busy`` customers (if not given, of all) are run through by stretches of their numbers.
+    """
     rows = known.select(*SCORE_COLUMNS, F.lit(False).alias("new")).unionByName(new.select(*SCORE_COLUMNS, F.lit(True).alias("new")))
     # Counted backwards, the scores before one are those that come after it.
     backwards = rows.withColumns({"pos": -F.col("score_id"), "stretch": -F.floor(F.col("score_id") / STRETCH)})
-    before = accumulate(backwards, {}, {"before": ("max", F.struct("score_id", "risk_tier", "new"))}, "stretch")
+    before = accumulate(backwards, {}, {"before": ("max", F.struct("score_id", "risk_tier", "new"))}, "stretch", busy=busy)
     rises = F.col("risk_tier").isin(AT_RISK_TIERS) & (tier_order("risk_tier") > tier_order("before.risk_tier"))
     return before.where(F.col("new") | F.col("before.new")).select(
         *SCORE_COLUMNS, F.col("before.risk_tier").alias("previous_tier"), F.coalesce(rises, F.lit(False)).alias("alert"), "new")
@@ -47,14 +50,14 @@ def run_risk_alerts(spark: SparkSession, base_dir: str, out_root: str, files_per
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         ensure_checkpoint_dir(session)
-        new = batch.select(*SCORE_COLUMNS).withColumn("bucket", bucket).checkpoint()
+        new = batch.withColumn("bucket", bucket).checkpoint()
         touched = [r[0] for r in new.select("bucket").distinct().collect()]
         earlier = committed_updates(session, out_root, ALERT_SCHEMA, before=batch_id).where(F.col("new") & F.col("bucket").isin(touched))
         known = earlier.join(new.select("customer_id").distinct(), "customer_id", "left_semi")
-        (alert_changes(known, new).withColumn("bucket", bucket).hint("rebalance", "bucket")
+        (alert_changes(known, new, busy_customers(earlier, new)).withColumn("bucket", bucket).hint("rebalance", "bucket")
          .write.partitionBy("bucket").parquet(f"{out_root}/updates/batch={batch_id}/attempt={run_id()}"))
 
-    scores = table_stream(spark, base_dir, "customer_risk_scores", files_per_trigger).dropDuplicates(["score_id"])
+    scores = table_stream(spark, base_dir, "customer_risk_scores", files_per_trigger).select(*SCORE_COLUMNS).dropDuplicates(["score_id"])
     query = (scores.writeStream.foreachBatch(write).option("checkpointLocation", f"{out_root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -62,5 +65,6 @@ def run_risk_alerts(spark: SparkSession, base_dir: str, out_root: str, files_per
 
 def risk_alerts(spark: SparkSession, out_root: str) -> DataFrame:
     """The alerts that hold after all scores read so far."""
-    return latest_updates(spark, out_root, ["score_id"], ALERT_SCHEMA).where("alert").select(
+    # A score's first row has no older one to replace, so it only matters if it is an alert.
+    return latest_updates(spark, out_root, ["score_id"], ALERT_SCHEMA, among="alert OR NOT new").where("alert").select(
         "score_id", "customer_id", "risk_tier", "risk_score", "scored_at", "previous_tier")

@@ -102,12 +102,12 @@ def committed_updates(spark: SparkSession, out_root: str, schema: T.StructType,
         if done and (before is None or int(b.removeprefix("batch=")) < before):
             paths.append(f"{root}/{b}/{done[0]}")
     stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
-    return spark.read.option("basePath", root).schema(stored).parquet(*paths) if paths else spark.createDataFrame([], stored)
+    return spark.read.option("basePath", root).schema(stored).parquet(*paths) if paths else spark.createDataFrame([], stored).limit(0)
 
 
-def latest_updates(spark: SparkSession, out_root: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Each key's newest row."""
-    u = committed_updates(spark, out_root, schema)
+def latest_updates(spark: SparkSession, out_root: str, keys: list[str], schema: T.StructType, among: str = "true") -> DataFrame:
+    """Each key's newest row, ``among`` those that meet a condition."""
+    u = committed_updates(spark, out_root, schema).where(among)
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return u.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch", "attempt")
 

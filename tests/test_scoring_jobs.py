@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import TIERS
 from churnlens.functions.payload import FEATURE_NAMES
-from churnlens.operators import features as fe, models as mo
+from churnlens.operators import features as fe, history, models as mo
 from churnlens.operators.drift import feature_drift
 from churnlens.operators.history import examples
 from churnlens.operators.scoring import ATTRIBUTES, customers_to_rescore, explain_scores
 from churnlens.plans import modelling
 from churnlens.sources.tables import SCHEMAS, read_table
-from churnlens.streaming.alerts import risk_alerts, run_risk_alerts
+from churnlens.streaming.alerts import ALERT_SCHEMA, alert_changes, risk_alerts, run_risk_alerts
+from churnlens.streaming.requests import latest_updates
 from tests.conftest import data_dir
 
 TINY = data_dir("sf0.001")
@@ -152,6 +153,36 @@ def test_alerts_follow_the_order_of_scores_however_they_arrive(spark, tmp_path):
     assert len(alerts) == len(expected) and {(r.score_id, r.customer_id, r.risk_tier, r.previous_tier) for r in alerts} == expected
 
 
+def test_scores_are_shuffled_once_and_busy_customers_by_stretches(spark, monkeypatch):
+    """Made-up scores: one customer has a third of them; some lack a number, a customer or a tier, and some numbers come twice."""
+    draw = random.Random(8)
+    rows = [(draw.choice([None, *range(0, 3_000_000, 9_000)]), "c0" if i % 3 == 0 else draw.choice([None, "c1", "c2", "c3"]),
+             draw.choice([*TIERS, None]), None, None) for i in range(300)]
+    rows = [*{(r[0], r[1]): r for r in rows}.values()]
+    columns = "score_id long, customer_id string, risk_tier string, risk_score decimal(5,1), scored_at timestamp"
+    known, new = spark.createDataFrame(rows[::2], columns), spark.createDataFrame(rows[1::2], columns)
+    monkeypatch.setattr(history, "EVENTS_A_TASK", 80)
+    assert history.busy_customers(known, new) == ["c0"] and history.busy_customers(known.limit(0)) == []
+    by_stretches = Counter(alert_changes(known, new).collect())
+    assert sum(by_stretches.values()) > 100
+    for busy in ([], ["c0"], ["c0", "c2"]):
+        assert Counter(alert_changes(known, new, busy).collect()) == by_stretches
+    assert alert_changes(known, new, [])._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_first_rows_without_alert_are_not_compared(spark, tmp_path):
+    """Made-up updates: a late score withdraws one alert and adds another."""
+    row = lambda number, tier, before, alert, new: (number, "c", tier, None, None, before, alert, new, 0)
+    batches = [[row(2, "High Risk", None, True, True), row(4, "High Risk", "High Risk", False, True), row(6, "Low Risk", "High Risk", False, True)],
+               [row(1, "High Risk", None, True, True), row(2, "High Risk", "High Risk", False, False),
+                row(3, "Low Risk", "High Risk", False, True), row(4, "High Risk", "Low Risk", True, False)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, ALERT_SCHEMA).write.parquet(f"{tmp_path}/updates/batch={i}/attempt=a")
+    assert {(r.score_id, r.previous_tier) for r in risk_alerts(spark, str(tmp_path)).collect()} == {(1, None), (4, "Low Risk")}
+    compared = latest_updates(spark, str(tmp_path), ["score_id"], ALERT_SCHEMA, among="alert OR NOT new")
+    assert sorted(r.score_id for r in compared.collect()) == [1, 2, 4]
+
+
 def test_training_on_history_foresees_later_months(spark, tmp_path):
     path = str(tmp_path / "model")
     got = modelling.train_on_history(spark, TINY, test_months=4, model_path=path, trees=3).collect()
