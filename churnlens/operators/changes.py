retention_action_lift: shuffle events once and carry only whether customers left

Symptom: retention_action_lift wrote 176 MB of shuffle data for 0.04 GB of input (18 MB for a tenth of it).
Evidence: Changes, scores and actions were shuffled by customer and month twice, and every customer's monthly sums twice more. All seven customer columns went along to find repeated rows, though only churn is used.
Fix: Events are shuffled by customer and run through once; only customers with over 100,000 rows are summed up by months first. Repeated rows are told apart by the columns in use. score_backtest shares this and was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 569 -> 306 s, shuffle 1.87 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.34 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 2054 -> 1044 s, shuffle 11.67 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 3.17 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 973 -> 1074 MB; with hot keys, at 1 GB of input CPU 528 -> 306 s, shuffle 1.87 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.34 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -33,24 +33,24 @@ def _position(ts_micros, change_id):
     return F.struct(ts_micros.alias("t"), change_id.alias("i"))
 
 
-def change_events(updates: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
-    """Distinct changes (repeats are copies), optionally only those changed by ``as_of``.
+def change_events(updates: DataFrame, as_of: _dt.datetime | None = None, columns: list[str] = UPDATABLE) -> DataFrame:
+    """Distinct changes (repeats are copies) to the given columns, optionally only those changed by ``as_of``.
 
     Copies agree in every column, so ``distinct`` over the used columns is a
     hash aggregate that collapses them map-side.
     """
-    d = updates.select("customer_id", "change_id", "op", "changed_at", *UPDATABLE).distinct()
+    d = updates.select("customer_id", "change_id", "op", "changed_at", *columns).distinct()
     if as_of is not None:
         d = d.where(F.col("changed_at") <= F.lit(as_of))
     return d.select("customer_id", _position(F.unix_micros("changed_at"), F.col("change_id")).alias("pos"),
-                    "op", "change_id", *UPDATABLE)
+                    "op", "change_id", *columns)
 
 
-def base_events(subscribers: DataFrame, place: int = _BEFORE_ALL) -> DataFrame:
+def base_events(subscribers: DataFrame, place: int = _BEFORE_ALL, columns: list[str] = UPDATABLE) -> DataFrame:
     """The extract as upserts positioned before every change, and among extracts by ``place``."""
-    d = distinct_customers(subscribers, UPDATABLE)
+    d = distinct_customers(subscribers, columns)
     return d.select("customer_id", _position(F.lit(_BEFORE_ALL), F.lit(place).cast("long")).alias("pos"),
-                    F.lit("upsert").alias("op"), F.lit(None).cast("long").alias("change_id"), *UPDATABLE)
+                    F.lit("upsert").alias("op"), F.lit(None).cast("long").alias("change_id"), *columns)
 
 
 def state_parts(columns: list[str] = UPDATABLE) -> dict[str, Column]:

@@ -53,10 +53,10 @@ def month_micros(number: Column) -> Column:
     return F.unix_date(month_start(number)).cast("long") * _DAY
 
 
-def timeline(subscribers: DataFrame, updates: DataFrame) -> DataFrame:
-    """The extract's customers as events of month 0, then every change in its month."""
-    base = base_events(subscribers).withColumn("month", F.lit(0))
-    return base.unionByName(change_events(updates).withColumn("month", month_number("pos.t")))
+def timeline(subscribers: DataFrame, updates: DataFrame, columns: list[str] = UPDATABLE) -> DataFrame:
+    """The extract's customers as events of month 0, then every change in its month, with the given columns."""
+    base = base_events(subscribers, columns=columns).withColumn("month", F.lit(0))
+    return base.unionByName(change_events(updates, columns=columns).withColumn("month", month_number("pos.t")))
 
 
 def parts_for(*tables: DataFrame) -> int:
@@ -187,16 +187,20 @@ def monthly_trend(subscribers: DataFrame, updates: DataFrame) -> DataFrame:
         pct_half_up(F.col("lost"), previous).alias("churn_pct")).orderBy("month")
 
 
-def _left_after(events: DataFrame, moments: DataFrame, parts: int, upto: dict | None = None) -> DataFrame:
-    """Events ``moments`` (customer_id, t, other columns) with their customer's state and ``left_at``, when it next left."""
+def _left_after(events: DataFrame, moments: DataFrame, tables: list[DataFrame], upto: dict | None = None) -> DataFrame:
+    """Events ``moments`` (customer_id, t, other columns) with their customer's state and ``left_at``, when it next left.
+
+    ``tables`` are those that the events and moments come from.
+    """
     others = [c for c in moments.columns if c not in ("customer_id", "t")]
     probes = moments.select(
         "customer_id", F.struct("t", F.lit(_AFTER_CHANGES).alias("i")).alias("pos"), month_number("t").alias("month"),
         F.lit("probe").alias("op"), *others)
-    rows = events.unionByName(probes, allowMissingColumns=True).repartition(parts, *CUSTOMER_MONTH)
+    rows = events.unionByName(probes, allowMissingColumns=True)
     left = F.when((F.col("op") == "upsert") & is_exactly("churn", "Yes") & F.col("change_id").isNotNull(), F.col("pos.t"))
     states = {c: ("max", part) for c, part in state_parts(["churn"]).items()}
-    return accumulate(rows, states | (upto or {}), {"left_at": ("min", left)}, parts=parts).where("op = 'probe'")
+    return accumulate(rows, states | (upto or {}), {"left_at": ("min", left)}, parts=parts_for(*tables),
+                      busy=busy_customers(*tables)).where("op = 'probe'")
 
 
 def _micros(span: dt.timedelta) -> int:
@@ -214,10 +218,10 @@ def score_backtest(subscribers: DataFrame, updates: DataFrame, scores: DataFrame
     A score counts if its customer had not left when it was made and the change feed
     covers the whole horizon.
     """
-    events = timeline(subscribers, updates).select("customer_id", "pos", "month", "op", "change_id", "churn")
+    events = timeline(subscribers, updates, ["churn"])
     moments = scores.where(F.unix_micros("scored_at") + _micros(horizon) <= _last_change(updates)).select(
         "customer_id", F.unix_micros("scored_at").alias("t"), "model_version", "risk_tier", "churn_probability")
-    counted = _left_after(events, moments, parts_for(subscribers, updates, scores)).where(staying())
+    counted = _left_after(events, moments, [subscribers, updates, scores]).where(staying())
     left = F.coalesce(F.col("left_at") <= F.col("pos.t") + _micros(horizon), F.lit(False))
     sums = counted.groupBy("model_version", "risk_tier").agg(
         F.count("*").alias("scores"), F.count_if(left).alias("churned"), F.sum("churn_probability").alias("p"))
@@ -231,7 +235,7 @@ def action_lift(subscribers: DataFrame, updates: DataFrame, scores: DataFrame, a
 
     Each score is looked at once ``window`` has passed, among customers still there.
     """
-    events = timeline(subscribers, updates).select("customer_id", "pos", "month", "op", "change_id", "churn")
+    events = timeline(subscribers, updates, ["churn"])
     # An action counts from the end of its day, so that one on the day of the checkpoint comes after it.
     end = (F.unix_date("action_date").cast("long") + 1) * _DAY
     contacts = actions.select("customer_id", "action_date").distinct().select(
@@ -241,7 +245,7 @@ def action_lift(subscribers: DataFrame, updates: DataFrame, scores: DataFrame, a
         "customer_id", (F.unix_micros("scored_at") + _micros(window)).alias("t"), "risk_tier",
         F.floor(F.unix_micros("scored_at") / _DAY).alias("scored_day"))
     counted = _left_after(events.unionByName(contacts, allowMissingColumns=True), moments,
-                          parts_for(subscribers, updates, scores, actions), {"contacted_on": ("max", F.col("day"))}).where(staying())
+                          [subscribers, updates, scores, actions], {"contacted_on": ("max", F.col("day"))}).where(staying())
     contacted = F.coalesce(F.col("contacted_on") >= F.col("scored_day"), F.lit(False))
     left = F.coalesce(F.col("left_at") <= F.col("pos.t") + _micros(horizon), F.lit(False))
     sums = counted.groupBy("risk_tier").agg(

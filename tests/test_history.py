@@ -202,6 +202,20 @@ def test_scores_lie_in_parts_by_their_number(tables, monkeypatch, job):
     assert parts == [-(-rows // 50)]
 
 
+@pytest.mark.parametrize("job", ["score_backtest", "action_lift"])
+def test_events_are_shuffled_once_and_busy_customers_by_months(spark, tables, monkeypatch, job):
+    """Made-up scores of no customer are added; they count nowhere."""
+    nobody = spark.createDataFrame([(900 + i, None, *s[2:]) for i, s in enumerate(tables["scores"][:9])], SCHEMAS["customer_risk_scores"])
+    given = [tables["subscribers"], tables["updates"], tables["score_rows"].unionByName(nobody), tables["action_rows"]]
+    made = lambda: getattr(history, job)(*given[:4 if job == "action_lift" else 3])
+    # One shuffle for each table with repeated rows, one for all events, one for the groups.
+    assert made()._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == (5 if job == "action_lift" else 4)
+    expected = sorted(made().collect())
+    monkeypatch.setattr(history, "EVENTS_A_TASK", 70)
+    assert "c3" in history.busy_customers(*given)
+    assert sorted(made().collect()) == expected
+
+
 def test_periods_lie_in_parts_by_their_number(tables, monkeypatch):
     monkeypatch.setattr(history, "EVENTS_A_TASK", 20)
     rows = tables["subscribers"].count() + tables["updates"].count()
