point_in_time_examples: deal changes out by customer before states are built

Symptom: point_in_time_examples wrote 148 MB of shuffle data for 0.02 GB of changes and customers (14 MB for a tenth of them).
Evidence: Three quarters of it were customers' states, many times as wide as the changes they come from, shuffled by customer and month and then by customer. Load times were joined back to the changes over two more shuffles.
Fix: Changes keep their load time and are shuffled by customer; states are built and carried on where they lie. Customers with over 100,000 rows are still summed up by month first. Tables that fit into one task are handled by one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 492 -> 482 s, shuffle 1.40 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.17 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 604 -> 84 MB; at 6 GB of input CPU 1528 -> 1515 s, shuffle 8.95 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.02 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 388 -> 523 s, shuffle 1.40 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.17 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 604 -> 84 MB.

@@ -262,33 +262,43 @@ def observed_months(updates: DataFrame, horizon: dt.timedelta) -> tuple[int | No
                        F.max(month_number(F.unix_micros("changed_at") - _micros(horizon)))).first()
 
 
-def examples(subscribers: DataFrame, updates: DataFrame, horizon: dt.timedelta = dt.timedelta(days=90)) -> DataFrame:
-    """Customers as known at past month starts, labelled by whether they left within the horizon.
-
-    A late change belongs to a customer's true state from when it happened, but to the
-    known one only from when it arrived. Both are carried from month to month, with one
-    row per customer and month that brought news, and only then spread over the months.
-    """
-    first, last = observed_months(updates, horizon)
-    # A change is seen from the first month start at or after it.
+def _true_and_known(events: DataFrame) -> DataFrame:
+    """Customers' true and known states from each month start that brought news to the ``next``, and when they left after it."""
+    # A change is seen from the first month start at or after it, the extract from the beginning.
     seen = lambda micros: month_number(micros - 1) + 1
-    loaded = updates.select("change_id", F.unix_micros("loaded_at").alias("loaded")).distinct()
-    changes = change_events(updates).join(loaded, "change_id")
-    base = base_events(subscribers).withColumns({"true": F.lit(True), "known": F.lit(True), "month": F.lit(0)})
-    dated = changes.withColumn("_seen", F.explode(F.array(
-        F.struct(F.lit(True).alias("true"), F.lit(False).alias("known"), seen(F.col("pos.t")).alias("month")),
-        F.struct(F.lit(False).alias("true"), F.lit(True).alias("known"), seen(F.greatest("pos.t", "loaded")).alias("month")))))
-    events = base.unionByName(dated.select(*changes.drop("loaded").columns, "_seen.*"))
+    when = lambda true, known, month: F.struct(F.lit(true).alias("true"), F.lit(known).alias("known"), month.alias("month"))
+    events = events.select("*", F.inline(F.when(F.col("change_id").isNull(), F.array(when(True, True, F.lit(0)))).otherwise(F.array(
+        when(True, False, seen(F.col("pos.t"))), when(False, True, seen(F.greatest("pos.t", F.unix_micros("loaded_at"))))))))
     states = {f"{kind}_{c}": F.when(F.col(kind), part) for kind, columns in (("true", ["churn"]), ("known", UPDATABLE))
               for c, part in state_parts(columns).items()}
     left = F.when(F.col("true") & (F.col("op") == "upsert") & is_exactly("churn", "Yes") & F.col("change_id").isNotNull(), F.col("pos.t"))
     months = events.groupBy(*CUSTOMER_MONTH).agg(*[F.max(part).alias(c) for c, part in states.items()], F.min(left).alias("left_at"))
     order = Window.partitionBy("customer_id").orderBy("month")
     later = Window.partitionBy("customer_id").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = months.select(
+    return months.select(
         *CUSTOMER_MONTH, *[F.max(c).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in states],
         F.min("left_at").over(later).alias("left_at"), F.lead("month").over(order).alias("next"))
 
+
+def examples(subscribers: DataFrame, updates: DataFrame, horizon: dt.timedelta = dt.timedelta(days=90)) -> DataFrame:
+    """Customers as known at past month starts, labelled by whether they left within the horizon.
+
+    A late change belongs to a customer's true state from when it happened, but to the
+    known one only from when it arrived. Both are carried from month to month, with one
+    row per customer and month that brought news, and only then spread over the months.
+    """
+    first, last = observed_months(updates, horizon)
+    changes = change_events(updates.where("change_id IS NOT NULL"), columns=[*UPDATABLE, "loaded_at"])
+    events = base_events(subscribers).unionByName(changes, allowMissingColumns=True)
+    busy = busy_customers(subscribers, updates)
+    is_busy = F.coalesce(F.col("customer_id").isin(busy), F.lit(False))
+    # What fits into one task isn't spread over many.
+    parts = parts_for(subscribers, updates) if subscribers.count() + updates.count() > EVENTS_A_TASK else 1
+    # Events dealt out by customer need no further shuffle. Those of busy customers are first summed up by month where they lie.
+    carried = _true_and_known(events.where(~is_busy).repartition(parts, "customer_id"))
+    if busy:
+        carried = carried.unionByName(_true_and_known(events.where(is_busy)))
+
     def state(kind: str, columns: list[str]) -> list[Column]:
         return [F.col(f"{kind}_{c}").alias(c) for c in state_parts(columns)]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -169,6 +170,23 @@ def test_examples_know_only_what_had_arrived(tables):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_examples_shuffle_events_once_and_sum_up_busy_customers_first(spark, tables, monkeypatch):
+    """Made-up rows are added: changes of no customer, and copies that were loaded again later."""
+    added = [(900 + i, None, *c[2:]) for i, c in enumerate(tables["changes"][:30])]
+    added += [(*c[:4], c[4] + dt.timedelta(days=40), *c[5:]) for c in tables["changes"][:30]]
+    updates = tables["updates"].unionByName(spark.createDataFrame(added, SCHEMAS["subscriber_updates"]))
+    monkeypatch.setattr(history, "EVENTS_A_TASK", 200)
+    found = history.examples(tables["subscribers"], updates)
+    # One shuffle for each table with repeated rows, one for all events.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    expected = Counter(found.collect())
+    assert {r for r in expected if r.customer_id} == set(history.examples(tables["subscribers"], tables["updates"]).collect())
+    assert any(r.customer_id is None for r in expected)
+    monkeypatch.setattr(history, "EVENTS_A_TASK", 70)
+    assert history.busy_customers(tables["subscribers"], updates) == ["c3"]
+    assert Counter(history.examples(tables["subscribers"], updates).collect()) == expected
+
+
 def test_survival_by_hand(spark):
     rows = [("a", 1, "Yes"), ("b", 2, "No"), ("c", 3, "Yes"), ("d", None, "Yes"), ("e", -1, "No"), ("f", 2, None)]
     frame = spark.createDataFrame([(k, t, "One year" if k != "f" else None, c) for k, t, c in rows + rows[:1]],
